@@ -1,0 +1,230 @@
+"""Windows and joins that stay parallel when one key holds a large share of all rows.
+
+Plain aggregations need no help, because Spark combines rows before the shuffle. A window or a join, however, sends
+every row of a key to one task. The tools here find the hot keys in a sample and give their rows another route.
+The sample only chooses routes: both give the same, exact result.
+
+Two session settings tune them:
+
+- `spark.tillsift.hotGroupRows`: a group of about this many rows or more is hot.
+- `spark.tillsift.broadcastBytes`: the largest measured size at which a table is broadcast.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType
+
+from tillsift.sources.scratch import checkpoint
+
+HOT_GROUP_ROWS = 50_000
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+# Only the largest groups take the hot route. That bounds what is broadcast for them, and any other group holds
+# no more than about one ten-thousandth of the rows.
+MAX_HOT_GROUPS = 10_000
+
+_SAMPLED_ROWS_PER_HOT_GROUP = 100
+_BYTES_PER_FIELD = 16
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows from which a group counts as hot in this session."""
+    return int(spark.conf.get("spark.tillsift.hotGroupRows", str(HOT_GROUP_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate on `keys`, never null, that holds for the hot groups of `rows`; None if there are none."""
+    threshold = hot_group_rows(rows.sparkSession)
+    sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_GROUP)
+    digest = f"xxhash64({', '.join(keys)})"
+    hot = (
+        rows.selectExpr(f"{digest} AS digest")
+        .sample(sampled_threshold / threshold, seed=0)
+        .groupBy("digest")
+        .count()
+        .where(f"count >= {sampled_threshold}")
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_GROUPS)
+    )
+    if not hot:
+        return None
+    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal `keys`, null matching null. The result keeps the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure `rows` against the broadcast limit. They are read for this, so they should be stored already."""
+    limit = int(rows.sparkSession.conf.get("spark.tillsift.broadcastBytes", str(BROADCAST_BYTES)))
+    sizes = [str(_BYTES_PER_FIELD * len(rows.columns))] + [
+        f"coalesce(octet_length(string({field.name})), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
+    ]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored `rows` for broadcast if their measured size allows it; otherwise a join will shuffle them."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed `facts` with a `lookup` that has only a few rows per key. Null keys match each other.
+
+    A small lookup is broadcast whole. Of a large one, only the entries of hot keys are broadcast, so that their
+    facts stay where they are, and the rest is joined by a shuffle.
+    """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    is_hot = find_hot_keys(facts, keys)
+    if is_hot is None:
+        return join_null_safe(facts, lookup, keys, how)
+    in_place = join_null_safe(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how)
+    return join_null_safe(facts.where(~is_hot), lookup, keys, how).unionByName(in_place)
+
+
+@dataclass(frozen=True)
+class Scan:
+    """An ordered window calculation that can be done slice by slice.
+
+    `within` gives the value inside one slice. `summary` condenses a slice, given each row's position in the order.
+    `carry` turns the summaries of a group's slices into what a slice needs from the others, and `combine` merges
+    that with the value from `within`.
+    """
+
+    within: Callable[[WindowSpec], Column]
+    summary: Callable[[Column], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def running_sum(value: Column) -> Scan:
+    """The sum of `value` over the group's rows up to and including this one."""
+    return Scan(
+        within=lambda window: F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda position: F.sum(value),
+        carry=lambda summary, window: F.sum(summary).over(_before(window)),
+        combine=lambda within, carry: within + F.zeroifnull(carry),
+    )
+
+
+def group_sum(value: Column) -> Scan:
+    """The sum of `value` over the whole group."""
+    frame = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Scan(
+        within=lambda window: F.sum(value).over(window.rowsBetween(*frame)),
+        summary=lambda position: F.sum(value),
+        carry=lambda summary, window: F.sum(summary).over(window.rowsBetween(*frame)),
+        combine=lambda within, carry: carry,
+    )
+
+
+def max_before(value: Column) -> Scan:
+    """The greatest non-null `value` among the group's earlier rows."""
+    return Scan(
+        within=lambda window: F.max(value).over(_before(window)),
+        summary=lambda position: F.max(value),
+        carry=lambda summary, window: F.max(summary).over(_before(window)),
+        combine=F.greatest,
+    )
+
+
+def previous_row(*columns: str) -> Scan:
+    """A struct of `columns` from the row before this one; null for the first row of a group."""
+    row = F.struct(*columns)
+    return Scan(
+        within=lambda window: F.lag(row).over(window),
+        summary=lambda position: F.max_by(row, position),
+        carry=lambda summary, window: F.lag(summary).over(window),
+        combine=F.coalesce,
+    )
+
+
+def next_row(*columns: str) -> Scan:
+    """A struct of `columns` from the row after this one; null for the last row of a group."""
+    row = F.struct(*columns)
+    return Scan(
+        within=lambda window: F.lead(row).over(window),
+        summary=lambda position: F.min_by(row, position),
+        carry=lambda summary, window: F.lead(summary).over(window),
+        combine=F.coalesce,
+    )
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Rows grouped by `keys`: the ordinary groups partitioned by key, the hot ones, if any, left spread out."""
+
+    keys: tuple[str, ...]
+    ordinary: DataFrame
+    hot: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "Groups":
+        """Group `rows`. This scans their key columns once, to find the hot groups."""
+        is_hot = find_hot_keys(rows, keys)
+        if is_hot is None:
+            return cls(keys, rows.repartition(*keys))
+        return cls(keys, rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> "Groups":
+        """Apply a filter or aggregation that keeps the keys. Ordinary groups are not shuffled again for it."""
+        return Groups(self.keys, transform(self.ordinary), None if self.hot is None else transform(self.hot))
+
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def with_aggregates(self, **aggregates: Column) -> DataFrame:
+        """Every row, with aggregates of its group. Hot groups get theirs by a broadcast of one row per group."""
+        group = Window.partitionBy(*self.keys)
+        result = self.ordinary.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        if self.hot is None:
+            return result
+        totals = self.hot.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return result.unionByName(join_null_safe(self.hot, F.broadcast(totals), self.keys))
+
+    def with_scans(self, order: Sequence[str], **scans: Scan) -> DataFrame:
+        """Every row, with calculations along its group in ascending `order`, which must leave no ties.
+
+        Hot groups are cut into consecutive slices by range partitioning. Each slice is scanned on its own and
+        corrected by a carry from the others. There is one carry per hot group plus at most one per partition,
+        which bounds their broadcast.
+        """
+        group = Window.partitionBy(*self.keys).orderBy(*order)
+        result = self.ordinary.withColumns({name: scan.within(group) for name, scan in scans.items()})
+        if self.hot is None:
+            return result
+
+        # Range boundaries come from a sample, so the slice numbers are stored before they are used twice.
+        ranged = self.hot.repartitionByRange(*self.keys, *order)
+        sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+        slice_keys = (*self.keys, "_slice")
+        position = F.struct(*order)
+        inside = Window.partitionBy(*slice_keys).orderBy(*order)
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
+        carry = F.struct(*(scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()))
+        carries = (
+            sliced.groupBy(*slice_keys)
+            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+            .select(*slice_keys, carry.alias("_carry"))
+        )
+        scanned = sliced.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+        corrected = join_null_safe(scanned, F.broadcast(carries), slice_keys).withColumns(
+            {name: scan.combine(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()}
+        )
+        return result.unionByName(corrected.drop("_carry"))

@@ -1,0 +1,85 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
+
+import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def without_globbing(path: str) -> str:
+    """Escape a path so that Spark's readers take brackets, braces and wildcards in it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder on the session's default file system, or on the one that its URI names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def depth(self) -> int:
+        """The number of parts in the folder's absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that Spark would read: those that start with neither `_` nor `.`."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes in all files below the folder, or 0 if there is no folder."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def write_note(self, name: str, content: Any) -> None:
+        """Store a small JSON document in the folder."""
+        stream = self._fs.create(self._path.suffix(f"/{name}"), True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def read_note(self, name: str) -> Any:
+        """Read a document stored by `write_note`; None if it is absent or its writer stopped midway."""
+        path = self._path.suffix(f"/{name}")
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()
+
+    def new_session_folder(self, label: str) -> str:
+        """Make a subfolder with a fresh name that is removed when the Spark application ends."""
+        child = self._new_child(label)
+        self._fs.deleteOnExit(child)
+        return self._fs.makeQualified(child).toString()
+
+    @contextmanager
+    def new_work_folder(self, label: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name and remove it after the block. A failure leaves it for recovery."""
+        child = self._new_child(label)
+        yield self._fs.makeQualified(child).toString()
+        self._fs.delete(child, True)
+
+    def _new_child(self, label: str) -> Any:
+        child = self._path.suffix(f"/{label}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child

@@ -1,0 +1,29 @@
+"""Scratch space in the shared folder that `spark.checkpoint.dir` names, so that it outlives any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillsift.sources.files import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder. Only a local session may fall back to a temporary folder."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillsift-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).new_session_folder(label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
