@@ -24,6 +24,11 @@ _POINT = f"struct({', '.join(SHARES)})"
 _MEAN = f"struct({', '.join(f'avg({share})' for share in SHARES)})"
 
 
+def store_quality_segments(bronze: DataFrame, stores: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Each listed store that has raw rows, with its three shares and its segment."""
+    return segment_stores(store_fault_shares(bronze, stores, policy))
+
+
 def store_fault_shares(bronze: DataFrame, stores: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """For each listed store with raw rows, the fractions that are late, invalid, and not the first of an id."""
     return (

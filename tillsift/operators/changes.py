@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.operators.silver import judge
+from tillsift.functions.times import date_of
+from tillsift.operators.silver import as_delivered, judge
 from tillsift.operators.skew import fits_broadcast, join_null_safe
-from tillsift.operators.versions import unpack, version
+from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
-from tillsift.schema import KEY, PAYLOAD
+from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD
 
 
 def contest_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -69,3 +70,21 @@ def silver_change_feed(known: DataFrame, incoming: DataFrame, policy: QualityPol
             "after.is_valid AS new_valid",
         )
     )
+
+
+def stale_dates(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The event dates that need a backfill, because `silver`, with its raw numbers, does not match `bronze`.
+
+    `missing_rows` counts the winners that Silver lacks. `outdated_rows` counts its rows that are beaten, unknown to
+    Bronze or stored twice. Unlike a comparison of row counts, this also sees versions that were replaced in place.
+    """
+    return (
+        dedup_latest(bronze)
+        .withColumn("surplus", F.lit(-1))
+        .unionByName(as_delivered(silver).withColumn("surplus", F.lit(1)))
+        .groupBy(*BRONZE_COLUMNS)
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus != 0")
+        .groupBy(date_of("transaction_time").alias("transaction_date"))
+        .agg(F.expr("count_if(surplus < 0) AS missing_rows"), F.expr("sum(greatest(surplus, 0)) AS outdated_rows"))
+    )

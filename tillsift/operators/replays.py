@@ -8,6 +8,7 @@ such an id from landing in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.functions.numbers import reaches_percentage
 from tillsift.functions.text import is_missing
 from tillsift.functions.times import minutes_between
 from tillsift.operators.silver import judge
@@ -61,27 +62,63 @@ def replay_conflicts(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY)
     )
 
 
-def replay_batch_flows(bronze: DataFrame) -> DataFrame:
-    """Which batches send rows of which earlier batches again, how many, and how many minutes afterwards.
-
-    The original of an id is its earliest row; every other row is a replay, identical copies included.
-    """
-    arrivals = _identified(bronze).where("ingestion_time IS NOT NULL").select(KEY, "ingestion_time", "source_batch")
+def _arrivals(bronze: DataFrame) -> DataFrame:
+    """Each distinct arrival of an id, traced to its original, the earliest row. All other rows are `replays`."""
+    rows = _identified(bronze).where("ingestion_time IS NOT NULL").select(KEY, "ingestion_time", "source_batch")
     arrival = F.struct("ingestion_time", "source_batch")
-    lag = minutes_between("original.ingestion_time", "ingestion_time")
     return (
-        Groups.of(arrivals, KEY)
+        Groups.of(rows, KEY)
         .map(count_copies)
         .with_aggregates(original=F.min(arrival))
-        .withColumn("replays", F.col("copies") - (arrival == F.col("original")).cast("int"))
+        .withColumn("originals", (arrival == F.col("original")).cast("int"))
+        .withColumn("lag_minutes", minutes_between("original.ingestion_time", "ingestion_time"))
+        .selectExpr(
+            KEY,
+            "original.source_batch AS origin_batch",
+            "source_batch AS replay_batch",
+            "originals",
+            "copies - originals AS replays",
+            "lag_minutes",
+        )
+    )
+
+
+def replay_batch_flows(bronze: DataFrame) -> DataFrame:
+    """Which batches send rows of which earlier batches again, how many, and how many minutes afterwards."""
+    return (
+        _arrivals(bronze)
         .where("replays > 0")
-        .groupBy(F.expr("original.source_batch AS origin_batch"), F.expr("source_batch AS replay_batch"))
+        .groupBy("origin_batch", "replay_batch")
         .agg(
             F.sum("replays").alias("replay_rows"),
             F.count_distinct(KEY).alias("transaction_count"),
-            F.min(lag).alias("min_lag_minutes"),
-            F.max(lag).alias("max_lag_minutes"),
+            F.min("lag_minutes").alias("min_lag_minutes"),
+            F.max("lag_minutes").alias("max_lag_minutes"),
+        )
+    )
+
+
+def repeated_batches(bronze: DataFrame, min_pct: float = 90, min_transactions: int = 5) -> DataFrame:
+    """Batches that came again nearly whole: `loaded_twice` under their own name, or `resent` inside another batch.
+
+    At least `min_pct` percent, and at least `min_transactions`, of the transactions that first arrived in the origin
+    batch must be repeated in the one replay batch.
+    """
+    return (
+        _arrivals(bronze)
+        .groupBy(KEY, "origin_batch", "replay_batch")
+        .agg(F.sum("originals").alias("originals"), F.expr("sum(replays) > 0 AS is_repeated"))
+        .groupBy("origin_batch", "replay_batch")
+        .agg(F.sum("originals").alias("originals"), F.count_if("is_repeated").alias("repeated_transactions"))
+        .selectExpr(
+            "origin_batch",
+            "replay_batch",
+            "if(origin_batch <=> replay_batch, 'loaded_twice', 'resent') AS incident",
+            "sum(originals) OVER (PARTITION BY origin_batch) AS origin_transactions",
+            "repeated_transactions",
         )
+        .where(f"repeated_transactions >= {min_transactions}")
+        .where(reaches_percentage("repeated_transactions", "origin_transactions", min_pct))
     )
 
 

@@ -65,13 +65,12 @@ def approx_frequent_keys(bronze: DataFrame, share: float = 0.002) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in KEY_COLUMNS),
     )
-    merged = partial.selectExpr(
-        "sum(row_count) AS row_count", *(f"approx_top_k_combine({name}, {tracked}) AS {name}" for name in KEY_COLUMNS)
-    )
-    estimates = ", ".join(f"'{name}', approx_top_k_estimate({name}, {math.ceil(2 / share)})" for name in KEY_COLUMNS)
+    items = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)})) AS (key_value, estimated_rows)"
     return (
-        merged.selectExpr("row_count", f"stack({len(KEY_COLUMNS)}, {estimates}) AS (column_name, items)")
-        .selectExpr("row_count", "column_name", "inline(items) AS (key_value, estimated_rows)")
+        partial.unpivot("row_count", list(KEY_COLUMNS), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("row_count"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("row_count", "column_name", items)
         .where(f"estimated_rows >= {cut} * row_count")
         .drop("row_count")
     )

@@ -54,6 +54,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")
 
 
+def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each `key` together, so that its folder gets few files; a hot key stays spread over tasks."""
+    is_hot = find_hot_keys(rows, [key])
+    if is_hot is None:
+        return rows.hint("rebalance", key)
+    return rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id())).hint("rebalance", key, "_salt").drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal `keys`, null matching null. The result keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -227,4 +235,4 @@ class Groups:
         corrected = join_null_safe(scanned, F.broadcast(carries), slice_keys).withColumns(
             {name: scan.combine(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()}
         )
-        return result.unionByName(corrected.drop("_carry"))
+        return result.unionByName(corrected.drop("_slice", "_carry"))

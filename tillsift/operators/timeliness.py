@@ -151,3 +151,25 @@ def out_of_order_by_store(silver: DataFrame) -> DataFrame:
         .withColumn("out_of_order_pct", percentage("out_of_order_rows", "timed_rows"))
         .select("store_id", "timed_rows", "out_of_order_rows", "out_of_order_pct", "max_behind_minutes")
     )
+
+
+def clock_faults(silver: DataFrame, plausible_days: int = 30) -> DataFrame:
+    """Per store and kind of fault, the valid sales whose time cannot be right, and the revenue that it misdates.
+
+    No rule looks at the value of a time. A sale is `future` if it happened a minute or more after its ingestion,
+    `ancient` if over `plausible_days` before, and `midnight` if it has a date but no time of day.
+    """
+    fault = f"""CASE WHEN freshness_minutes < 0 THEN 'future'
+                     WHEN freshness_minutes > {plausible_days * 1440} THEN 'ancient'
+                     WHEN transaction_time = CAST(date(transaction_time) AS TIMESTAMP_NTZ) THEN 'midnight' END"""
+    return (
+        silver.withColumn("fault", F.expr(fault))
+        .where("fault IS NOT NULL AND is_valid")
+        .groupBy("store_id", "fault")
+        .agg(
+            F.count("*").alias("sale_count"),
+            money_or_zero("sum(total_amount)").alias("misdated_revenue"),
+            F.min("ingestion_time").alias("first_seen"),
+            F.max("ingestion_time").alias("last_seen"),
+        )
+    )

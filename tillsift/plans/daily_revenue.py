@@ -1,9 +1,11 @@
-"""Keep the stored table of revenue per store and event date in step with Silver."""
+"""The stored table of revenue per store and event date.
+
+Once it has been built, every job that changes Silver keeps it in step.
+"""
 
 from pyspark.sql import DataFrame
 
 from tillsift.operators.revenue import revenue_by_store_and_date
-from tillsift.plans.silver import merge_into_silver
 from tillsift.sources.tables import Dates
 from tillsift.sources.warehouse import Warehouse
 
@@ -13,13 +15,10 @@ def rebuild_daily_revenue(warehouse: Warehouse) -> None:
     warehouse.daily_revenue.replace(revenue_by_store_and_date(warehouse.silver.read()))
 
 
-def refresh_daily_revenue(warehouse: Warehouse, incoming: DataFrame) -> Dates:
-    """Merge `incoming` into Silver and summarize again just the dates that this changes, which are returned.
+def update_daily_revenue(warehouse: Warehouse, silver_rows: DataFrame, dates: Dates) -> None:
+    """Summarize just `dates` again, given all their Silver rows; do nothing if the table was never built.
 
-    Dates are recomputed instead of adjusted, so a repeated delivery changes nothing and an emptied group disappears.
+    Dates are recomputed instead of adjusted, so a repeated update changes nothing and an emptied group disappears.
     """
-
-    def summarize(rows: DataFrame, dates: Dates) -> None:
-        warehouse.daily_revenue.replace_dates(revenue_by_store_and_date(rows), dates)
-
-    return merge_into_silver(warehouse, incoming, before_publish=summarize)
+    if warehouse.daily_revenue.exists():
+        warehouse.daily_revenue.replace_dates(revenue_by_store_and_date(silver_rows), dates)

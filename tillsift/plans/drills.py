@@ -40,7 +40,7 @@ def fault_drill(warehouse: Warehouse, clean: DataFrame, seed: int = DEFAULT_SEED
     planted = warehouse.save("planted_faults", struck)
     export_batches(damaged, warehouse.path("export"))
     warehouse.bronze.append(read_export(warehouse.spark, warehouse.path("export")))
-    bronze = warehouse.bronze.read()
+    bronze = warehouse.bronze.raw_rows()
     rebuild_silver(warehouse, bronze)
     return _score(planted, bronze, warehouse.silver.read())
 

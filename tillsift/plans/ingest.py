@@ -17,6 +17,7 @@ from tillsift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+DELIVERIES_PER_LOAD = 10_000
 MALFORMED_LINES = "quarantine/malformed_lines"
 
 _OUTCOMES = "load_log/outcomes"
@@ -32,7 +33,7 @@ class Load:
     entries: list[str]
 
 
-def claim_loads(warehouse: Warehouse, landing: str, deliveries_per_load: int = 10_000) -> list[Load]:
+def claim_loads(warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD) -> list[Load]:
     """Claim the deliveries that no load has claimed, and return all loads that are not yet recorded.
 
     Senders should upload under a name that starts with `_` or `.` and rename the delivery once it is complete.
@@ -53,8 +54,8 @@ def claim_loads(warehouse: Warehouse, landing: str, deliveries_per_load: int = 1
     return [load for load in loads if f"{load.load_id}.json" not in recorded]
 
 
-def append_load(warehouse: Warehouse, load: Load) -> None:
-    """Append the deliveries of `load` that have no malformed record; quarantine the malformed lines of the others."""
+def append_load(warehouse: Warehouse, load: Load) -> DataFrame:
+    """Append and return the rows of the deliveries without malformed records; quarantine the others' bad lines."""
     records = to_records(read_lines(warehouse.spark, load.landing, load.entries))
     outcomes = warehouse.save(
         f"{_OUTCOMES}/load_id={load.load_id}",
@@ -70,7 +71,9 @@ def append_load(warehouse: Warehouse, load: Load) -> None:
         logger.warning("%s rejects deliveries with malformed records: %s", load.load_id, ", ".join(rejected))
         warehouse.save(f"{MALFORMED_LINES}/load_id={load.load_id}", malformed_records(records).hint("rebalance"))
         records = records.where(~F.col("delivery").isin(rejected))
-    warehouse.bronze.append(well_formed_rows(records), load.load_id)
+    rows = well_formed_rows(records)
+    warehouse.bronze.append(rows, load.load_id)
+    return rows
 
 
 def record_load(warehouse: Warehouse, load: Load) -> None:
@@ -78,7 +81,7 @@ def record_load(warehouse: Warehouse, load: Load) -> None:
     warehouse.folder("load_log/recorded").write_note(f"{load.load_id}.json", "recorded")
 
 
-def load_deliveries(warehouse: Warehouse, landing: str, deliveries_per_load: int = 10_000) -> list[Load]:
+def load_deliveries(warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD) -> list[Load]:
     """Create Bronze if it is missing, finish interrupted loads and load new deliveries. Returns the loads it ran."""
     warehouse.bronze.create()
     loads = claim_loads(warehouse, landing, deliveries_per_load)

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsift.plans.ingest import load_deliveries, load_outcomes
+from tillsift.plans.ingest import append_load, claim_loads, load_deliveries, load_outcomes, record_load
 from tillsift.plans.reports import GateVerdict, check_quality, monitor_silver, profile_bronze
-from tillsift.plans.silver import rebuild_silver
+from tillsift.plans.silver import merge_into_silver, rebuild_silver
 from tillsift.sources.warehouse import Warehouse
 
 
@@ -19,38 +19,52 @@ class RunResult:
     gate: GateVerdict
 
 
-def ensure_silver(warehouse: Warehouse) -> bool:
-    """Rebuild Silver from the stored Bronze unless it is known to be complete and current; tell whether it was.
+def _table_state(warehouse: Warehouse) -> dict[str, int | str]:
+    """What is noted whenever Silver is complete and matches Bronze.
 
-    A finished rebuild notes the policy and the size of both tables. Bronze only grows, so any append changes its
-    size, and a half-written Silver does not have the size that was noted.
+    Bronze only grows, so any append changes its size, and a half-written Silver is not of the size that was noted.
     """
+    return {
+        "bronze_bytes": warehouse.bronze.folder.size(),
+        "silver_bytes": warehouse.silver.folder.size(),
+        "policy": repr(warehouse.policy),
+    }
 
-    def state() -> dict[str, int | str]:
-        return {
-            "bronze_bytes": warehouse.bronze.folder.size(),
-            "silver_bytes": warehouse.silver.folder.size(),
-            "policy": repr(warehouse.policy),
-        }
 
-    log = warehouse.folder("load_log")
-    if log.read_note("silver.json") == state():
-        return False
-    rebuild_silver(warehouse, warehouse.bronze.read())
-    log.write_note("silver.json", state())
-    return True
+def _note_silver_is_current(warehouse: Warehouse) -> None:
+    warehouse.folder("load_log").write_note("silver.json", _table_state(warehouse))
+
+
+def ensure_silver(warehouse: Warehouse) -> None:
+    """Rebuild Silver from the stored Bronze, unless neither they nor the policy changed since it was last current."""
+    if warehouse.folder("load_log").read_note("silver.json") != _table_state(warehouse):
+        rebuild_silver(warehouse, warehouse.bronze.raw_rows())
+        _note_silver_is_current(warehouse)
 
 
 def refresh(warehouse: Warehouse, landing: str) -> None:
-    """Bring Bronze and Silver up to date with `landing`. This can be stopped at any point and run again."""
+    """Load what is new in `landing` and rebuild Silver. This can be stopped at any point and run again."""
     load_deliveries(warehouse, landing)
     ensure_silver(warehouse)
 
 
+def refresh_by_merging(warehouse: Warehouse, landing: str) -> None:
+    """Like `refresh`, but merge each load into Silver, so that only the dates it touches are rewritten.
+
+    Silver is rebuilt only if it is not known to be current beforehand, as after an interrupted run.
+    """
+    warehouse.bronze.create()
+    ensure_silver(warehouse)
+    for load in claim_loads(warehouse, landing):
+        merge_into_silver(warehouse, append_load(warehouse, load))
+        _note_silver_is_current(warehouse)
+        record_load(warehouse, load)
+
+
 def run_all(warehouse: Warehouse, landing: str) -> RunResult:
     """Refresh the tables and deliver every report. Neither rejected files nor a failed gate stop the run."""
     load_deliveries(warehouse, landing)
-    bronze = warehouse.bronze.read()
+    bronze = warehouse.bronze.raw_rows()
     reports = profile_bronze(warehouse, bronze)
     ensure_silver(warehouse)
     reports |= monitor_silver(warehouse, bronze)

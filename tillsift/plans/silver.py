@@ -1,39 +1,38 @@
 """Keep the stored Silver table right: rebuild it, merge deliveries into it, or reprocess a range of dates."""
 
-from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import date_of
 from tillsift.operators.changes import replaced_versions
-from tillsift.operators.silver import as_delivered, audit_stamp, current_rows, judge
-from tillsift.operators.skew import broadcast_if_small, join_null_safe
-from tillsift.operators.versions import unpack, version
+from tillsift.operators.silver import as_delivered, audit_stamp, judge
+from tillsift.operators.skew import fits_broadcast, join_null_safe
+from tillsift.operators.versions import dedup_latest, unpack, version
+from tillsift.plans.daily_revenue import rebuild_daily_revenue, update_daily_revenue
 from tillsift.schema import KEY
 from tillsift.sources.scratch import checkpoint
 from tillsift.sources.tables import Dates, distinct_dates
 from tillsift.sources.warehouse import Warehouse
 
-BeforePublish = Callable[[DataFrame, Dates], None]
-
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, at: datetime | None = None) -> None:
     """Replace Silver with the judged winners of `bronze`. If this is interrupted, running it again repairs Silver."""
-    warehouse.silver.replace(audit_stamp(current_rows(bronze, warehouse.policy), at))
+    winners = warehouse.silver.cluster(dedup_latest(bronze))
+    warehouse.silver.replace(audit_stamp(judge(winners, warehouse.policy), at))
+    if warehouse.daily_revenue.exists():
+        rebuild_daily_revenue(warehouse)
 
 
-def merge_into_silver(warehouse: Warehouse, incoming: DataFrame, before_publish: BeforePublish | None = None) -> Dates:
+def merge_into_silver(warehouse: Warehouse, incoming: DataFrame) -> Dates:
     """Upsert raw rows into Silver, with the same outcome as a rebuild that included them.
 
     Only the dates that lose or gain a winner are rewritten, and those are returned. Merging is idempotent, and the
-    order of deliveries does not matter. See `SilverTable.replace_dates` for `before_publish`.
+    order of deliveries does not matter.
     """
-    warehouse.silver.create()
-    warehouse.silver.recover()
-    changes = replaced_versions(as_delivered(warehouse.silver.read()), incoming)
-    return _apply(warehouse, changes, before_publish)
+    return _apply(warehouse, replaced_versions(as_delivered(_settled_rows(warehouse)), incoming))
 
 
 def backfill_silver(warehouse: Warehouse, bronze: DataFrame, first: date, last: date) -> Dates:
@@ -42,28 +41,45 @@ def backfill_silver(warehouse: Warehouse, bronze: DataFrame, first: date, last:
     Such an id ends with just its winner, even if that lies outside the range; all other ids stay as they are.
     Returns the dates that were rewritten.
     """
-    warehouse.silver.create()
-    warehouse.silver.recover()
-    stored = warehouse.silver.read().selectExpr(KEY, "struct(transaction_time) AS old")
+    old_in_range, new_in_range = (date_of(f"{row}.transaction_time").between(first, last) for row in ("old", "new"))
+    stored = _settled_rows(warehouse).selectExpr(KEY, "struct(transaction_time) AS old")
     changes = (
         bronze.select(KEY, version().alias("new"))
         .unionByName(stored, allowMissingColumns=True)
         .groupBy(KEY)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where("new IS NOT NULL")
-        .where(date_of("old.transaction_time").between(first, last) | date_of("new.transaction_time").between(first, last))
+        .where(F.col("new").isNotNull() & (old_in_range | new_in_range))
     )
     return _apply(warehouse, changes)
 
 
-def _apply(warehouse: Warehouse, changes: DataFrame, before_publish: BeforePublish | None = None) -> Dates:
+def _settled_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored Silver rows, after finishing any write that was interrupted."""
+    warehouse.silver.create()
+    warehouse.silver.recover()
+    return warehouse.silver.read()
+
+
+def _apply(warehouse: Warehouse, changes: DataFrame) -> Dates:
     """Store the `new` version of each id in `changes`, and remove its `old` row, if any, from that row's date."""
+    silver = warehouse.silver
     changes = checkpoint(changes)
-    both_dates = "array(date(new.transaction_time), date(if(old IS NULL, new.transaction_time, old.transaction_time)))"
-    dates = distinct_dates(changes.selectExpr(f"explode({both_dates}) AS day"), "day")
-    if dates:
-        stored = warehouse.silver.read_dates(dates).drop("transaction_date")
-        unchanged = join_null_safe(stored, broadcast_if_small(changes.select(KEY)), [KEY], "left_anti")
-        winners = audit_stamp(judge(unpack(changes, "new"), warehouse.policy))
-        warehouse.silver.replace_dates(unchanged.unionByName(winners), dates, before_publish)
+    beaten = changes.where("old IS NOT NULL")
+    times = changes.select("new.transaction_time").unionByName(beaten.select("old.transaction_time"))
+    dates = distinct_dates(times.withColumn("day", date_of("transaction_time")), "day")
+    if not dates:
+        return dates
+
+    def judged(winners: DataFrame) -> DataFrame:
+        return audit_stamp(judge(winners, warehouse.policy))
+
+    stored = silver.read_dates(dates).drop(silver.date_column)
+    beaten_ids, winners = beaten.select(KEY), unpack(changes, "new")
+    if fits_broadcast(beaten_ids):
+        # The surviving rows are clustered already and are copied without a shuffle.
+        survivors = join_null_safe(stored, F.broadcast(beaten_ids), [KEY], "left_anti")
+        rows = survivors.unionByName(judged(silver.cluster(winners)))
+    else:
+        rows = silver.cluster(join_null_safe(stored, beaten_ids, [KEY], "left_anti").unionByName(judged(winners)))
+    silver.replace_dates(rows, dates, before_publish=partial(update_daily_revenue, warehouse))
     return dates

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from tillsift.operators import changes
 from tillsift.operators.monitoring import date_summary
 from tillsift.operators.skew import join_null_safe
-from tillsift.plans.daily_revenue import rebuild_daily_revenue, refresh_daily_revenue
+from tillsift.plans.daily_revenue import rebuild_daily_revenue
 from tillsift.plans.publish import publish_passing_batches
 from tillsift.plans.silver import backfill_silver, merge_into_silver
-from tillsift.queries.definitions import SILVER, SILVER_COLUMNS, SILVER_OF_BOTH, count_where, judged, revenue, winners
-from tillsift.queries.silver import date_summary_sql, warehouse_with_silver
+from tillsift.queries.definitions import (
+    BOTH_TABLES,
+    SILVER,
+    SILVER_COLUMNS,
+    SILVER_OF_BOTH,
+    count_where,
+    judged,
+    revenue,
+    winners,
+)
+from tillsift.queries.silver import date_summary_sql, read_silver, warehouse_with_silver
 from tillsift.schema import UNSTAMPED_COLUMNS
 from tillsift.sources.datasets import read_bronze, read_incoming
 
@@ -66,6 +75,21 @@ WITH old AS {SILVER}, new AS {SILVER_OF_BOTH}, affected AS (
 ) {date_summary_sql("backfilled")}"""
 
 
+def silver_stale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event dates on which Silver is out of date once the incoming rows count as history."""
+    history = read_bronze(spark, data_dir).unionByName(read_incoming(spark, data_dir))
+    return changes.stale_dates(history, read_silver(spark, data_dir))
+
+
+SILVER_STALE_DATES_SQL = f"""
+WITH old AS {winners("bronze_transactions")}, new AS {winners(BOTH_TABLES)}
+SELECT transaction_time::DATE AS transaction_date, {count_where("is_missing")} AS missing_rows,
+    {count_where("NOT is_missing")} AS outdated_rows
+FROM (
+    SELECT *, true AS is_missing FROM (FROM new EXCEPT FROM old) UNION ALL SELECT *, false FROM (FROM old EXCEPT FROM new)
+) GROUP BY ALL"""
+
+
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the incoming batches that pass; return each batch's verdict and its rows in the final Silver."""
     warehouse = warehouse_with_silver(spark, data_dir)
@@ -94,7 +118,7 @@ def revenue_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Bring a stored table of daily store revenue up to date with the incoming rows and return it."""
     warehouse = warehouse_with_silver(spark, data_dir)
     rebuild_daily_revenue(warehouse)
-    refresh_daily_revenue(warehouse, read_incoming(spark, data_dir))
+    merge_into_silver(warehouse, read_incoming(spark, data_dir))
     return warehouse.daily_revenue.read().select(
         "store_id", "transaction_date", "valid_transaction_count", "total_revenue"
     )

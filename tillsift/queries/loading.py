@@ -1,12 +1,14 @@
 """CSV deliveries in and out, and the Bronze table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.operators.monitoring import layer_counts
 from tillsift.plans.drills import restart_drill
 from tillsift.plans.ingest import load_deliveries
-from tillsift.plans.refresh import ensure_silver, run_all
+from tillsift.plans.refresh import ensure_silver, refresh_by_merging, run_all
 from tillsift.queries.definitions import BOTH_TABLES, RAW_COLUMNS, count_where, judged, ranked, revenue
 from tillsift.sources import csv_batches
 from tillsift.sources.datasets import read_bronze, read_file_lines, read_incoming
@@ -44,7 +46,7 @@ def _landed_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _rows_per(warehouse: Warehouse, *keys: str) -> DataFrame:
-    return warehouse.bronze.read_with_lineage().groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return warehouse.bronze.read().groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
 def bronze_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def bronze_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a new Bronze table and return it. A file with a malformed record adds nothing."""
     warehouse = Warehouse.temporary(spark)
     load_deliveries(warehouse, _landed_files(spark, data_dir))
-    return warehouse.bronze.read()
+    return warehouse.bronze.raw_rows()
 
 
 BRONZE_LOAD_CSV_SQL = f"SELECT {_TYPED_COLUMNS} FROM {_RECORDS} QUALIFY count(reason) OVER (PARTITION BY file_name) = 0"
@@ -121,7 +123,7 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything on the delivered files and return, per store, the rows in each layer and the revenue."""
     warehouse = Warehouse.temporary(spark)
     run_all(warehouse, _landed_files(spark, data_dir))
-    counts = layer_counts(warehouse.bronze.read(), warehouse.silver.read(), "store_id")
+    counts = layer_counts(warehouse.bronze.raw_rows(), warehouse.silver.read(), "store_id")
     return counts.withColumnRenamed("valid_rows", "valid_transaction_count")
 
 
@@ -133,17 +135,30 @@ SELECT store_id, count(*) AS bronze_rows, {count_where("place = 1")} AS silver_r
 FROM {judged(ranked(f"({BRONZE_LOAD_CSV_SQL})"))} GROUP BY store_id"""
 
 
-def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a stored history from the delivered files, with a stop and a restart; return the rows per batch."""
+def _batches_after(job: Callable[[Warehouse, str], None], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history in both layers, run `job` on the delivered files, and count each batch's rows."""
     warehouse = Warehouse.temporary(spark)
     warehouse.bronze.append(read_bronze(spark, data_dir))
     ensure_silver(warehouse)
-    restart_drill(warehouse, _landed_files(spark, data_dir))
-    counts = layer_counts(warehouse.bronze.read(), warehouse.silver.read(), "source_batch")
+    job(warehouse, _landed_files(spark, data_dir))
+    counts = layer_counts(warehouse.bronze.raw_rows(), warehouse.silver.read(), "source_batch")
     return counts.select("source_batch", "bronze_rows", "silver_rows", "valid_rows")
 
 
+def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a stored history from the delivered files, with a stop and a restart; return the rows per batch."""
+    return _batches_after(restart_drill, spark, data_dir)
+
+
 REFRESH_RESUME_SQL = f"""
 SELECT source_batch, count(*) AS bronze_rows, {count_where("place = 1")} AS silver_rows,
     {count_where("place = 1 AND is_valid")} AS valid_rows
 FROM {judged(ranked(f"(FROM bronze_transactions UNION ALL ({BRONZE_LOAD_CSV_SQL}))"))} GROUP BY source_batch"""
+
+
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a stored history from the delivered files by merging, not rebuilding; return the rows per batch."""
+    return _batches_after(refresh_by_merging, spark, data_dir)
+
+
+REFRESH_INCREMENTAL_SQL = REFRESH_RESUME_SQL

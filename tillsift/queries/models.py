@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import is_finite
 from tillsift.functions.text import is_missing
-from tillsift.models import anomalies
+from tillsift.models import anomalies, segments
 from tillsift.models.lateness import predict_lateness
 from tillsift.models.prices import fit_price_model
-from tillsift.models.segments import segment_stores, store_fault_shares
 from tillsift.models.volume import backtest_volumes
 from tillsift.operators.changes import contest_versions
 from tillsift.operators.silver import judge
@@ -43,7 +42,7 @@ def store_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_quality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed stores in four segments, by their shares of late, invalid and replayed rows."""
-    return segment_stores(store_fault_shares(read_bronze(spark, data_dir), read_stores(spark, data_dir)))
+    return segments.store_quality_segments(read_bronze(spark, data_dir), read_stores(spark, data_dir))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

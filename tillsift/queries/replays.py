@@ -44,15 +44,30 @@ def replay_batch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replays.replay_batch_flows(read_bronze(spark, data_dir))
 
 
-REPLAY_BATCH_FLOWS_SQL = f"""
-SELECT origin_batch, source_batch AS replay_batch, count(*) AS replay_rows,
-    count(DISTINCT transaction_id) AS transaction_count, min(lag) AS min_lag_minutes, max(lag) AS max_lag_minutes
-FROM (
+_ARRIVALS = f"""(
     SELECT *, row_number() OVER arrivals AS arrival, first_value(source_batch) OVER arrivals AS origin_batch,
         {minutes("first_value(ingestion_time) OVER arrivals", "ingestion_time")} AS lag
     FROM {IDENTIFIED_ROWS} WHERE ingestion_time IS NOT NULL
     WINDOW arrivals AS (PARTITION BY transaction_id ORDER BY ingestion_time, source_batch NULLS FIRST)
-) WHERE arrival > 1 GROUP BY ALL"""
+)"""
+REPLAY_BATCH_FLOWS_SQL = f"""
+SELECT origin_batch, source_batch AS replay_batch, count(*) AS replay_rows,
+    count(DISTINCT transaction_id) AS transaction_count, min(lag) AS min_lag_minutes, max(lag) AS max_lag_minutes
+FROM {_ARRIVALS} WHERE arrival > 1 GROUP BY ALL"""
+
+
+def repeated_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that were loaded twice, or sent again nearly whole inside another batch."""
+    return replays.repeated_batches(read_bronze(spark, data_dir))
+
+
+REPEATED_BATCHES_SQL = f"""
+SELECT origin_batch, replay_batch, if(origin_batch IS DISTINCT FROM replay_batch, 'resent', 'loaded_twice') AS incident,
+    origin_transactions, transaction_count AS repeated_transactions
+FROM ({REPLAY_BATCH_FLOWS_SQL})
+JOIN (SELECT source_batch, count(*) AS origin_transactions FROM {_ARRIVALS} WHERE arrival = 1 GROUP BY ALL)
+    ON source_batch IS NOT DISTINCT FROM origin_batch
+WHERE transaction_count >= 5 AND 10 * transaction_count >= 9 * origin_transactions"""
 
 
 def reconcile_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:

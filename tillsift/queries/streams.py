@@ -23,7 +23,7 @@ def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files in two waves, setting malformed lines aside, and return Bronze."""
     warehouse = Warehouse.temporary(spark)
     play_files(read_file_lines(spark, data_dir), partial(load_as_delivered, warehouse))
-    return warehouse.bronze.read()
+    return warehouse.bronze.raw_rows()
 
 
 STREAM_CSV_TO_BRONZE_SQL = CSV_BATCH_READ_SQL

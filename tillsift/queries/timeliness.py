@@ -60,6 +60,19 @@ FROM (
 ) GROUP BY store_id"""
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, the valid sales dated after their ingestion, over thirty days before it, or exactly at midnight."""
+    return timeliness.clock_faults(read_silver(spark, data_dir))
+
+
+CLOCK_FAULTS_SQL = f"""
+SELECT store_id, CASE WHEN freshness_minutes < 0 THEN 'future' WHEN freshness_minutes > 30 * 1440 THEN 'ancient'
+                      WHEN transaction_time::TIME = '00:00:00' THEN 'midnight' END AS fault,
+    count(*) AS sale_count, {revenue_or_zero()} AS misdated_revenue, min(ingestion_time) AS first_seen,
+    max(ingestion_time) AS last_seen
+FROM {SILVER} WHERE is_valid AND fault IS NOT NULL GROUP BY ALL"""
+
+
 def store_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed stores that sent nothing for over a day, and the backlog that followed."""
     return deliveries.store_delivery_gaps(read_bronze(spark, data_dir), read_stores(spark, data_dir))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 
 from tillsift.functions.text import folder_name
 from tillsift.functions.times import TIME_FORMAT, as_time
-from tillsift.operators.skew import lookup_join
+from tillsift.operators.skew import gather_for_writing, lookup_join
 from tillsift.schema import BRONZE, BRONZE_COLUMNS
 from tillsift.sources.files import Folder, without_globbing
 from tillsift.sources.scratch import checkpoint
@@ -129,13 +129,9 @@ def export_batches(rows: DataFrame, folder: str) -> None:
 
     Rows without a batch name share a folder. A large batch is split over several files and tasks.
     """
-    (
-        rows.select(*BRONZE_COLUMNS, folder_name("source_batch").alias("delivery"))
-        .hint("rebalance", "delivery")
-        .write.partitionBy("delivery")
-        .options(**_EXPORT_OPTIONS)
-        .csv(folder)
-    )
+    batches = gather_for_writing(rows.select(*BRONZE_COLUMNS), "source_batch")
+    writer = batches.withColumn("delivery", folder_name("source_batch")).write.partitionBy("delivery")
+    writer.options(**_EXPORT_OPTIONS).csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillsift.functions.times import date_of
+from tillsift.operators.skew import gather_for_writing
 from tillsift.schema import BRONZE, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER
 from tillsift.sources.files import Folder, without_globbing
 from tillsift.sources.scratch import checkpoint
@@ -18,6 +19,9 @@ from tillsift.sources.scratch import checkpoint
 # Partitions are named by their dates; None is the partition of the rows without one.
 Dates = Collection[date | None]
 
+# Called with the new content of some partitions, before the table changes.
+BeforePublish = Callable[[DataFrame, Dates], None]
+
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     """The values of a date column. The calendar bounds their number."""
@@ -34,13 +38,16 @@ class DatedTable:
         self.schema = StructType([*schema, StructField(date_column, DateType())])
         self.date_column = date_column
 
+    def exists(self) -> bool:
+        return self.folder.exists()
+
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
         self.folder.create()
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on the date column skips the folders of other dates."""
-        return self.spark.read.schema(self.schema).parquet(without_globbing(self.path))
+        return self._read(self.path)
 
     def read_dates(self, dates: Dates) -> DataFrame:
         """The rows of the given partitions."""
@@ -52,61 +59,36 @@ class DatedTable:
         """The rows of the partitions from `first` through `last`."""
         return self.read().where(f"{self.date_column} BETWEEN DATE '{first}' AND DATE '{last}'")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` in new files."""
-        self._lay_out(rows).write.mode("append").partitionBy(self.date_column).parquet(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole table, leaving no date of the old one behind."""
-        self._refuse_foreign_folder()
-        self._writer(self._lay_out(rows), "static").parquet(self.path)
-
-    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
-        """Make `rows` the content of the partitions `dates`, emptying those that get no row."""
-        self._overwrite_dates(checkpoint(self._lay_out(rows)), dates)
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a date together, to write few files. Spark splits a date too large for one task."""
-        return rows.select(*self.schema.names).hint("rebalance", self.date_column)
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(without_globbing(path))
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(self.date_column)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).write.partitionBy(self.date_column)
 
-    def _overwrite_dates(self, stored_rows: DataFrame, dates: Dates) -> None:
-        self._refuse_foreign_folder()
-        filled = distinct_dates(stored_rows, self.date_column)
-        self._writer(stored_rows, "dynamic").parquet(self.path)
-        # A dynamic overwrite skips a partition that gets no row, which would leave its old rows in place.
-        no_rows = stored_rows.drop(self.date_column).limit(0)
-        for day in set(dates) - filled:
-            partition = f"{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}"
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
-
-    def _refuse_foreign_folder(self) -> None:
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
         foreign = [name for name in self.folder.names() if not name.startswith(f"{self.date_column}=")]
         if foreign:
             raise ValueError(f"refusing to overwrite {self.path}: {foreign[0]!r} is not a partition of this table")
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+    def _overwrite_dates(self, stored_rows: DataFrame, dates: Dates) -> None:
+        emptied = set(dates) - distinct_dates(stored_rows, self.date_column)
+        self._overwrite(stored_rows, "dynamic")
+        # A dynamic overwrite skips a partition that gets no row, which would leave its old rows in place.
+        for day in emptied:
+            partition = f"{self.path}/{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+            stored_rows.drop(self.date_column).limit(0).write.mode("overwrite").parquet(partition)
 
 
-class BronzeTable:
+class BronzeTable(DatedTable):
     """The append-only table of raw rows, partitioned by ingestion date. Each row remembers the load that added it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DatedTable(spark, path, StructType([*BRONZE]).add("load_id", "string"), "ingestion_date")
-        self.folder = self._table.folder
-
-    def create(self) -> None:
-        """Make the table, empty, unless it exists."""
-        self._table.create()
-
-    def read(self) -> DataFrame:
-        """All rows, in the eight Bronze columns."""
-        return self._table.read().select(*BRONZE_COLUMNS)
+        super().__init__(spark, path, StructType([*BRONZE]).add("load_id", "string"), "ingestion_date")
 
-    def read_with_lineage(self) -> DataFrame:
-        """All rows, with their `load_id` and the partition column `ingestion_date`."""
-        return self._table.read()
+    def raw_rows(self) -> DataFrame:
+        """All rows, in just the eight delivered columns."""
+        return self.read().select(*BRONZE_COLUMNS)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows` exactly as they are; stored files are never touched.
@@ -114,8 +96,7 @@ class BronzeTable:
         Without a `load_id`, appending the same rows twice stores them twice. With one, the call can be repeated
         after a failure: it adds only those rows that earlier attempts under that id did not store.
         """
-        expected, found = ({(field.name, field.dataType) for field in schema} for schema in (BRONZE, rows.schema))
-        if found != expected or len(rows.columns) != len(BRONZE):
+        if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in BRONZE):
             raise ValueError(f"Bronze takes {BRONZE.simpleString()}, not {rows.schema.simpleString()}")
         rows = rows.select(*BRONZE_COLUMNS, F.lit(load_id).cast("string").alias("load_id"))
         if load_id is not None:
@@ -123,8 +104,21 @@ class BronzeTable:
             if self.folder.read_note(note) is None:
                 self.folder.write_note(note, "begun")
             else:
-                rows = rows.exceptAll(self._table.read().where(F.col("load_id") == load_id).select(*rows.columns))
-        self._table.append(rows.withColumn("ingestion_date", date_of("ingestion_time")))
+                rows = checkpoint(rows.exceptAll(self.read().where(F.col("load_id") == load_id).select(*rows.columns)))
+        dated = rows.withColumn(self.date_column, date_of("ingestion_time"))
+        self._writer(gather_for_writing(dated, self.date_column)).mode("append").parquet(self.path)
+
+
+class SummaryTable(DatedTable):
+    """Aggregates per date. They can be derived again at any time, so a write is repaired by repeating it."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the whole table."""
+        self._overwrite(rows.hint("rebalance", self.date_column), "static")
+
+    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
+        """Make `rows` the content of the partitions `dates`, emptying those that get no row."""
+        self._overwrite_dates(checkpoint(rows.hint("rebalance", self.date_column)), dates)
 
 
 class SilverTable(DatedTable):
@@ -132,21 +126,32 @@ class SilverTable(DatedTable):
 
     Besides the Silver columns it stores `raw_quantity` and `raw_unit_price`, so that a later version can be compared
     with the present winner without going back to Bronze.
+
+    Writing sorts rows but does not shuffle them. They should either come from `cluster`, or straight from this table.
     """
 
-    _CLUSTERING = ("transaction_date", "store_id", "is_valid")
     _JOURNAL = "_journal.json"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, StructType([*SILVER, *RAW_NUMBERS]), "transaction_date")
 
+    @staticmethod
+    def cluster(rows: DataFrame) -> DataFrame:
+        """Give each task, and so each file, a narrow range of dates and stores. The id splits a hot store's day.
+
+        Spark reads the rows twice to find the ranges, so it pays to cluster raw rows and judge them afterwards.
+        """
+        return rows.repartitionByRange(date_of("transaction_time"), "store_id", KEY)
+
     def store_sales(self, store_id: str, first: date, last: date) -> DataFrame:
         """The valid rows of one store from `first` through `last`. Only the folders of those dates are scanned."""
         return self.read_period(first, last).where((F.col("store_id") == store_id) & F.col("is_valid"))
 
-    def replace_dates(
-        self, rows: DataFrame, dates: Dates, before_publish: Callable[[DataFrame, Dates], None] | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the whole table, leaving no date of the old one behind."""
+        self._overwrite(self._dated(rows), "static")
+
+    def replace_dates(self, rows: DataFrame, dates: Dates, before_publish: BeforePublish | None = None) -> None:
         """Make `rows`, which may be derived from this table, the content of the partitions `dates`.
 
         Overwriting folders is not atomic, so the new content is staged and entered in a journal first; `recover` can
@@ -155,9 +160,9 @@ class SilverTable(DatedTable):
         changes again.
         """
         with self.folder.new_work_folder("_staged") as stage:
-            self._lay_out(rows).write.parquet(f"{stage}/rows")
+            self._dated(rows).write.parquet(f"{stage}/rows")
             if before_publish:
-                before_publish(self._read_stage(stage), dates)
+                before_publish(self._read(f"{stage}/rows"), dates)
             entry = {"stage": stage.rpartition("/")[2], "dates": [day and day.isoformat() for day in dates]}
             self.folder.write_note(self._JOURNAL, entry)
             self.recover()
@@ -166,14 +171,12 @@ class SilverTable(DatedTable):
         """Publish the staged content that the journal names, if any. Call this before deriving changes."""
         entry = self.folder.read_note(self._JOURNAL)
         if entry:
-            staged = self._read_stage(f"{self.path}/{entry['stage']}").sortWithinPartitions(*self._CLUSTERING)
-            self._overwrite_dates(staged, [day and date.fromisoformat(day) for day in entry["dates"]])
+            dates = [day and date.fromisoformat(day) for day in entry["dates"]]
+            self._overwrite_dates(self._read(f"{self.path}/{entry['stage']}/rows"), dates)
             self.folder.write_note(self._JOURNAL, None)
 
-    def _read_stage(self, stage: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(without_globbing(f"{stage}/rows"))
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.date_column, date_of("transaction_time"))
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Give each file a narrow range of stores. The id in the range key splits a hot store's day over tasks."""
-        dated = rows.withColumn(self.date_column, date_of("transaction_time")).select(*self.schema.names)
-        return dated.repartitionByRange(*self._CLUSTERING, KEY).sortWithinPartitions(*self._CLUSTERING)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows.sortWithinPartitions(self.date_column, "store_id", "is_valid"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.sources.files import Folder, without_globbing
 from tillsift.sources.scratch import scratch_folder
-from tillsift.sources.tables import BronzeTable, DatedTable, SilverTable
+from tillsift.sources.tables import BronzeTable, SilverTable, SummaryTable
 
 DAILY_REVENUE = (
     StructType().add("store_id", "string").add("valid_transaction_count", "long").add("total_revenue", "double")
@@ -37,8 +37,8 @@ class Warehouse:
         return SilverTable(self.spark, self.path("silver"))
 
     @cached_property
-    def daily_revenue(self) -> DatedTable:
-        return DatedTable(self.spark, self.path("daily_revenue"), DAILY_REVENUE, "transaction_date")
+    def daily_revenue(self) -> SummaryTable:
+        return SummaryTable(self.spark, self.path("daily_revenue"), DAILY_REVENUE, "transaction_date")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.functions.text import is_missing
+from tillsift.functions.text import digest, is_missing
 from tillsift.functions.times import hour_start
 from tillsift.operators.monitoring import misses_thresholds, quality_counts
 from tillsift.operators.silver import judge
@@ -64,10 +64,9 @@ def current_quality_windows(warehouse: Warehouse) -> DataFrame:
 def watch_replays(warehouse: Warehouse, bronze_path: str, every: str | None = None) -> StreamingQuery:
     """Raise an alert with every piece in which an id is seen again. Null and blank ids are ignored.
 
-    Ids are never forgotten, so the state of each is kept to five numbers, on disk: payloads are compared by a 64-bit
-    digest. The digest skips nulls, so it also covers which fields are null.
+    Ids are never forgotten, so the state of each is kept to five numbers, on disk: payloads are compared by digest.
     """
-    digest = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in PAYLOAD)})"
+    payload = digest(*PAYLOAD)
     alerts = (
         stream_bronze(warehouse.spark, bronze_path)
         .where(~is_missing(KEY))
@@ -76,7 +75,7 @@ def watch_replays(warehouse: Warehouse, bronze_path: str, every: str | None = No
             F.count("*").alias("sightings"),
             F.min("ingestion_time").alias("first_ingested"),
             F.max("ingestion_time").alias("last_ingested"),
-            F.expr(f"min({digest}) != max({digest}) AS payload_changed"),
+            (F.min(payload) != F.max(payload)).alias("payload_changed"),
         )
         .where("sightings > 1")
     )
