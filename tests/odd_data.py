@@ -13,12 +13,15 @@ from random import Random
 from tests.support import Sale, write_data_folder
 
 PLACEHOLDER = "00000000-0000-0000-0000-000000000000"
-BLANKS = [None, "", " ", "\t", " ", "　 "]
-
-STORES = ["STR-007"] * 6 + ["STR-001", "STR-001", "STR-002", "STR-003", "STR-004", " str-001 ", "STR-999", "", None]
-PRODUCTS = ["PRD-1"] * 12 + ["PRD-2"] * 6 + ["prd-2", "PRD-3", 'PRD-4, 12" \\', "​", "ß\U0001f6d2", "￮", "", None]
-QUANTITIES = ["1"] * 16 + ["2", "+2", " 002 ", "150", "0", "-3", "2.0", "1e2", "２", "\t1", str(2**63), "", None]
-PRICES = ["9.99"] * 16 + ["10", "12.", ".5", " 1.2e+02 ", "999.0", "49.95", "0.00", "-0.0", "-1.00", "N/A", "12,50", "1.5d"]
+BLANKS = [None, "", " ", "\t", "\u00a0", "\u3000 "]
+
+STORES = ["STR-007"] * 6 + ["STR-001", "STR-001", "STR-002", "STR-003", "STR-004"]
+STORES += [" str-001\u2003", "STR-999", "", None]
+PRODUCTS = ["PRD-1"] * 12 + ["PRD-2"] * 6 + ["PRD-3"]
+PRODUCTS += ["prd-2", 'PRD-4, 12" \\', "\u200b", "ß\U0001f6d2", "\uffee", "", None]
+QUANTITIES = ["1"] * 16 + ["2", "+2", " 002 ", "150", "0", "-3", "2.0", "1e2", "\uff12", "\t1", str(2**63), "", None]
+PRICES = ["9.99"] * 16 + ["10", "12.", ".5", " 1.2e+02 ", "999.0", "49.95"]
+PRICES += ["0.00", "-0.0", "-1.00", "N/A", "12,50", "1.5d"]
 RARE_PRICES = ["NaN", "-nan", "Infinity", "+INF", "-inf", "1e999", "0x1p3", "NULL", "", None]
 BATCHES = ["batch_9.csv", "batch_10.csv", "batch_99.csv", "batch_100.csv", "Batch [1]/x=%20", "é" * 150, "", None]
 
@@ -33,6 +36,7 @@ MALFORMED_LINES = [
     HEADER,
     " ",
     "cut,off",
+    "," * 30_000,
     "a,b,c,1,2,,,batch,",
     "a,b,c,1,2,2024-02-30 10:00:00,,batch",
     "a,b,c,1,2,2024-03-01T10:00:00,pending,batch",
@@ -79,7 +83,8 @@ def clean_sales(count: int) -> list[Sale]:
         batch = 3 * number // count + 1
         ingested = datetime(2024, 3, 10, batch, 5)
         sold = ingested - timedelta(minutes=1 + number % 90)
-        sales.append(Sale(f"p{number}", f"STR-{number % 5}", "PRD-1", "2", "9.99", sold, ingested, f"batch_0{batch}.csv"))
+        store = f"STR-{number % 5}"
+        sales.append(Sale(f"p{number}", store, "PRD-1", "2", "9.99", sold, ingested, f"batch_0{batch}.csv"))
     return sales
 
 
@@ -94,7 +99,7 @@ def file_lines() -> list[tuple[str, int, str]]:
         return [csv_line(sale, quoting) for sale in odd_sales(30, seed)]
 
     files = {
-        "plain.csv": [HEADER, *records(11), "", ",,,,,,,", "#1,b,c,1,2,,,NULL"],
+        "plain.csv": [HEADER, *records(11), "", ",,,,,,,", "#1,b,c,1,2,,,NULL", f'a,b,"{"," * 30_000}",1,2,,,b'],
         "quoted 50% [a+b].csv": [HEADER.upper(), *records(12, csv.QUOTE_ALL)],
         "empty header.csv": ["", *records(13)],
         "_record as header.csv": records(14),

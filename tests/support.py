@@ -89,7 +89,7 @@ def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
 
     def in_order(rows: pa.Table) -> list[tuple]:
         listed = [tuple(row.values()) for row in rows.to_pylist()]

@@ -22,7 +22,7 @@ def test_fields_are_loaded_exactly_as_written(spark, landing):
         ' a ,"s,1","12"" \\",NULL, 1.5d ,2024-03-05 12:00:00,2024-03-05 12:00:00.5,""',
         '#b,\\,"""",,\t,,"",\\N',
     ]
-    (landing / "f.csv").write_bytes("\r\n".join(["﻿" + HEADER, *lines, ""]).encode())
+    (landing / "f.csv").write_bytes("\r\n".join(["\ufeff" + HEADER, *lines, ""]).encode())
     assert bag(csv_batches.well_formed_rows(records_in(spark, landing))) == bag(
         [
             (" a ", "s,1", '12" \\', "NULL", " 1.5d ", after(), after(seconds=0.5), None),

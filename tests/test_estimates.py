@@ -23,12 +23,13 @@ def sales():
     for _ in range(60_000):
         ingested = after(days=random.randrange(3))
         placeholder = random.choices([None, "", "rare placeholder"], [6, 3, 1])[0]
+        delay = int(random.lognormvariate(5, 2)) - 20 if random.random() < 0.9 else 0
         rows.append(
             Sale(
                 placeholder if random.random() < 0.008 else str(random.randrange(90_000)),
                 random.choice([None, "é", "north"]),
                 str(int(random.paretovariate(0.4))),
-                sold=ingested - timedelta(minutes=int(random.lognormvariate(5, 2)) - 20 if random.random() < 0.9 else 0),
+                sold=ingested - timedelta(minutes=delay),
                 ingested=ingested,
             )
         )

@@ -19,13 +19,13 @@ def apply(spark, function, texts):
 
 def test_quantity_is_a_sign_and_ascii_digits_within_64_bits(spark):
     accepted = {"+2": 2, "002": 2, " -3 ": -3, "0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    refused = dict.fromkeys(["3.7", "2.0", "1e2", "1_000", "２", "0x1F", "\t1", "1\n", "+", "", None, str(2**63)])
+    refused = dict.fromkeys(["3.7", "2.0", "1e2", "1_000", "\uff12", "0x1F", "\t1", "1\n", "+", "", None, str(2**63)])
     assert apply(spark, as_quantity, [*accepted, *refused]) == accepted | refused
 
 
 def test_price_is_a_decimal_number_or_a_special_value(spark):
     accepted = {".5": 0.5, "12.": 12.0, " 1.2e+02 ": 120.0, "-INF": -math.inf, "+Infinity": math.inf, "-nan": math.nan}
-    refused = dict.fromkeys(["N/A", "1.5d", "2f", "12,50", "0x1p3", ".", "1e", "1.2.3", "ınf", "", None])
+    refused = dict.fromkeys(["N/A", "1.5d", "2f", "12,50", "0x1p3", ".", "1e", "1.2.3", "\u0131nf", "", None])
     assert bag(apply(spark, as_price, [*accepted, *refused]).items()) == bag((accepted | refused).items())
 
 
@@ -46,12 +46,12 @@ def test_only_unicode_white_space_is_blank(spark):
     characters = [chr(code) for code in range(0x3100)]
     separators = "\x1c\x1d\x1e\x1f"
     expected = {character: character.isspace() and character not in separators for character in characters}
-    expected |= {None: True, "": True, " \t　": True, " x ": False}
+    expected |= {None: True, "": True, " \t\u3000": True, " x ": False}
     assert apply(spark, is_missing, expected) == expected
 
 
 def test_normalizing_an_id_touches_only_padding_and_ascii_letters(spark):
-    expected = {" str-001\t": "STR-001", "a b": "A B", "straße": "STRAßE", "​x": "​X"}
+    expected = {" str-001\t": "STR-001", "a b": "A B", "straße": "STRAßE", "\u200bx": "\u200bX"}
     assert apply(spark, normalized_id, expected) == expected
 
 

@@ -1,9 +1,11 @@
 from datetime import date
 
+import pytest
+
 from tests.odd_data import odd_sales
 from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, partitions, raw, tuples
 from tillsift import QualityPolicy, Warehouse
-from tillsift.operators.changes import silver_change_feed, stale_dates
+from tillsift.operators.changes import rows_to_revisit, silver_change_feed, stale_dates
 from tillsift.plans.daily_revenue import rebuild_daily_revenue
 from tillsift.plans.publish import HELD_ROWS, VERDICTS, publish_passing_batches
 from tillsift.plans.silver import backfill_silver, merge_into_silver, rebuild_silver
@@ -42,6 +44,15 @@ def test_pieces_can_be_merged_in_any_order(spark, warehouse):
     assert_silver_is_built_from(warehouse, sales)
 
 
+@pytest.mark.parametrize(("limit", "extra"), [(10_000, []), (100, []), (0, ["same date"])])
+def test_known_rows_are_narrowed_as_far_as_the_broadcast_limit_allows(spark, limit, extra):
+    session = spark.newSession()
+    session.conf.set("spark.tillsift.broadcastBytes", limit)
+    known = raw(session, [UNTOUCHED, Sale("named"), Sale(None, sold=None), Sale("same date")])
+    named = raw(session, [Sale("named"), Sale(None), *(Sale(f"new {number}") for number in range(50))])
+    assert bag(rows_to_revisit(known, named), "transaction_id") == bag([key] for key in ["named", None, *extra])
+
+
 def test_change_feed_compares_typed_values(spark):
     known = [Sale("respelled", price="nan"), Sale("spoiled"), Sale("same"), [None] * 8]
     incoming = [

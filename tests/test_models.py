@@ -70,6 +70,19 @@ def test_lateness_model_learns_an_outage_and_never_sees_the_answers(spark):
     assert predicted["unseen"] == pytest.approx(1 / 12, abs=0.02)
 
 
+def test_lateness_model_finds_nothing_in_pure_chance(spark):
+    random = Random(12)
+    times = [after(hours=random.randrange(500)) for _ in range(6000)]
+    sales = [
+        Sale(str(number), f"s{number % 20}", sold=sold, ingested=sold + timedelta(hours=5 * (random.random() < 0.2)))
+        for number, sold in enumerate(times)
+    ]
+    scored = predict_lateness(silver_build(raw(spark, sales[:4000])), silver_build(raw(spark, sales[4000:])))
+    rows = tuples(scored, "is_late", "late_probability")
+    error = fmean((late - predicted) ** 2 for late, predicted in rows)
+    assert error < 1.02 * fmean((late - 0.2) ** 2 for late, _ in rows)
+
+
 def test_price_model_beats_the_median_of_each_product(spark, data_dir):
     training = tuples(priced_sales(read_silver(spark, data_dir)), "product_id", "unit_price")
     medians = {product: median(prices) for product, prices in grouped(training).items()}
@@ -137,7 +150,8 @@ def test_fault_shares_count_repeats_and_null_ids(spark):
     ids=["scattered", "four distinct", "two distinct", "one store"],
 )
 def test_segments_are_stable_and_no_worse_than_quarters(spark, points):
-    shares = spark.createDataFrame([(f"{n:03}", *point) for n, point in enumerate(points.tolist())], ["store_id", *SHARES])
+    rows = [(f"{number:03}", *point) for number, point in enumerate(points.tolist())]
+    shares = spark.createDataFrame(rows, ["store_id", *SHARES])
     labels = np.array([segment for _, segment in sorted(tuples(segment_stores(shares), "store_id", "segment"))])
     used = sorted(set(labels))
     assert used == list(range(1, 1 + min(4, len(np.unique(points, axis=0)))))
@@ -166,7 +180,8 @@ def test_anomaly_scores_rank_rare_traits_and_rare_combinations_first(spark):
         Sale("never ingested", ingested=None),
     ]
     silver = silver_build(raw(spark, [*usual, *unusual, Sale("invalid", quantity="0")]))
-    scored = {row.transaction_id: row for row in transaction_anomaly_scores(silver, table(spark, "products", [])).collect()}
+    rows = transaction_anomaly_scores(silver, table(spark, "products", [])).collect()
+    scored = {row.transaction_id: row for row in rows}
 
     assert len(scored) == len(usual) + len(unusual)
     assert {key for key, row in scored.items() if row.anomaly_rank <= len(unusual)} == {sale.id for sale in unusual}

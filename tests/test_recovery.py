@@ -62,6 +62,18 @@ def test_a_half_committed_append_is_completed(warehouse, landing, deliver):
     assert bag(warehouse.bronze.raw_rows()) == bag(FIRST)
 
 
+def test_files_that_a_killed_append_never_committed_are_not_published(warehouse, landing, deliver):
+    deliver("1.csv", *FIRST)
+    with stopping_at("plans.ingest.record_load"):
+        load_deliveries(warehouse, str(landing))
+    task_output = Path(warehouse.path("bronze")) / "_temporary/0/task_20240305_0001_m_000000"
+    task_output.mkdir(parents=True)
+    partition = min(data_files(warehouse, "bronze")).parent
+    partition.rename(task_output / partition.name)
+    load_deliveries(restarted(warehouse), str(landing))
+    assert bag(warehouse.bronze.raw_rows()) == bag(FIRST)
+
+
 def test_a_half_written_claim_is_made_again(warehouse, landing, deliver):
     deliver("1.csv", *FIRST)
     claim = Path(warehouse.path("load_log/claims/load-00000001.json"))

@@ -16,7 +16,8 @@ def string_literal(text: str) -> str:
 
 def missing_sql(column: str) -> str:
     """The SQL predicate behind `is_missing`, for use in validation rules."""
-    return f"({column} IS NULL OR {column} RLIKE r'{_BLANK}')"
+    # Text in this range starts with a visible character, which spares nearly all rows the regular expression.
+    return f"({column} IS NULL OR (({column} < '!' OR {column} > '~') AND {column} RLIKE r'{_BLANK}'))"
 
 
 def is_missing(column: str) -> Column:

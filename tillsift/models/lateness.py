@@ -1,10 +1,14 @@
 """How likely a sale is to arrive late, from where and when it happened.
 
 The log-odds of lateness are a sum of effects, fitted one after the other. Each effect compares the late sales of its
-groups with what the effects so far expect, and a prior pulls small groups toward no effect. All of it works on one
-row per store and clock hour, so its cost does not grow with the number of sales.
+groups with what the effects so far expect. A prior pulls small groups toward no effect, and a difference that chance
+could explain is ignored. All of it works on one row per store and clock hour, so its cost does not grow with the
+number of sales.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +17,48 @@ from tillsift.operators.skew import lookup_join
 
 _CELL = ("store_id", "sale_date", "sale_hour")
 
-# Each effect's groups, and the weight of its prior in late sales: slow stores, the evening rush, bad days, outages
-# of one store, and stops of the whole feed.
+
+class _Effect(NamedTuple):
+    """The columns that form its groups, its prior in sales, and the squared z-score up to which a group has none."""
+
+    groups: str
+    prior: float
+    noise: float
+
+
+# Slow stores, the evening rush, bad days, outages of one store, and stops of the whole feed.
 _EFFECTS = (
-    ("store_id", 2),
-    ("sale_hour", 10),
-    ("sale_date", 5),
-    ("sale_date, store_id", 2),
-    ("sale_date, sale_hour", 3),
+    _Effect("store_id", prior=2, noise=0),
+    _Effect("sale_hour", prior=10, noise=2),
+    _Effect("sale_date", prior=5, noise=2),
+    _Effect("sale_date, store_id", prior=1, noise=2),
+    _Effect("sale_date, sale_hour", prior=2, noise=2),
 )
 
 
+def _add_effect(cells: DataFrame, effect: _Effect) -> DataFrame:
+    over = f"OVER (PARTITION BY {effect.groups})"
+    groups = cells.selectExpr(
+        "*",
+        f"sum(seen) {over} AS sales",
+        f"sum(late) {over} AS observed",
+        f"sum(seen * odds / (1 + odds)) {over} AS expected",
+    )
+    more_late = f"(observed + {effect.prior}) / (expected + {effect.prior})"
+    more_punctual = f"(sales - observed + {effect.prior}) / (sales - expected + {effect.prior})"
+    # Counts are whole numbers, so half a sale of any difference is no evidence (the continuity correction).
+    difference = "greatest(abs(observed - expected) - 0.5, 0)"
+    by_chance = f"try_divide(expected * (sales - expected), sales * pow({difference}, 2))"
+    odds = f"odds * pow(({more_late}) / ({more_punctual}), greatest(0, 1 - {effect.noise} * {by_chance}))"
+    return groups.withColumn("odds", F.expr(odds)).select(*cells.columns)
+
+
 def _with_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"sale_date": date_of("transaction_time"), "sale_hour": F.hour("transaction_time")})
 
 
 def predict_lateness(history: DataFrame, sales: DataFrame) -> DataFrame:
-    """Learn from `is_late` in `history` and add `late_probability` to `sales`, of which only store and time are read."""
+    """Learn from `is_late` in `history` and add `late_probability` to `sales`, using only their store and time."""
     cells = (
         _with_cell(history)
         .select(*_CELL, "is_late")
@@ -38,11 +67,6 @@ def predict_lateness(history: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.count("is_late").alias("seen"), F.count_if("is_late").alias("late"))
     )
     overall_odds = history.selectExpr("(count_if(is_late) + 1) / (count_if(NOT is_late) + 1)").scalar()
-    cells = cells.withColumn("odds", overall_odds)
-    for groups, prior in _EFFECTS:
-        over = f"OVER (PARTITION BY {groups})"
-        more_late = f"(sum(late) {over} + {prior}) / (sum(seen * odds / (1 + odds)) {over} + {prior})"
-        more_punctual = f"(sum(seen - late) {over} + {prior}) / (sum(seen / (1 + odds)) {over} + {prior})"
-        cells = cells.withColumn("odds", F.expr(f"odds * ({more_late}) / ({more_punctual})"))
+    cells = reduce(_add_effect, _EFFECTS, cells.withColumn("odds", overall_odds))
     probabilities = cells.selectExpr(*_CELL, "odds / (1 + odds) AS late_probability")
     return lookup_join(_with_cell(sales), probabilities, _CELL).drop("sale_date", "sale_hour")

@@ -1,27 +1,29 @@
 """Expected prices: a product's regular price times the store's markup.
 
-Both are quantiles, so slipped decimal points do not move them. They are fitted on shelf prices, the most common
-price per product, store and week, so that neither a busy store nor a popular promotion dominates.
+Both are medians, so slipped decimal points do not move them. They are fitted on shelf prices, one per product, store
+and week, so that neither a busy store nor a popular promotion dominates. Promotions run by the week, so the regular
+price is what most weeks agree on, and the list price gets a say as well.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import week_start
 from tillsift.operators.prices import list_prices, priced_sales
 from tillsift.operators.skew import lookup_join
-from tillsift.operators.versions import count_copies
 from tillsift.sources.scratch import checkpoint
 
-# Promotions only ever lower a price, so the regular price is an upper quantile of the shelf prices.
-_REGULAR_QUANTILE = 0.75
+# The list price counts as this many weeks: it settles rarely sold products, and a longer history outvotes it.
+_LIST_PRICE_WEEKS = 3
 
-# Fewer shelf prices than this say less than the product list does, or than no markup at all.
-_MIN_PRODUCT_SHELVES = 10
+# With fewer shelf prices than this, a store is taken to have no markup.
 _MIN_STORE_SHELVES = 3
 
+# Logarithms beyond this would overflow to infinity or underflow to zero.
+_MAX_LOG_PRICE = 700
+
 
 @dataclass(frozen=True)
 class PriceModel:
@@ -33,45 +35,40 @@ class PriceModel:
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a finite, positive `predicted_price` to `sales`, of which only store and product are read."""
+        log_price = f"coalesce(log_regular, {self.log_fallback}D) + coalesce(log_markup, 0)"
+        price = F.expr(f"exp(least(greatest({log_price}, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE}))")
         with_product = lookup_join(sales, self.regular_prices, ["product_id"], "left")
-        log_price = F.coalesce("log_regular", F.lit(self.log_fallback)) + F.zeroifnull("log_markup")
-        return (
-            lookup_join(with_product, self.markups, ["store_id"], "left")
-            .withColumn("predicted_price", F.exp(F.greatest(F.least(log_price, F.lit(700)), F.lit(-700))))
-            .drop("log_regular", "log_markup")
-        )
+        with_store = lookup_join(with_product, self.markups, ["store_id"], "left")
+        return with_store.withColumn("predicted_price", price).drop("log_regular", "log_markup")
+
+
+def _median(value: str) -> Column:
+    return F.expr(f"percentile_approx({value}, 0.5, 1000)")
 
 
 def fit_price_model(silver: DataFrame, products: DataFrame) -> PriceModel:
-    """Fit on the valid rows of `silver` that have a finite price, with list prices for rarely sold products."""
-    prices = priced_sales(silver).select(
-        "product_id", "store_id", week_start("transaction_time").alias("week"), "unit_price"
-    )
+    """Fit on the valid rows of `silver` that have a finite price."""
     listed = list_prices(products).selectExpr("product_id", "ln(list_price) AS log_list")
     shelves = checkpoint(
-        count_copies(prices)
-        .groupBy("product_id", "store_id", "week")
-        .agg(F.expr("ln(max(struct(copies, unit_price)).unit_price) AS log_price"))
-        .drop("week")
+        priced_sales(silver)
+        .groupBy("product_id", "store_id", week_start("transaction_time").alias("week"))
+        .agg(F.expr("avg(ln(unit_price)) AS log_price"))
     )
     markups = checkpoint(
         shelves.join(listed, "product_id")
         .groupBy("store_id")
-        .agg(F.expr("percentile_approx(log_price - log_list, 0.5, 1000) AS log_markup"), F.count("*").alias("shelves"))
+        .agg(_median("log_price - log_list").alias("log_markup"), F.count("*").alias("shelves"))
         .where(f"shelves >= {_MIN_STORE_SHELVES}")
         .drop("shelves")
     )
+    list_votes = listed.selectExpr("product_id", f"explode(array_repeat(log_list, {_LIST_PRICE_WEEKS})) AS vote")
     regular_prices = (
         lookup_join(shelves, markups, ["store_id"], "left")
+        .groupBy("product_id", "week")
+        .agg(_median("log_price - coalesce(log_markup, 0)").alias("vote"))
+        .drop("week")
+        .unionByName(list_votes)
         .groupBy("product_id")
-        .agg(
-            F.expr(f"percentile_approx(log_price - coalesce(log_markup, 0), {_REGULAR_QUANTILE}, 1000) AS log_seen"),
-            F.count("*").alias("shelves"),
-        )
-        .join(listed, "product_id", "full")
-        .selectExpr(
-            "product_id", f"if(shelves >= {_MIN_PRODUCT_SHELVES}, log_seen, coalesce(log_list, log_seen)) AS log_regular"
-        )
+        .agg(F.median("vote").alias("log_regular"))
     )
-    log_fallback = shelves.selectExpr("coalesce(percentile_approx(log_price, 0.5, 1000), 0)").first()[0]
-    return PriceModel(regular_prices, markups, log_fallback)
+    return PriceModel(regular_prices, markups, shelves.agg(_median("log_price")).first()[0] or 0.0)

@@ -1,24 +1,46 @@
 """What a delivery changes in a table of winners."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import date_of
 from tillsift.operators.silver import as_delivered, judge
-from tillsift.operators.skew import fits_broadcast, join_null_safe
+from tillsift.operators.skew import fits_broadcast, lookup_join
 from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD
+from tillsift.sources.scratch import checkpoint
+
+
+def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:
+    """The `known` rows whose id is in `named`, and possibly others, found without shuffling whole rows.
+
+    Hashes of the named ids are broadcast if they are few. If not, hashes alone are shuffled to find the ids that are
+    known at all, usually a small share, and those are broadcast. If even they are too many, the event dates that
+    hold them are kept whole; the calendar bounds that broadcast.
+    """
+
+    def matching(condition: Column, wanted: DataFrame) -> DataFrame:
+        return known.join(F.broadcast(wanted), condition, "left_semi")
+
+    id_hash, day = F.xxhash64(KEY), date_of("transaction_time")
+    hashes = named.select(id_hash.alias("_hash"))
+    if fits_broadcast(hashes):
+        return matching(id_hash == F.col("_hash"), hashes)
+    known_hashes = known.select(id_hash.alias("_hash"), day.alias("_day"))
+    shared = checkpoint(lookup_join(known_hashes, hashes.distinct(), ["_hash"], "left_semi").distinct())
+    if fits_broadcast(shared.select("_hash")):
+        return matching(id_hash == F.col("_hash"), shared.select("_hash"))
+    return matching(day.eqNullSafe(F.col("_day")), shared.select("_day").distinct())
 
 
 def contest_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per id of `incoming`, its winning `version` among the `known` raw rows (`old`, or null) and among all (`new`).
 
-    The ids of a small delivery are broadcast, so only the known rows that it names are shuffled. A larger one is
-    stacked on the known rows and settled by the same aggregation, which no hot id can overload.
+    Both sides are stacked and settled by one aggregation, which no hot id can overload.
     """
     return (
-        _named_by(known, incoming)
+        rows_to_revisit(known, incoming)
         .select(KEY, version().alias("version"), F.lit(True).alias("is_known"))
         .unionByName(incoming.select(KEY, version().alias("version"), F.lit(False).alias("is_known")))
         .groupBy(KEY)
@@ -32,12 +54,6 @@ def contest_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _named_by(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Drop the known rows whose id is not in `incoming`, if that can be done without a shuffle."""
-    ids = incoming.select(KEY)
-    return join_null_safe(known, F.broadcast(ids), [KEY], "left_semi") if fits_broadcast(ids) else known
-
-
 def replaced_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """The rows of `contest_versions` whose winner changes: new ids, and ids whose known winner is beaten."""
     return contest_versions(known, incoming).where("NOT old <=> new")

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from tillsift.functions.numbers import as_price, as_quantity
 from tillsift.functions.text import string_literal
 from tillsift.functions.times import minutes_between, time_literal
-from tillsift.operators.versions import dedup_latest, unpack, version
+from tillsift.operators.versions import WINNER, dedup_latest, unpack, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import AUDIT_STAMP, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER_COLUMNS, UNSTAMPED_COLUMNS
 
 
+def _typed_numbers(quantity: str, unit_price: str) -> dict[str, Column]:
+    return {
+        "quantity": as_quantity(quantity),
+        "unit_price": as_price(unit_price),
+        "raw_quantity": F.expr(quantity),
+        "raw_unit_price": F.expr(unit_price),
+    }
+
+
 def safe_cast(raw: DataFrame) -> DataFrame:
     """Type `quantity` and `unit_price`, null if malformed. Their text moves to `raw_quantity` and `raw_unit_price`."""
-    return raw.withColumns(
-        {
-            "quantity": as_quantity("quantity"),
-            "unit_price": as_price("unit_price"),
-            "raw_quantity": raw["quantity"],
-            "raw_unit_price": raw["unit_price"],
-        }
-    )
+    return raw.withColumns(_typed_numbers("quantity", "unit_price"))
 
 
 def as_delivered(typed: DataFrame) -> DataFrame:
@@ -78,11 +80,9 @@ def audit_stamp(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn(AUDIT_STAMP, time_literal(at or datetime.now(UTC)))
 
 
-def judge(raw: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Type, enrich and validate every raw row, without deduplicating. Other columns pass through."""
+def _enrich_and_validate(typed: DataFrame, policy: QualityPolicy) -> DataFrame:
     return (
-        raw.transform(safe_cast)
-        .transform(line_amount)
+        typed.transform(line_amount)
         .transform(freshness)
         .transform(late_flags, policy)
         .transform(invalid_reason, policy)
@@ -90,9 +90,18 @@ def judge(raw: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     )
 
 
+def judge(raw: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Type, enrich and validate every raw row, without deduplicating. Other columns pass through."""
+    return _enrich_and_validate(safe_cast(raw), policy)
+
+
 def current_rows(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The judged winner of every id, with its raw numbers and no audit stamp. One shuffle."""
-    return judge(dedup_latest(bronze), policy)
+    """The judged winner of every id, with its raw numbers and no audit stamp. One shuffle.
+
+    Numbers are typed as results of the aggregation, where Spark cannot copy their parsing into every later filter.
+    """
+    typed = dedup_latest(bronze, **_typed_numbers(f"{WINNER}.quantity", f"{WINNER}.unit_price"))
+    return _enrich_and_validate(typed, policy)
 
 
 def silver_build(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY, at: datetime | None = None) -> DataFrame:

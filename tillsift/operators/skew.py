@@ -59,7 +59,8 @@ def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
     is_hot = find_hot_keys(rows, [key])
     if is_hot is None:
         return rows.hint("rebalance", key)
-    return rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id())).hint("rebalance", key, "_salt").drop("_salt")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,11 +81,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored `rows` for broadcast if their measured size allows it; otherwise a join will shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join skewed `facts` with a `lookup` that has only a few rows per key. Null keys match each other.
 

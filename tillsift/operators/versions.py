@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tillsift.schema import BRONZE_COLUMNS, KEY, VERSION_ORDER
 
+_VERSION = f"struct({', '.join(VERSION_ORDER)})"
+
+# The winning version of a group of raw rows, as a SQL aggregate.
+WINNER = f"max({_VERSION})"
+
 
 def version() -> Column:
     """The raw row without its id, as a struct that orders versions from weakest to strongest."""
-    return F.expr(f"struct({', '.join(VERSION_ORDER)})")
+    return F.expr(_VERSION)
 
 
 def unpack(rows: DataFrame, packed: str, *also: str) -> DataFrame:
@@ -24,11 +29,12 @@ def dedup_latest(bronze: DataFrame, *within: str, **aggregates: Column) -> DataF
     """Keep one raw row per exact id: the latest ingested, then the greatest batch name, then the greatest payload.
 
     All null ids are one id, and validity plays no part, so a dirty replay beats a clean original. Columns named in
-    `within` choose a winner per id and value. `aggregates` are computed over all versions in the same pass.
+    `within` choose a winner per id and value. `aggregates` are computed over all versions in the same pass, and
+    replace raw columns of the same name.
     """
-    extras = [value.alias(name) for name, value in aggregates.items()]
-    winners = bronze.groupBy(KEY, *within).agg(F.max(version()).alias("winner"), *extras)
-    return unpack(winners, "winner", *(name for name in within if name not in BRONZE_COLUMNS), *aggregates)
+    keys = (KEY, *within)
+    columns = {name: F.expr(f"{WINNER}.{name}") for name in BRONZE_COLUMNS if name not in keys} | aggregates
+    return bronze.groupBy(*keys).agg(*(value.alias(name) for name, value in columns.items()))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

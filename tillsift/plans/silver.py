@@ -3,11 +3,11 @@
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.times import date_of
-from tillsift.operators.changes import replaced_versions
+from tillsift.operators.changes import replaced_versions, rows_to_revisit
 from tillsift.operators.silver import as_delivered, audit_stamp, judge
 from tillsift.operators.skew import fits_broadcast, join_null_safe
 from tillsift.operators.versions import dedup_latest, unpack, version
@@ -41,14 +41,17 @@ def backfill_silver(warehouse: Warehouse, bronze: DataFrame, first: date, last:
     Such an id ends with just its winner, even if that lies outside the range; all other ids stay as they are.
     Returns the dates that were rewritten.
     """
-    old_in_range, new_in_range = (date_of(f"{row}.transaction_time").between(first, last) for row in ("old", "new"))
-    stored = _settled_rows(warehouse).selectExpr(KEY, "struct(transaction_time) AS old")
+
+    def in_range(time: str) -> Column:
+        return date_of(time).between(first, last)
+
+    stored = _settled_rows(warehouse).selectExpr(KEY, "transaction_time", "struct(transaction_time) AS old")
+    rows = bronze.select(KEY, "transaction_time", version().alias("new")).unionByName(stored, allowMissingColumns=True)
     changes = (
-        bronze.select(KEY, version().alias("new"))
-        .unionByName(stored, allowMissingColumns=True)
+        rows_to_revisit(rows, rows.where(in_range("transaction_time")))
         .groupBy(KEY)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(F.col("new").isNotNull() & (old_in_range | new_in_range))
+        .where(F.col("new").isNotNull() & (in_range("old.transaction_time") | in_range("new.transaction_time")))
     )
     return _apply(warehouse, changes)
 

@@ -81,7 +81,8 @@ def _orphans_sql(dimension: str) -> str:
     corrected = f"""translate(regexp_replace({key}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'),
         'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"""
     return f"""
-    SELECT '{dimension}' AS dimension, {key} AS key_value, if({corrected} IN {listed}, 'misspelled', 'unknown') AS status,
+    SELECT '{dimension}' AS dimension, {key} AS key_value,
+        if({corrected} IN {listed}, 'misspelled', 'unknown') AS status,
         count(*) AS row_count, {revenue_or_zero("is_valid")} AS valid_revenue
     FROM silver WHERE NOT {missing(key)} AND {key} NOT IN {listed} GROUP BY {key}
     UNION ALL

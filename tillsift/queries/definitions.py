@@ -7,7 +7,8 @@ SILVER_COLUMNS = (
     f"{RAW_COLUMNS}, total_amount, freshness_minutes, is_late, is_significantly_late, is_valid, invalid_reason"
 )
 STRONGEST_FIRST = """ingestion_time DESC NULLS LAST, source_batch DESC NULLS LAST, store_id DESC NULLS LAST,
-    product_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST, transaction_time DESC NULLS LAST"""
+    product_id DESC NULLS LAST, quantity DESC NULLS LAST, unit_price DESC NULLS LAST,
+    transaction_time DESC NULLS LAST"""
 WHITE_SPACE = r"[\s\x0B\x{85}\p{Z}]"
 BOTH_TABLES = "(FROM bronze_transactions UNION ALL FROM incoming_transactions)"
 

@@ -86,7 +86,8 @@ WITH old AS {winners("bronze_transactions")}, new AS {winners(BOTH_TABLES)}
 SELECT transaction_time::DATE AS transaction_date, {count_where("is_missing")} AS missing_rows,
     {count_where("NOT is_missing")} AS outdated_rows
 FROM (
-    SELECT *, true AS is_missing FROM (FROM new EXCEPT FROM old) UNION ALL SELECT *, false FROM (FROM old EXCEPT FROM new)
+    SELECT *, true AS is_missing FROM (FROM new EXCEPT FROM old)
+    UNION ALL SELECT *, false FROM (FROM old EXCEPT FROM new)
 ) GROUP BY ALL"""
 
 
@@ -106,7 +107,8 @@ WITH verdicts AS (
     FROM {judged(winners("incoming_transactions", per="source_batch, transaction_id"))} GROUP BY source_batch
 ), admitted AS (
     FROM bronze_transactions UNION ALL
-    FROM incoming_transactions i SEMI JOIN verdicts v ON v.published AND v.source_batch IS NOT DISTINCT FROM i.source_batch
+    FROM incoming_transactions i
+    SEMI JOIN verdicts v ON v.published AND v.source_batch IS NOT DISTINCT FROM i.source_batch
 )
 SELECT *, (
     SELECT count(*) FROM {winners("admitted")} s WHERE s.source_batch IS NOT DISTINCT FROM verdicts.source_batch

@@ -23,7 +23,8 @@ def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_silver(spark, data_dir).where("is_late IS NOT NULL").where(~is_missing(KEY))
     rows = checkpoint(known.select(KEY, "store_id", "transaction_time", "is_late"))
     is_held_out = F.col(KEY).rlike(r"[012]\z")
-    return predict_lateness(rows.where(~is_held_out), rows.where(is_held_out)).select(KEY, "is_late", "late_probability")
+    scored = predict_lateness(rows.where(~is_held_out), rows.where(is_held_out))
+    return scored.select(KEY, "is_late", "late_probability")
 
 
 def unit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

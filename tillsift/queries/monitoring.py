@@ -106,7 +106,8 @@ QUALITY_GATE_SQL = f"""
 WITH silver AS {SILVER}, checks (check_name, observed, threshold) AS (
     SELECT 'late_rate', 100 * {_LATE} / nullif(count(*), 0), 10::DOUBLE FROM silver
     UNION ALL SELECT 'invalid_rate', 100 * {_INVALID} / nullif(count(*), 0), 5 FROM silver
-    UNION ALL SELECT 'duplicate_ids', count(*), 0 FROM (SELECT 1 FROM silver GROUP BY transaction_id HAVING count(*) > 1)
+    UNION ALL SELECT 'duplicate_ids', count(*), 0
+        FROM (SELECT 1 FROM silver GROUP BY transaction_id HAVING count(*) > 1)
     UNION ALL SELECT 'reconciliation_gap', abs(count(*) - (SELECT count(*) FROM silver)), 0
         FROM (SELECT DISTINCT transaction_id FROM bronze_transactions)
 )

@@ -13,6 +13,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Listing a few months of date folders is quicker than starting a job to list them.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
             # Recording a Python call site for every column operation doubles the time to build a plan.

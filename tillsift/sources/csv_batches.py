@@ -29,6 +29,9 @@ _EXPORT_OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n", "timestampNTZFo
 _TIME_COLUMNS = tuple(field.name for field in BRONZE if not isinstance(field.dataType, StringType))
 _IS_RECORD = "line_no > 1 AND NOT line_text <=> ''"
 
+# Spark's parser fails the whole job on a line with very many fields. Such a line is judged without being parsed.
+_MAX_FIELDS = 10_000
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the Bronze columns parsed from `line_text`, and the `reason` why the line is malformed, or null.
@@ -37,7 +40,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Bad ids and numbers are not malformed: they belong in Bronze.
     """
     as_text = ", ".join(f"{name} string" for name in (*BRONZE_COLUMNS, "unparsed"))
-    fields = F.from_csv("line_text", as_text, {**DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": "unparsed"})
+    commas = """regexp_count(regexp_replace(line_text, '"[^"]*"', ''), ',')"""
+    parsable = F.expr(f"if(octet_length(line_text) > {_MAX_FIELDS} AND {commas} > {_MAX_FIELDS}, ',', line_text)")
+    fields = F.from_csv(parsable, as_text, {**DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": "unparsed"})
     values = {name: (as_time if name in _TIME_COLUMNS else F.col)(f"fields.{name}") for name in BRONZE_COLUMNS}
     bad_times = " ".join(f"WHEN fields.{name} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in _TIME_COLUMNS)
     # As a generator, the parser runs once per line; as a plain column it would be copied into every later filter.
@@ -98,7 +103,8 @@ def to_records(lines: DataFrame) -> DataFrame:
     shuffling them: within a split by their position in the task, across splits by adding up the splits' line counts.
     """
     parsed = parse_lines(lines.withColumn("position", F.monotonically_increasing_id()))
-    parsed = checkpoint(parsed.withColumn("line_text", F.expr("if(reason IS NULL AND line_text != '', NULL, line_text)")))
+    text_if_needed = F.expr("if(reason IS NULL AND line_text != '', NULL, line_text)")
+    parsed = checkpoint(parsed.withColumn("line_text", text_if_needed))
     lines_through_split = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
     splits = (
         parsed.groupBy("file_name", "split_start")

@@ -3,6 +3,7 @@
 A table has one writer at a time. Readers do not see a snapshot, so they should wait for a write to finish.
 """
 
+import secrets
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -106,7 +107,9 @@ class BronzeTable(DatedTable):
             else:
                 rows = checkpoint(rows.exceptAll(self.read().where(F.col("load_id") == load_id).select(*rows.columns)))
         dated = rows.withColumn(self.date_column, date_of("ingestion_time"))
-        self._writer(gather_for_writing(dated, self.date_column)).mode("append").parquet(self.path)
+        # Under the default attempt number, the commit would also publish the files that a killed append left behind.
+        writer = self._writer(gather_for_writing(dated, self.date_column)).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(self.path)
 
 
 class SummaryTable(DatedTable):

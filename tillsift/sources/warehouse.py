@@ -41,6 +41,9 @@ class Warehouse:
         return SummaryTable(self.spark, self.path("daily_revenue"), DAILY_REVENUE, "transaction_date")
 
     def path(self, name: str) -> str:
+        """Where the table `name` lies. A name may have several parts, but cannot lead out of the warehouse."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} is not a table name")
         return f"{self.root}/{name}"
 
     def folder(self, name: str) -> Folder:

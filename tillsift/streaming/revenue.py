@@ -24,7 +24,7 @@ _LEDGER = "store_revenue/ledger"
 _BALANCES = "store_revenue/balances"
 
 _TOTALS_SCHEMA = "store_id string, total_revenue double, valid_transaction_count bigint"
-_BALANCE_SCHEMA = "store_id string, outsized double, sales bigint, priced_sales bigint, amount decimal(38,8), piece long"
+_BALANCE_SCHEMA = "store_id string, outsized double, sales long, priced_sales long, amount decimal(38,8), piece long"
 _LEDGER_SCHEMA = (
     StructType([BRONZE[KEY]]).add("new", StructType([BRONZE[name] for name in VERSION_ORDER])).add("piece", "long")
 )
