@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, physical_plan
-from tillsift.operators import skew
+from tillsift.common import skew
 from tillsift.operators.components import connected_components
 
 SCHEMA = "key string, position int, value int"

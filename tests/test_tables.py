@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Sale, after, bag, data_files, partitions, raw, tuples
+from tillsift.common.scratch import scratch_folder, shared_folder
 from tillsift.plans.reports import extract_invalid_records
 from tillsift.plans.silver import merge_into_silver, rebuild_silver
-from tillsift.sources.scratch import scratch_folder, shared_folder
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 

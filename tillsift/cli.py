@@ -88,7 +88,7 @@ _DATA_TABLES = {"stores": datasets.read_stores, "products": datasets.read_produc
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    result = run_all(warehouse, options.landing)
+    result = run_all(warehouse, options.landing, options.merge)
     result.gate.checks.show(truncate=False)
     return 0 if result.gate.passed else GATE_FAILED
 
@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     update = command("refresh", _refresh, "load new deliveries and bring Silver up to date, without reports")
     for subparser in (run, update):
         subparser.add_argument("landing", help="the folder of delivered CSV files")
-    update.add_argument("--merge", action="store_true", help="merge into Silver instead of rebuilding it")
+        subparser.add_argument("--merge", action="store_true", help="merge into Silver instead of rebuilding it")
 
     backfill = command("backfill", _backfill, "judge a range of event dates again from Bronze")
     export = command("export", _export, "write a range of ingestion dates from Bronze as CSV batches")

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.sources.files import Folder
+from tillsift.common.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ The sample only chooses routes: both give the same, exact result.
 
 Two session settings tune them:
 
-- `spark.tillsift.hotGroupRows`: a group of about this many rows or more is hot.
+- `spark.tillsift.hotGroupRows`: a group of fewer rows than about this is never hot.
 - `spark.tillsift.broadcastBytes`: the largest measured size at which a table is broadcast.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from tillsift.sources.scratch import checkpoint
+from tillsift.common.scratch import checkpoint
 
 HOT_GROUP_ROWS = 50_000
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,27 +31,31 @@ _BYTES_PER_FIELD = 16
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group counts as hot in this session."""
+    """The number of rows that a group needs at least to count as hot in this session."""
     return int(spark.conf.get("spark.tillsift.hotGroupRows", str(HOT_GROUP_ROWS)))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on `keys`, never null, that holds for the hot groups of `rows`; None if there are none."""
-    threshold = hot_group_rows(rows.sparkSession)
-    sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_GROUP)
+    """A predicate on `keys`, never null, that holds for the hot groups of `rows`; None if there are none.
+
+    A group is hot if it has `hot_group_rows` and would, on its own, fill half of an average shuffle partition.
+    """
+    spark = rows.sparkSession
+    least_rows = hot_group_rows(spark)
+    least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_GROUP)
     digest = f"xxhash64({', '.join(keys)})"
-    hot = (
+    sampled = dict(
         rows.selectExpr(f"{digest} AS digest")
-        .sample(sampled_threshold / threshold, seed=0)
-        .groupBy("digest")
+        .sample(least_sampled / least_rows, seed=0)
+        .rollup("digest")
         .count()
-        .where(f"count >= {sampled_threshold}")
+        .where(f"count >= {least_sampled}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS)
+        .take(MAX_HOT_GROUPS + 1)
     )
-    if not hot:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})")
+    per_partition = sampled.pop(None, 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = [f"{value}L" for value, count in sampled.items() if 2 * count >= per_partition]
+    return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
 
 
 def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:

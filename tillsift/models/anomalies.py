@@ -9,12 +9,11 @@ of a million cells whatever the number of sales, and both scores and ranks are w
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import lookup_join
 from tillsift.functions.numbers import is_finite
 from tillsift.operators.prices import list_prices
-from tillsift.operators.skew import lookup_join
 from tillsift.operators.versions import count_copies
 from tillsift.schema import KEY
-from tillsift.sources.scratch import checkpoint
 
 _MIN_PRODUCT_SALES = 5
 
@@ -60,7 +59,7 @@ def transaction_anomaly_scores(silver: DataFrame, products: DataFrame) -> DataFr
     Rank 1 is the most unusual, and sales with equal scores share a rank.
     """
     shown = (KEY, "store_id", "product_id", "quantity", "unit_price", "transaction_time", "freshness_minutes")
-    sales = checkpoint(silver.where("is_valid").select(*shown))
+    sales = silver.where("is_valid").select(*shown)
     cell = ", ".join(f"int({bin_of}) AS {trait}" for trait, bin_of in _BINS.items())
     binned = (
         lookup_join(sales, _usual_prices(sales, products), ["product_id"], "left")

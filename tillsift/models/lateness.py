@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import lookup_join
 from tillsift.functions.times import date_of
-from tillsift.operators.skew import lookup_join
 
 _CELL = ("store_id", "sale_date", "sale_hour")
 

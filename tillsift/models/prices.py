@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import lookup_join
 from tillsift.functions.times import week_start
 from tillsift.operators.prices import list_prices, priced_sales
-from tillsift.operators.skew import lookup_join
-from tillsift.sources.scratch import checkpoint
 
 # The list price counts as this many weeks: it settles rarely sold products, and a longer history outvotes it.
 _LIST_PRICE_WEEKS = 3

@@ -9,12 +9,12 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import Groups, group_sum, running_sum
 from tillsift.operators.monitoring import quality_counts
 from tillsift.operators.silver import judge
-from tillsift.operators.skew import Groups, group_sum, running_sum
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import KEY
-from tillsift.sources.scratch import checkpoint
 
 SHARES = ("late_share", "invalid_share", "replay_share")
 

@@ -10,8 +10,8 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
 from tillsift.functions.times import date_of
-from tillsift.sources.scratch import checkpoint
 
 _WEEK = timedelta(weeks=1)
 

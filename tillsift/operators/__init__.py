@@ -1 +1,5 @@
-"""Transformations and reports: DataFrames in, a DataFrame out."""
+"""Transformations and reports: DataFrames in, a DataFrame out.
+
+Those that look for hot keys or join their input with its own summary scan a few of its columns more than once. Give
+them stored tables, or checkpoint an input that is costly to compute.
+"""

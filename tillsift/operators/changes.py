@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import fits_broadcast, lookup_join
 from tillsift.functions.times import date_of
 from tillsift.operators.silver import as_delivered, judge
-from tillsift.operators.skew import fits_broadcast, lookup_join
 from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD
-from tillsift.sources.scratch import checkpoint
 
 
 def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ An edge is stored once, as (`high`, `low`).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.operators.skew import Groups, hot_group_rows
-from tillsift.sources.scratch import checkpoint
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import Groups, hot_group_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(edges.distinct())
     may_have_hubs = edges.count() >= hot_group_rows(links.sparkSession)
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges, may_have_hubs), may_have_hubs))
+        edges = _large_star(edges, may_have_hubs)
+        edges = checkpoint(_small_star(checkpoint(edges) if may_have_hubs else edges, may_have_hubs))
 
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     members = edges.selectExpr("high AS node", "low AS component").unionByName(centres)
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _grouped(rows: DataFrame, key: str, may_have_hubs: bool) -> Groups:
     """Group by `key`, looking for hot nodes only if the graph is large enough to have any."""
-    return Groups.of(checkpoint(rows), key) if may_have_hubs else Groups((key,), rows)
+    return Groups.of(rows, key) if may_have_hubs else Groups((key,), rows)
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import lookup_join
 from tillsift.functions.times import date_of, freshness_bucket, hour_start, minutes_between
 from tillsift.operators.silver import judge
-from tillsift.operators.skew import lookup_join
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS
-from tillsift.sources.scratch import checkpoint
 
 DRIFT_FEATURES = ("store_id", "product_id", "quantity", "invalid_reason", "freshness_bucket")
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import Groups, previous_row
 from tillsift.functions.text import is_missing
 from tillsift.functions.times import seconds_between
 from tillsift.operators.components import connected_components
-from tillsift.operators.skew import Groups, previous_row
 from tillsift.schema import KEY, PAYLOAD
-from tillsift.sources.scratch import checkpoint
 
 
 def suspected_double_scans(silver: DataFrame, within_seconds: float = 60) -> DataFrame:
@@ -17,7 +16,7 @@ def suspected_double_scans(silver: DataFrame, within_seconds: float = 60) -> Dat
     Each sale is compared only with its direct predecessor, so a run of close sales lists all but the first.
     """
     comparable = silver.where("is_valid AND store_id IS NOT NULL AND total_amount IS NOT NULL")
-    sales = checkpoint(comparable.select(KEY, *PAYLOAD, "total_amount"))
+    sales = comparable.select(KEY, *PAYLOAD, "total_amount")
     return (
         Groups.of(sales, "unit_price", "quantity", "store_id", "product_id")
         .with_scans(["transaction_time", KEY], previous=previous_row(KEY, "transaction_time"))

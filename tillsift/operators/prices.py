@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import Groups, group_sum, lookup_join, max_before, running_sum
 from tillsift.functions.numbers import is_finite
-from tillsift.operators.skew import Groups, group_sum, lookup_join, max_before, running_sum
 from tillsift.operators.versions import count_copies
 from tillsift.policy import PRICE_FORMAT, PRICE_VALUE
 from tillsift.schema import KEY
-from tillsift.sources.scratch import checkpoint
 
 
 def priced_sales(silver: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def price_outliers(silver: DataFrame, factor: float = 5, min_sales: int = 5) ->
     Products with fewer than `min_sales` sales have no usual price. The ratio is compared at six places, so that a
     price of exactly `factor` times the median is never flagged by floating-point noise.
     """
-    sales = checkpoint(priced_sales(silver).select(KEY, "store_id", "product_id", "unit_price"))
+    sales = priced_sales(silver).select(KEY, "store_id", "product_id", "unit_price")
     medians = median_prices(sales).where(f"sale_count >= {min_sales}").drop("sale_count")
     return (
         lookup_join(sales, medians, ["product_id"])
@@ -71,7 +71,7 @@ def unpriced_revenue_estimate(silver: DataFrame) -> DataFrame:
     )
     donor = F.expr(f"if(is_unpriced, NULL, struct(transaction_time, {KEY}, unit_price))")
     return (
-        Groups.of(checkpoint(timeline), "product_id")
+        Groups.of(timeline, "product_id")
         .with_scans(["transaction_time", "is_unpriced", KEY], donor=max_before(donor))
         .where("is_unpriced")
         .selectExpr(

@@ -8,11 +8,11 @@ such an id from landing in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import Groups, next_row, running_sum
 from tillsift.functions.numbers import reaches_percentage
 from tillsift.functions.text import is_missing
 from tillsift.functions.times import minutes_between
 from tillsift.operators.silver import judge
-from tillsift.operators.skew import Groups, next_row, running_sum
 from tillsift.operators.versions import count_copies, dedup_latest, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD, VERSION_ORDER

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import Groups
 from tillsift.functions.numbers import money, money_or_zero
 from tillsift.functions.times import date_of, week_start
-from tillsift.operators.silver import judge
-from tillsift.operators.skew import Groups
+from tillsift.operators.silver import current_rows, judge
 from tillsift.operators.versions import dedup_latest
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY
@@ -25,8 +25,8 @@ def _rows_and_winners(bronze: DataFrame, policy: QualityPolicy) -> DataFrame:
 
     What the duplicates add up to is then the first part less the second, without joining rows to their winners.
     """
-    rows = bronze.selectExpr(*BRONZE_COLUMNS, "false AS is_winner")
-    return judge(rows.unionByName(dedup_latest(bronze).withColumn("is_winner", F.lit(True))), policy)
+    rows = judge(bronze.selectExpr(*BRONZE_COLUMNS, "false AS is_winner"), policy)
+    return rows.unionByName(current_rows(bronze, policy).withColumn("is_winner", F.lit(True)))
 
 
 def revenue_by_store(silver: DataFrame) -> DataFrame:
@@ -151,17 +151,20 @@ def product_movement(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY)
     """
     return (
         _rows_and_winners(bronze, policy)
-        .where("is_valid")
-        .groupBy("product_id", week_start("transaction_time").alias("week_start"), "store_id")
-        .agg(
-            F.expr("sum(CAST(if(is_winner, quantity, 0) AS DECIMAL(20))) AS sold"),
-            F.expr("sum(CAST(if(is_winner, -quantity, quantity) AS DECIMAL(20))) AS repeated"),
+        .withColumn("units", F.expr("CAST(if(is_valid, quantity, NULL) AS DECIMAL(19))"))
+        .groupBy(
+            "product_id",
+            week_start("transaction_time").alias("week_start"),
+            "is_winner",
+            F.expr("if(is_winner, store_id, NULL) AS selling_store"),
         )
+        .agg(F.sum("units").alias("units"))
+        .where("units IS NOT NULL")
         .groupBy("product_id", "week_start")
         .agg(
-            F.expr("try_cast(sum(sold) AS BIGINT) AS units_sold"),
-            F.expr("try_cast(sum(repeated) AS BIGINT) AS duplicate_units"),
-            F.expr("count(store_id) FILTER (WHERE sold > 0) AS store_count"),
+            F.expr("try_cast(sum(if(is_winner, units, 0)) AS BIGINT) AS units_sold"),
+            F.expr("try_cast(sum(if(is_winner, -units, units)) AS BIGINT) AS duplicate_units"),
+            F.count("selling_store").alias("store_count"),
         )
     )
 

@@ -6,11 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import Groups, lookup_join, max_before
 from tillsift.functions.numbers import money_or_zero, percentage
 from tillsift.functions.times import date_of, minutes_between
-from tillsift.operators.skew import Groups, lookup_join, max_before
 from tillsift.operators.versions import count_copies
-from tillsift.sources.scratch import checkpoint
 
 PERCENTILES = (50, 90, 99)
 WAIT_MINUTES = (30, 120, 720, 1440, 4320)
@@ -128,14 +128,10 @@ def out_of_order_by_store(silver: DataFrame) -> DataFrame:
     Sales are not compared in pairs. Each delivery instant of a store gets the latest sale time that had arrived
     before it, and a sale is out of order if it happened before that.
     """
-    timed = checkpoint(
-        silver.select("store_id", "ingestion_time", "transaction_time").dropna(
-            subset=["ingestion_time", "transaction_time"]
-        )
-    )
+    timed = silver.where("freshness_minutes IS NOT NULL").select("store_id", "ingestion_time", "transaction_time")
     deliveries = timed.groupBy("store_id", "ingestion_time").agg(F.max("transaction_time").alias("latest_sale"))
     frontiers = (
-        Groups.of(deliveries, "store_id")
+        Groups.of(checkpoint(deliveries), "store_id")
         .with_scans(["ingestion_time"], frontier=max_before(F.col("latest_sale")))
         .drop("latest_sale")
     )

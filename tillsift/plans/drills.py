@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.files import Folder
 from tillsift.functions.numbers import is_unusable
 from tillsift.functions.text import is_missing
 from tillsift.operators.faults import DEFAULT_SEED, inject_bad_values, inject_lateness, inject_replays
@@ -13,7 +14,6 @@ from tillsift.plans.refresh import refresh
 from tillsift.plans.silver import rebuild_silver
 from tillsift.schema import KEY
 from tillsift.sources.csv_batches import export_batches, read_export
-from tillsift.sources.files import Folder
 from tillsift.sources.warehouse import Warehouse
 
 # Each fault, and the marker by which its injection says that it struck a row.

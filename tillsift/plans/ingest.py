@@ -11,8 +11,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.files import Folder
 from tillsift.sources.csv_batches import malformed_records, read_lines, to_records, well_formed_rows
-from tillsift.sources.files import Folder
 from tillsift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tillsift.common.skew import lookup_join
 from tillsift.operators.monitoring import batch_verdicts
-from tillsift.operators.skew import lookup_join
 from tillsift.plans.silver import merge_into_silver
 from tillsift.sources.warehouse import Warehouse
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillsift.plans.ingest import append_load, claim_loads, load_deliveries, load_outcomes, record_load
-from tillsift.plans.reports import GateVerdict, check_quality, monitor_silver, profile_bronze
+from tillsift.plans.reports import GateVerdict, deliver_all
 from tillsift.plans.silver import merge_into_silver, rebuild_silver
 from tillsift.sources.warehouse import Warehouse
 
@@ -61,11 +61,8 @@ def refresh_by_merging(warehouse: Warehouse, landing: str) -> None:
         record_load(warehouse, load)
 
 
-def run_all(warehouse: Warehouse, landing: str) -> RunResult:
+def run_all(warehouse: Warehouse, landing: str, merge: bool = False) -> RunResult:
     """Refresh the tables and deliver every report. Neither rejected files nor a failed gate stop the run."""
-    load_deliveries(warehouse, landing)
-    bronze = warehouse.bronze.raw_rows()
-    reports = profile_bronze(warehouse, bronze)
-    ensure_silver(warehouse)
-    reports |= monitor_silver(warehouse, bronze)
-    return RunResult(load_outcomes(warehouse).where("NOT accepted"), reports, check_quality(warehouse, bronze))
+    (refresh_by_merging if merge else refresh)(warehouse, landing)
+    reports = deliver_all(warehouse)
+    return RunResult(load_outcomes(warehouse).where("NOT accepted"), reports, GateVerdict.of(reports["quality_gate"]))

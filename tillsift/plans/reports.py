@@ -18,6 +18,10 @@ class GateVerdict:
     checks: DataFrame
     failed: tuple[str, ...]
 
+    @classmethod
+    def of(cls, checks: DataFrame) -> "GateVerdict":
+        return cls(checks, tuple(check.check_name for check in checks.collect() if not check.passed))
+
     @property
     def passed(self) -> bool:
         return not self.failed
@@ -33,39 +37,46 @@ def deliver(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> dict[str,
         return {name: future.result() for name, future in stored.items()}
 
 
+def _bronze_reports(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "bronze_profile": profiling.fault_rates(bronze, policy=warehouse.policy),
+        "duplicate_keys": profiling.duplicate_keys(bronze),
+        "batch_quality": profiling.batch_quality(bronze, warehouse.policy),
+    }
+
+
+def _silver_reports(bronze: DataFrame, silver: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "silver_summary": monitoring.silver_summary(bronze, silver),
+        "late_rate_by_store": monitoring.late_rate_by_store(silver),
+        "invalid_by_reason": monitoring.invalid_by_reason(silver),
+        "reconcile_batches": monitoring.reconcile_batches(bronze, silver),
+        "freshness_distribution": monitoring.freshness_distribution(silver),
+        "revenue_by_store": revenue.revenue_by_store(silver),
+    }
+
+
 def profile_bronze(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
     """Deliver `bronze_profile`, which has all fault rates side by side, `duplicate_keys` and `batch_quality`."""
-    return deliver(
-        warehouse,
-        {
-            "bronze_profile": profiling.fault_rates(bronze, policy=warehouse.policy),
-            "duplicate_keys": profiling.duplicate_keys(bronze),
-            "batch_quality": profiling.batch_quality(bronze, warehouse.policy),
-        },
-    )
+    return deliver(warehouse, _bronze_reports(warehouse, bronze))
 
 
 def monitor_silver(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
     """Deliver `silver_summary` and the five detailed reports on the stored Silver table."""
-    silver = warehouse.silver.read()
-    return deliver(
-        warehouse,
-        {
-            "silver_summary": monitoring.silver_summary(bronze, silver),
-            "late_rate_by_store": monitoring.late_rate_by_store(silver),
-            "invalid_by_reason": monitoring.invalid_by_reason(silver),
-            "reconcile_batches": monitoring.reconcile_batches(bronze, silver),
-            "freshness_distribution": monitoring.freshness_distribution(silver),
-            "revenue_by_store": revenue.revenue_by_store(silver),
-        },
-    )
+    return deliver(warehouse, _silver_reports(bronze, warehouse.silver.read()))
 
 
 def check_quality(warehouse: Warehouse, bronze: DataFrame) -> GateVerdict:
     """Deliver `quality_gate` for the stored Silver table. A failed check is reported, not raised."""
     checks = monitoring.quality_gate(bronze, warehouse.silver.read(), warehouse.policy)
-    checks = warehouse.save("reports/quality_gate", checks)
-    return GateVerdict(checks, tuple(check.check_name for check in checks.collect() if not check.passed))
+    return GateVerdict.of(deliver(warehouse, {"quality_gate": checks})["quality_gate"])
+
+
+def deliver_all(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Deliver the reports of `profile_bronze`, `monitor_silver` and `check_quality` at once, from the stored tables."""
+    bronze, silver = warehouse.bronze.raw_rows(), warehouse.silver.read()
+    gate = {"quality_gate": monitoring.quality_gate(bronze, silver, warehouse.policy)}
+    return deliver(warehouse, _bronze_reports(warehouse, bronze) | gate | _silver_reports(bronze, silver))
 
 
 def extract_invalid_records(warehouse: Warehouse, silver: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import fits_broadcast, join_null_safe
 from tillsift.functions.times import date_of
 from tillsift.operators.changes import replaced_versions, rows_to_revisit
 from tillsift.operators.silver import as_delivered, audit_stamp, judge
-from tillsift.operators.skew import fits_broadcast, join_null_safe
 from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.plans.daily_revenue import rebuild_daily_revenue, update_daily_revenue
 from tillsift.schema import KEY
-from tillsift.sources.scratch import checkpoint
 from tillsift.sources.tables import Dates, distinct_dates
 from tillsift.sources.warehouse import Warehouse
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import join_null_safe
 from tillsift.operators import changes
 from tillsift.operators.monitoring import date_summary
-from tillsift.operators.skew import join_null_safe
 from tillsift.plans.daily_revenue import rebuild_daily_revenue
 from tillsift.plans.publish import publish_passing_batches
 from tillsift.plans.silver import backfill_silver, merge_into_silver

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import scratch_folder
 from tillsift.operators.monitoring import layer_counts
 from tillsift.plans.drills import restart_drill
 from tillsift.plans.ingest import load_deliveries
@@ -13,7 +14,6 @@ from tillsift.queries.definitions import BOTH_TABLES, RAW_COLUMNS, count_where,
 from tillsift.sources import csv_batches
 from tillsift.sources.datasets import read_bronze, read_file_lines, read_incoming
 from tillsift.sources.line_archive import restore_files
-from tillsift.sources.scratch import scratch_folder
 from tillsift.sources.warehouse import Warehouse
 
 

@@ -12,16 +12,15 @@ from tillsift.models.volume import backtest_volumes
 from tillsift.operators.changes import contest_versions
 from tillsift.operators.silver import judge
 from tillsift.operators.versions import unpack
-from tillsift.queries.silver import read_silver
-from tillsift.schema import KEY
+from tillsift.queries.silver import checkpointed_silver, read_silver
+from tillsift.schema import KEY, PAYLOAD
 from tillsift.sources.datasets import read_bronze, read_incoming, read_products, read_stores
-from tillsift.sources.scratch import checkpoint
 
 
 def late_arrival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and true lateness of the transactions whose id ends in 0, 1 or 2, learned from all others."""
-    known = read_silver(spark, data_dir).where("is_late IS NOT NULL").where(~is_missing(KEY))
-    rows = checkpoint(known.select(KEY, "store_id", "transaction_time", "is_late"))
+    silver = checkpointed_silver(spark, data_dir, KEY, "store_id", "transaction_time", "is_late")
+    rows = silver.where("is_late IS NOT NULL").where(~is_missing(KEY))
     is_held_out = F.col(KEY).rlike(r"[012]\z")
     scored = predict_lateness(rows.where(~is_held_out), rows.where(is_held_out))
     return scored.select(KEY, "is_late", "late_probability")
@@ -48,4 +47,5 @@ def store_quality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid transaction, scored and ranked by how unusual it is."""
-    return anomalies.transaction_anomaly_scores(read_silver(spark, data_dir), read_products(spark, data_dir))
+    silver = checkpointed_silver(spark, data_dir, KEY, *PAYLOAD, "freshness_minutes", "is_valid")
+    return anomalies.transaction_anomaly_scores(silver, read_products(spark, data_dir))

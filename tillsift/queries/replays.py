@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.operators import lookalikes, replays
 from tillsift.queries.definitions import RAW_COLUMNS, SILVER, count_where, judged, minutes, missing, ranked
-from tillsift.queries.silver import read_silver
-from tillsift.schema import PAYLOAD
+from tillsift.queries.silver import checkpointed_silver
+from tillsift.schema import KEY, PAYLOAD
 from tillsift.sources.datasets import read_bronze
 
 IDENTIFIED_ROWS = f"(FROM bronze_transactions WHERE NOT {missing('transaction_id')})"
@@ -107,7 +107,8 @@ WHERE is_late GROUP BY store_id"""
 
 def suspected_double_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that were probably rung up twice within a minute."""
-    return lookalikes.suspected_double_scans(read_silver(spark, data_dir))
+    silver = checkpointed_silver(spark, data_dir, KEY, *PAYLOAD, "total_amount", "is_valid")
+    return lookalikes.suspected_double_scans(silver)
 
 
 SUSPECTED_DOUBLE_SCANS_SQL = f"""

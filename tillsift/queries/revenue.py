@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.operators import prices, revenue
 from tillsift.queries import definitions as sql
-from tillsift.queries.silver import read_silver
+from tillsift.queries.silver import checkpointed_silver, read_silver
+from tillsift.schema import KEY, PAYLOAD
 from tillsift.sources.datasets import read_bronze, read_products, read_stores
 
 _SALES = f"(SELECT *, transaction_time::DATE AS day FROM {sql.SILVER} WHERE is_valid)"
@@ -122,7 +123,8 @@ GROUP BY store_id, day"""
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced over five times above or below their product's median."""
-    return prices.price_outliers(read_silver(spark, data_dir))
+    silver = checkpointed_silver(spark, data_dir, KEY, "store_id", "product_id", "unit_price", "is_valid")
+    return prices.price_outliers(silver)
 
 
 PRICE_OUTLIERS_SQL = f"""
@@ -135,7 +137,8 @@ QUALIFY count(*) OVER product >= 5 AND round(price_ratio, 6) NOT BETWEEN 0.2 AND
 
 def unpriced_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with a bad price, valued at the last good price of their product."""
-    return prices.unpriced_revenue_estimate(read_silver(spark, data_dir))
+    silver = checkpointed_silver(spark, data_dir, KEY, *PAYLOAD, "is_valid", "invalid_reason")
+    return prices.unpriced_revenue_estimate(silver)
 
 
 UNPRICED_REVENUE_ESTIMATE_SQL = f"""

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsift.common.scratch import checkpoint
 from tillsift.operators import silver, versions
 from tillsift.operators.monitoring import date_summary
 from tillsift.operators.profiling import number_spellings
@@ -19,6 +20,11 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.current_rows(read_bronze(spark, data_dir))
 
 
+def checkpointed_silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of `read_silver`, computed once, for an operator that scans its input repeatedly."""
+    return checkpoint(read_silver(spark, data_dir).select(*columns))
+
+
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse whose stored Silver table is built from the history in a data folder."""
     warehouse = Warehouse.temporary(spark)

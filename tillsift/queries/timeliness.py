@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.operators import deliveries, timeliness
 from tillsift.queries.definitions import JUDGED_BRONZE, SILVER, count_where, judged, minutes, pct, revenue_or_zero
-from tillsift.queries.silver import read_silver
+from tillsift.queries.silver import checkpointed_silver, read_silver
 from tillsift.sources.datasets import read_bronze, read_incoming, read_stores
 
 
@@ -44,7 +44,8 @@ WHERE is_valid AND freshness_minutes IS NOT NULL GROUP BY ALL"""
 
 def out_of_order_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each store's sales arrive after sales that happened later."""
-    return timeliness.out_of_order_by_store(read_silver(spark, data_dir))
+    silver = checkpointed_silver(spark, data_dir, "store_id", "transaction_time", "ingestion_time", "freshness_minutes")
+    return timeliness.out_of_order_by_store(silver)
 
 
 _BEHIND = "latest_before > transaction_time"

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillsift.common.files import Folder, without_globbing
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import gather_for_writing, lookup_join
 from tillsift.functions.text import folder_name
 from tillsift.functions.times import TIME_FORMAT, as_time
-from tillsift.operators.skew import gather_for_writing, lookup_join
 from tillsift.schema import BRONZE, BRONZE_COLUMNS
-from tillsift.sources.files import Folder, without_globbing
-from tillsift.sources.scratch import checkpoint
 
 # The CSV dialect of deliveries: quotes are doubled, backslashes are ordinary, and white space is data.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tillsift.common.files import Folder, without_globbing
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import gather_for_writing
 from tillsift.functions.times import date_of
-from tillsift.operators.skew import gather_for_writing
 from tillsift.schema import BRONZE, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER
-from tillsift.sources.files import Folder, without_globbing
-from tillsift.sources.scratch import checkpoint
 
 # Partitions are named by their dates; None is the partition of the rows without one.
 Dates = Collection[date | None]
@@ -43,8 +43,9 @@ class DatedTable:
         return self.folder.exists()
 
     def create(self) -> None:
-        """Make the table, empty, unless it exists."""
-        self.folder.create()
+        """Make the table unless it exists. A file without rows carries its schema for readers that infer it."""
+        if not self.exists():
+            self._no_rows().write.parquet(self._partition_path(None))
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on the date column skips the folders of other dates."""
@@ -63,6 +64,13 @@ class DatedTable:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(without_globbing(path))
 
+    def _partition_path(self, day: date | None) -> str:
+        return f"{self.path}/{self.date_column}={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
+
+    def _no_rows(self) -> DataFrame:
+        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema[:-1])
+        return self.spark.range(0).selectExpr(*columns)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(self.date_column)
 
@@ -77,8 +85,7 @@ class DatedTable:
         self._overwrite(stored_rows, "dynamic")
         # A dynamic overwrite skips a partition that gets no row, which would leave its old rows in place.
         for day in emptied:
-            partition = f"{self.path}/{self.date_column}={day or '__HIVE_DEFAULT_PARTITION__'}"
-            stored_rows.drop(self.date_column).limit(0).write.mode("overwrite").parquet(partition)
+            self._no_rows().write.mode("overwrite").parquet(self._partition_path(day))
 
 
 class BronzeTable(DatedTable):

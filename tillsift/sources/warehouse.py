@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsift.common.files import Folder, without_globbing
+from tillsift.common.scratch import scratch_folder
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
-from tillsift.sources.files import Folder, without_globbing
-from tillsift.sources.scratch import scratch_folder
 from tillsift.sources.tables import BronzeTable, SilverTable, SummaryTable
 
 DAILY_REVENUE = (

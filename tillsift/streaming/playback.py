@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.common.scratch import scratch_folder
 from tillsift.functions.draws import uniform
 from tillsift.functions.times import seconds_between
 from tillsift.schema import KEY
 from tillsift.sources.line_archive import restore_files
-from tillsift.sources.scratch import scratch_folder
 
 # A job watches the folder that it is given and stops when it has caught up.
 Job = Callable[[str], StreamingQuery]

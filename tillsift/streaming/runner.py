@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsift.common.files import without_globbing
 from tillsift.schema import BRONZE, BRONZE_COLUMNS
-from tillsift.sources.files import without_globbing
 from tillsift.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk, and only its changes should go to the checkpoint.
