@@ -4,9 +4,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, physical_plan
+from tests.support import Sale, bag, physical_plan, raw
 from tillsift.common import skew
 from tillsift.operators.components import connected_components
+from tillsift.operators.lookalikes import rekeyed_replay_clusters
 
 SCHEMA = "key string, position int, value int"
 
@@ -98,5 +99,14 @@ def test_components_equal_a_brute_force_search(session):
     for one, other in links:
         merged = component[one] | component[other]
         component.update(dict.fromkeys(merged, merged))
-    expected = [(node, min(members), len(members)) for node, members in component.items() if len(members) > 1]
+    expected = [(node, min(members)) for node, members in component.items() if node != min(members)]
     assert bag(connected_components(session.createDataFrame(links, "one int, other int"))) == bag(expected)
+
+
+def test_a_chain_of_retries_and_a_crowd_of_copies_form_one_cluster(session):
+    ids = [f"id{number:03}" for number in Random(13).sample(range(200), 200)]
+    chain = [Sale(key, price=str(step + offset)) for step, key in enumerate(ids[:40]) for offset in (0, 1)]
+    crowd = [Sale(key, price="40") for key in ids[40:]]
+    unlinked = [Sale(" ", price="1"), Sale("x", store=None), Sale("y", store=None), Sale("z"), Sale("z")]
+    clusters = rekeyed_replay_clusters(raw(session, chain + crowd * 2 + unlinked))
+    assert bag(clusters) == bag((key, "id000", 200) for key in ids)

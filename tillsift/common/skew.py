@@ -35,13 +35,16 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.tillsift.hotGroupRows", str(HOT_GROUP_ROWS)))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on `keys`, never null, that holds for the hot groups of `rows`; None if there are none.
 
     A group is hot if it has `hot_group_rows` and would, on its own, fill half of an average shuffle partition.
     """
-    spark = rows.sparkSession
-    least_rows = hot_group_rows(spark)
+    least_rows = hot_group_rows(rows.sparkSession)
     least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_GROUP)
     digest = f"xxhash64({', '.join(keys)})"
     sampled = dict(
@@ -53,7 +56,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(MAX_HOT_GROUPS + 1)
     )
-    per_partition = sampled.pop(None, 0) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
     hot = [f"{value}L" for value, count in sampled.items() if 2 * count >= per_partition]
     return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
 
@@ -231,7 +234,8 @@ class Groups:
             .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
             .select(*slice_keys, carry.alias("_carry"))
         )
-        scanned = sliced.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+        one_task_per_slice = sliced.repartitionById(_shuffle_partitions(sliced), "_slice")
+        scanned = one_task_per_slice.withColumns({name: scan.within(inside) for name, scan in scans.items()})
         corrected = join_null_safe(scanned, F.broadcast(carries), slice_keys).withColumns(
             {name: scan.combine(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()}
         )

@@ -13,7 +13,7 @@ from tillsift.common.skew import Groups, hot_group_rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each node linked to another: `node`, its `component` (the smallest node in it) and `component_size`.
+    """Each `node` that is connected to a smaller one, and the smallest node of its `component`.
 
     `links` has two non-null columns, one for each end. Repeats, direction and links to self do not matter.
     """
@@ -24,10 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = _large_star(edges, may_have_hubs)
         edges = checkpoint(_small_star(checkpoint(edges) if may_have_hubs else edges, may_have_hubs))
-
-    centres = edges.selectExpr("low AS node", "low AS component").distinct()
-    members = edges.selectExpr("high AS node", "low AS component").unionByName(centres)
-    return _grouped(members, "component", may_have_hubs).with_aggregates(component_size=F.count("*"))
+    return edges.toDF("node", "component")
 
 
 def _grouped(rows: DataFrame, key: str, may_have_hubs: bool) -> Groups:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.common.skew import Groups, previous_row
+from tillsift.common.scratch import checkpoint
+from tillsift.common.skew import Groups, lookup_join, previous_row
 from tillsift.functions.text import is_missing
 from tillsift.functions.times import seconds_between
 from tillsift.operators.components import connected_components
@@ -29,10 +30,17 @@ def suspected_double_scans(silver: DataFrame, within_seconds: float = 60) -> Dat
 def rekeyed_replay_clusters(bronze: DataFrame) -> DataFrame:
     """Group the ids under which one sale was sent, following chains of retries and corrections.
 
-    Ids are linked if any of their versions have the same complete raw payload. Each is linked to the smallest id
-    with that payload, which connects the same ids as all pairs would, with one link per row.
+    Ids are linked if any of their versions have the same complete raw payload. Instead of pairing them, each shared
+    payload is represented by its smallest id, its hub, and an id with several payloads connects their hubs. Only
+    hubs take part in the search for components, so a payload under a great many ids is a single node in it.
     """
     rows = bronze.select(KEY, *PAYLOAD).dropna().where(~is_missing(KEY))
     # The time leads the grouping because it tells payloads apart soonest, which makes the sort cheap.
-    links = Groups.of(rows, *reversed(PAYLOAD)).with_aggregates(first_id=F.min(KEY)).select(KEY, "first_id")
-    return connected_components(links).toDF(KEY, "cluster_id", "cluster_size")
+    payloads = Groups.of(rows, *reversed(PAYLOAD)).with_aggregates(hub=F.min(KEY), last_id=F.max(KEY))
+    shared = checkpoint(payloads.where("hub != last_id").select(KEY, "hub"))
+    linked = checkpoint(Groups.of(shared, KEY).map(lambda part: part.distinct()).with_aggregates(node=F.min("hub")))
+    components = connected_components(linked.select("hub", "node"))
+    members = lookup_join(linked.where("hub = node"), components, ["node"], "left").select(
+        KEY, F.coalesce("component", "node").alias("cluster_id")
+    )
+    return Groups.of(members, "cluster_id").with_aggregates(cluster_size=F.count("*"))
