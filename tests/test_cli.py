@@ -1,8 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.odd_data import write_odd_folder
 from tests.support import Sale, after, assert_silver_is_built_from, bag, tuples, write_data_folder
-from tillsift.cli import GATE_FAILED, main
+from tillsift.cli import ANALYSES, GATE_FAILED, main
+from tillsift.plans.refresh import ensure_silver
 from tillsift.sources.csv_batches import read_export
+from tillsift.sources.datasets import read_bronze
 
 SCHEDULED_REPORTS = [
     "batch_quality",
@@ -44,6 +49,27 @@ def test_refresh_backfill_report_and_export(spark, warehouse, landing, deliver,
     assert bag(read_export(spark, str(tmp_path / "export"))) == bag(sales[1:])
 
 
+def test_a_policy_file_applies_to_tables_and_reports(warehouse, landing, deliver, tmp_path, capsys):
+    policy = tmp_path / "policy.json"
+    policy.write_text('{"late_minutes": 5, "rules": {"Too many": "quantity > 1"}}')
+    deliver("1.csv", Sale("a"))
+    main(["refresh", warehouse.root, str(landing), "--policy", str(policy)])
+    main(["sql", warehouse.root, "SELECT concat(invalid_reason, ', ', is_late) FROM silver_transactions"])
+    assert "Too many, true" in capsys.readouterr().out
+    main(["report", warehouse.root, "revenue_bridge", "--policy", str(policy)])
+    assert tuples(warehouse.load("reports/revenue_bridge"), "invalid_revenue", "valid_revenue") == [(20, 0)]
+
+
+def test_every_analysis_runs_on_stored_tables(spark, warehouse, tmp_path):
+    data = write_odd_folder(tmp_path)
+    warehouse.bronze.append(read_bronze(spark, data))
+    ensure_silver(warehouse)
+    with ThreadPoolExecutor(6) as pool:
+        statuses = set(pool.map(lambda name: main(["report", warehouse.root, name, "--data", data]), ANALYSES))
+    assert statuses == {0}
+    assert warehouse.folder("reports").names() == sorted(ANALYSES)
+
+
 def test_streams_can_be_chained(warehouse, landing, deliver):
     deliver("1.csv", Sale("a"), Sale("a", "south"))
     main(["stream", warehouse.root, "bronze", str(landing)])

@@ -109,7 +109,10 @@ def test_a_batch_at_the_limit_is_held_and_one_below_it_is_published_whole(spark,
         return [Sale(f"{name}{number}", price="N/A" if number == 0 else "1", batch=name) for number in range(size)]
 
     held, passing = batch("held", 20), batch(None, 21)
-    publish_passing_batches(warehouse, raw(spark, held * 2 + passing), "monday")
+    warehouse.bronze.create()
+    for _ in range(2):
+        publish_passing_batches(warehouse, raw(spark, held * 2 + passing), "monday")
+    assert bag(warehouse.bronze.raw_rows()) == bag(passing)
     assert bag(warehouse.load(VERDICTS)) == bag([("held", 20, 0, 1, False, "monday"), (None, 21, 0, 1, True, "monday")])
     assert bag(warehouse.load(HELD_ROWS).drop("run_id")) == bag(held * 2)
     assert_silver_is_built_from(warehouse, passing)

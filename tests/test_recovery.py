@@ -53,6 +53,18 @@ def test_a_restarted_refresh_loads_every_file_once(warehouse, landing, deliver,
     assert_silver_is_built_from(warehouse, FIRST + SECOND)
 
 
+def test_an_interrupted_merging_refresh_resumes_without_a_rebuild(warehouse, landing, deliver):
+    deliver("1.csv", *FIRST)
+    refresh(warehouse, str(landing))
+    unaffected_date = max(data_files(warehouse, "silver"))
+    deliver("2.csv", *SECOND)
+    with stopping_at("sources.tables.SilverTable._overwrite_dates"):
+        refresh_by_merging(warehouse, str(landing))
+    refresh_by_merging(restarted(warehouse), str(landing))
+    assert_silver_is_built_from(warehouse, FIRST + SECOND)
+    assert unaffected_date.exists()
+
+
 def test_a_half_committed_append_is_completed(warehouse, landing, deliver):
     deliver("1.csv", *FIRST)
     with stopping_at("plans.ingest.record_load"):

@@ -18,6 +18,7 @@ def test_a_new_bronze_table_is_empty_and_has_its_schema(spark, warehouse):
     warehouse.bronze.create()
     assert warehouse.bronze.raw_rows().schema == raw(spark, []).schema
     assert warehouse.bronze.raw_rows().isEmpty()
+    assert spark.read.parquet(warehouse.path("bronze")).columns == warehouse.bronze.schema.names
 
 
 def test_appending_keeps_repeats_and_never_touches_stored_files(spark, warehouse):
@@ -78,6 +79,12 @@ def test_a_folder_with_other_content_is_not_overwritten(spark, warehouse):
     assert notes.exists()
 
 
+@pytest.mark.parametrize("name", ["", "..", "reports/../../elsewhere", "/absolute"])
+def test_a_table_name_cannot_leave_the_warehouse(warehouse, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        warehouse.path(name)
+
+
 def test_invalid_records_are_stored_by_reason(spark, warehouse):
     rebuild_silver(warehouse, raw(spark, [Sale("a"), Sale("b", product=" ", price="N/A"), Sale("c", quantity="-3")]))
     extract = extract_invalid_records(warehouse, warehouse.silver.read())

@@ -1,9 +1,11 @@
 """The command line: one subcommand per job, each working on one warehouse."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +25,7 @@ from tillsift.operators import (
 )
 from tillsift.plans.refresh import refresh, refresh_by_merging, run_all
 from tillsift.plans.silver import backfill_silver
+from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.session import build_session
 from tillsift.sources import datasets
 from tillsift.sources.csv_batches import export_batches
@@ -111,7 +114,13 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
         return _DATA_TABLES[table](warehouse.spark, options.data)
 
     analysis, tables = ANALYSES[options.name]
-    warehouse.save(f"reports/{options.name}", analysis(*map(read, tables))).show(truncate=40)
+    settings = {"policy": warehouse.policy} if "policy" in inspect.signature(analysis).parameters else {}
+    warehouse.save(f"reports/{options.name}", analysis(*map(read, tables), **settings)).show(truncate=40)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.create_views()
+    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -129,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler: Callable, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.add_argument("warehouse", help="the folder that holds the tables")
+        subparser.add_argument("--policy", type=Path, help="a JSON file with rules or limits other than the default")
         subparser.set_defaults(handler=handler)
         return subparser
 
@@ -149,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
     report.add_argument("--data", help="the folder with the stores, products and incoming_transactions tables")
 
+    sql = command("sql", _sql, "query the views bronze_transactions and silver_transactions")
+    sql.add_argument("statement", help="a query in Spark SQL")
+    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     stream = command("stream", _stream, "run a streaming job")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("source", help="the landing folder for the bronze job, a Bronze folder for the others")
@@ -160,4 +174,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return options.handler(Warehouse(build_session(), options.warehouse), options) or 0
+    policy = QualityPolicy.from_json(options.policy.read_text(encoding="utf-8")) if options.policy else DEFAULT_POLICY
+    return options.handler(Warehouse(build_session(), options.warehouse, policy), options) or 0

@@ -22,11 +22,14 @@ from tillsift.common.scratch import checkpoint
 HOT_GROUP_ROWS = 50_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Only the largest groups take the hot route. That bounds what is broadcast for them, and any other group holds
-# no more than about one ten-thousandth of the rows.
+# At most this many groups, the largest, take the hot route, which bounds what is broadcast for them. A group that
+# misses the cut holds under one ten-thousandth of the rows and takes the ordinary route.
 MAX_HOT_GROUPS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+
+# What a broadcast hash table spends on a row, besides its text.
+_BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
 
@@ -80,7 +83,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` against the broadcast limit. They are read for this, so they should be stored already."""
     limit = int(rows.sparkSession.conf.get("spark.tillsift.broadcastBytes", str(BROADCAST_BYTES)))
-    sizes = [str(_BYTES_PER_FIELD * len(rows.columns))] + [
+    sizes = [str(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))] + [
         f"coalesce(octet_length(string({field.name})), 0)"
         for field in rows.schema
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)

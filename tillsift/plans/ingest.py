@@ -1,7 +1,7 @@
 """Load the deliveries in a landing folder into Bronze, each exactly once.
 
 The load log makes this restartable. A load is first claimed, by naming its deliveries under a new load id; then its
-rows are appended under that id; then its outcome is recorded. A claim without an outcome is simply run again, and
+rows are appended under that id; then it is recorded as finished. A claim that was never recorded is run again, and
 Bronze adds only what that id has not stored yet.
 """
 

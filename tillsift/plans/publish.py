@@ -15,10 +15,14 @@ def publish_passing_batches(warehouse: Warehouse, incoming: DataFrame, run_id: s
     """Judge each batch of `incoming`, merge those that pass whole, and quarantine the raw rows of the others.
 
     Verdicts and held rows are stored under `run_id`, so repeating a run replaces its own records and no others.
+    If the warehouse has a Bronze table, the passing rows are appended to it too, so that a rebuild keeps them.
     Returns the stored verdicts.
     """
     verdicts = warehouse.save(f"{VERDICTS}/run_id={run_id}", batch_verdicts(incoming, warehouse.policy))
     judged = lookup_join(incoming, verdicts.select("source_batch", "published"), ["source_batch"])
     warehouse.save(f"{HELD_ROWS}/run_id={run_id}", judged.where("NOT published").drop("published"))
-    merge_into_silver(warehouse, judged.where("published").drop("published"))
+    passing = judged.where("published").drop("published")
+    if warehouse.bronze.exists():
+        warehouse.bronze.append(passing, load_id=f"publish-{run_id}")
+    merge_into_silver(warehouse, passing)
     return verdicts

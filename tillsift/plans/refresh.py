@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsift.plans.ingest import append_load, claim_loads, load_deliveries, load_outcomes, record_load
+from tillsift.plans.ingest import Load, append_load, claim_loads, load_deliveries, load_outcomes, record_load
 from tillsift.plans.reports import GateVerdict, deliver_all
 from tillsift.plans.silver import merge_into_silver, rebuild_silver
 from tillsift.sources.warehouse import Warehouse
@@ -31,15 +31,20 @@ def _table_state(warehouse: Warehouse) -> dict[str, int | str]:
     }
 
 
-def _note_silver_is_current(warehouse: Warehouse) -> None:
-    warehouse.folder("load_log").write_note("silver.json", _table_state(warehouse))
+def _noted_state(warehouse: Warehouse) -> dict[str, int | str] | None:
+    return warehouse.folder("load_log").read_note("silver.json")
+
+
+def _note_state(warehouse: Warehouse, state: dict[str, int | str] | None) -> None:
+    warehouse.folder("load_log").write_note("silver.json", state)
 
 
 def ensure_silver(warehouse: Warehouse) -> None:
     """Rebuild Silver from the stored Bronze, unless neither they nor the policy changed since it was last current."""
-    if warehouse.folder("load_log").read_note("silver.json") != _table_state(warehouse):
+    if _noted_state(warehouse) != _table_state(warehouse):
+        _note_state(warehouse, None)
         rebuild_silver(warehouse, warehouse.bronze.raw_rows())
-        _note_silver_is_current(warehouse)
+        _note_state(warehouse, _table_state(warehouse))
 
 
 def refresh(warehouse: Warehouse, landing: str) -> None:
@@ -51,13 +56,20 @@ def refresh(warehouse: Warehouse, landing: str) -> None:
 def refresh_by_merging(warehouse: Warehouse, landing: str) -> None:
     """Like `refresh`, but merge each load into Silver, so that only the dates it touches are rewritten.
 
-    Silver is rebuilt only if it is not known to be current beforehand, as after an interrupted run.
+    An interrupted merge is resumed. Silver is rebuilt only if something else has made it stale.
     """
+
+    def merging(load: Load) -> dict[str, int | str]:
+        return {"merging": load.load_id, "policy": repr(warehouse.policy)}
+
     warehouse.bronze.create()
-    ensure_silver(warehouse)
-    for load in claim_loads(warehouse, landing):
+    loads = claim_loads(warehouse, landing)
+    if not loads or _noted_state(warehouse) != merging(loads[0]):
+        ensure_silver(warehouse)
+    for load in loads:
+        _note_state(warehouse, merging(load))
         merge_into_silver(warehouse, append_load(warehouse, load))
-        _note_silver_is_current(warehouse)
+        _note_state(warehouse, _table_state(warehouse))
         record_load(warehouse, load)
 
 

@@ -1,5 +1,6 @@
 """What counts as invalid, late and acceptable. Jobs take a policy and default to `DEFAULT_POLICY`."""
 
+import json
 from dataclasses import dataclass
 
 from tillsift.functions.text import missing_sql
@@ -38,6 +39,14 @@ class QualityPolicy:
     late_pct_limit: float = 10
     invalid_pct_limit: float = 5
 
+    @classmethod
+    def from_json(cls, text: str) -> "QualityPolicy":
+        """A policy from a JSON object with any of the fields above; `rules` maps labels to predicates, in order."""
+        fields = json.loads(text)
+        if "rules" in fields:
+            fields["rules"] = tuple(Rule(label, fails_when) for label, fails_when in fields["rules"].items())
+        return cls(**fields)
+
     def __post_init__(self) -> None:
         if not self.rules:
             raise ValueError("a policy needs at least one rule")

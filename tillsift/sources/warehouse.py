@@ -40,6 +40,11 @@ class Warehouse:
     def daily_revenue(self) -> SummaryTable:
         return SummaryTable(self.spark, self.path("daily_revenue"), DAILY_REVENUE, "transaction_date")
 
+    def create_views(self) -> None:
+        """Offer both layers, as they are now, to `spark.sql` as `bronze_transactions` and `silver_transactions`."""
+        self.bronze.read().createOrReplaceTempView("bronze_transactions")
+        self.silver.read().createOrReplaceTempView("silver_transactions")
+
     def path(self, name: str) -> str:
         """Where the table `name` lies. A name may have several parts, but cannot lead out of the warehouse."""
         if {"", ".", ".."} & set(name.split("/")):
