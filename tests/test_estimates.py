@@ -9,11 +9,12 @@ from random import Random
 
 import pytest
 
-from tests.support import Sale, after, raw, tuples
+from tests.support import Sale, after, raw, tuples, write_data_folder
 from tillsift.operators import sketches
 from tillsift.operators.silver import silver_build
 from tillsift.operators.timeliness import freshness_control_limits
 from tillsift.plans.reports import estimate_distinct_ids
+from tillsift.queries import profiling, timeliness
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,8 @@ def test_control_limits_equal_clipping_every_value(spark):
     delays = {
         "long tail": [int(random.lognormvariate(4, 1.5)) for _ in range(600)] + [-4_000_000, 12_000_000],
         "exactly three deviations": [7] * 9 + [18],
+        "exactly three below": [-7] * 9 + [-18],
+        "both tails": [int(30 * math.tan(random.uniform(-1.57, 1.57))) for _ in range(400)],
         "constant": [5] * 20,
         None: [-3],
     }
@@ -116,3 +119,11 @@ def test_control_limits_equal_clipping_every_value(spark):
     limits = {store: rest for store, *rest in tuples(freshness_control_limits(silver))}
     assert limits == {store: pytest.approx(clip_one_by_one(values)) for store, values in delays.items()}
     assert limits["long tail"][0] > 5 and limits["exactly three deviations"][0] == 0
+
+
+def test_the_ready_made_estimates_cover_a_whole_data_folder(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, bronze_transactions=[Sale("a"), Sale("a"), Sale("b"), [None] * 8])
+    assert tuples(profiling.approx_distinct_transactions(spark, data_dir)) == [(after().date(), 3, 2, 2)]
+    assert tuples(profiling.approx_freshness_percentiles(spark, data_dir)) == [(after().date(), 3, 10, 10, 10)]
+    assert ("store_id", "north", 3) in tuples(profiling.approx_frequent_keys(spark, data_dir))
+    assert tuples(timeliness.freshness_control_limits(spark, data_dir)) == [("north", 0, 2, 0, 10, 0, 10)]

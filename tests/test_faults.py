@@ -5,10 +5,11 @@ from datetime import timedelta
 import pytest
 
 from tests.odd_data import clean_sales
-from tests.support import Sale, bag, raw, tuples
+from tests.support import Sale, bag, raw, tuples, write_data_folder
 from tillsift import QualityPolicy, Warehouse
 from tillsift.operators.faults import Lateness, inject_bad_values, inject_lateness, inject_replays
 from tillsift.plans.drills import fault_drill
+from tillsift.queries import faults
 
 SALES = {sale.id: sale for sale in clean_sales(30_000)}
 
@@ -93,3 +94,10 @@ def test_the_drill_exposes_a_policy_that_overlooks_a_fault(spark, warehouse):
     lenient = Warehouse(spark, warehouse.root, QualityPolicy(late_minutes=9999, very_late_minutes=9999))
     scores = fault_drill(lenient, raw(spark, clean_sales(3000)))
     assert tuples(scores.where("missed > 0"), "fault", "detected") == [("late", 0)]
+
+
+def test_the_ready_made_runs_cover_all_till_rows(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, pos_transactions=clean_sales(300))
+    for query in (faults.inject_bad_values, faults.inject_lateness, faults.inject_replays):
+        assert query(spark, data_dir).select("transaction_id").distinct().count() == 300
+    assert tuples(faults.fault_drill(spark, data_dir), "missed", "silver_rows") == [(0, 300)] * 5

@@ -27,6 +27,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_GROUPS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
+_WRITE_SALTS = 32
 
 # What a broadcast hash table spends on a row, besides its text.
 _BYTES_PER_ROW = 32
@@ -65,11 +66,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each `key` together, so that its folder gets few files; a hot key stays spread over tasks."""
+    """Bring the rows of each `key` together, so that its folder gets few files.
+
+    A hot key is salted over several tasks, and Spark splits further whatever is still too large for one.
+    """
     is_hot = find_hot_keys(rows, [key])
     if is_hot is None:
         return rows.hint("rebalance", key)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _WRITE_SALTS))
     return salted.hint("rebalance", key, "_salt").drop("_salt")
 
 

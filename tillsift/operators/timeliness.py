@@ -1,5 +1,7 @@
 """How long sales take to arrive, and in which order."""
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -57,24 +59,30 @@ def freshness_control_limits(silver: DataFrame, deviations: int = 3) -> DataFram
     It uses unbounded integers, because a delay exactly on the limit has to stay.
     """
 
+    # Nested, this function is shipped by value, so executors do not need the library installed.
     def settle(histogram: pa.Table) -> pa.Table:
-        bins = sorted(zip(histogram["freshness_minutes"].to_pylist(), histogram["copies"].to_pylist()))
-        count = all_rows = sum(copies for _, copies in bins)
-        total = sum(copies * delay for delay, copies in bins)
-        squares = sum(copies * delay * delay for delay, copies in bins)
-        first, last, rounds = 0, len(bins), 0
+        bins = histogram.sort_by("freshness_minutes")
+        delays, copies = bins["freshness_minutes"].to_numpy(), bins["copies"].to_numpy()
+
+        def power_sum(power: int, *spans: range) -> int:
+            return sum(int(copies[index]) * int(delays[index]) ** power for span in spans for index in span)
+
+        kept, rounds = range(len(delays)), 0
+        count, total, squares = (power_sum(power, kept) for power in range(3))
+        all_rows = count
         while True:
-            spread = count * squares - total * total
-            low, high = first, last
-            while (count * bins[low][0] - total) ** 2 > deviations**2 * spread:
-                low += 1
-            while (count * bins[high - 1][0] - total) ** 2 > deviations**2 * spread:
-                high -= 1
-            if (low, high) == (first, last):
+            spread = count * squares - total**2
+            # A delay stays if `count * delay` is within `reach` of `total`.
+            reach = math.isqrt(deviations**2 * spread)
+            lowest, highest = -((reach - total) // count), (total + reach) // count
+            within = range(bisect_left(delays, lowest, kept.start), bisect_right(delays, highest, 0, kept.stop))
+            if within == kept:
                 break
-            for delay, copies in bins[first:low] + bins[high:last]:
-                count, total, squares = count - copies, total - copies * delay, squares - copies * delay * delay
-            first, last, rounds = low, high, rounds + 1
+            removed = range(kept.start, within.start), range(within.stop, kept.stop)
+            count -= power_sum(0, *removed)
+            total -= power_sum(1, *removed)
+            squares -= power_sum(2, *removed)
+            kept, rounds = within, rounds + 1
         return pa.table(
             {
                 "store_id": histogram["store_id"][:1],
