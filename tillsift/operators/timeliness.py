@@ -5,11 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import Groups, lookup_join, max_before
+from tillsift.common.skew import Groups, group_sum, lookup_join, max_before, running_sum
 from tillsift.functions.numbers import money_or_zero, percentage
 from tillsift.functions.times import date_of, minutes_between
 from tillsift.operators.versions import count_copies
@@ -28,17 +28,15 @@ def delay_histogram(silver: DataFrame) -> DataFrame:
 
 def freshness_percentiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Exact nearest-rank percentiles of the delay per store, and for the whole chain in the row marked `is_total`."""
-    scope = Window.partitionBy("is_total", "store_id")
-    return (
+    histograms = checkpoint(
         delay_histogram(silver)
         .groupingSets([["store_id", "freshness_minutes"], ["freshness_minutes"]], "store_id", "freshness_minutes")
         .agg(F.expr("grouping(store_id) = 1 AS is_total"), F.sum("copies").alias("copies"))
-        .withColumns(
-            {
-                "reached": F.sum("copies").over(scope.orderBy("freshness_minutes")),
-                "row_count": F.sum("copies").over(scope),
-            }
-        )
+    )
+    copies = F.col("copies")
+    return (
+        Groups.of(histograms, "is_total", "store_id")
+        .with_scans(["freshness_minutes"], reached=running_sum(copies), row_count=group_sum(copies))
         .groupBy("is_total", "store_id", "row_count")
         .agg(
             F.min("freshness_minutes").alias("min_minutes"),
