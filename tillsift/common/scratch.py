@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsift.common.files import Folder
+from tillsift.common.files import Folder, without_globbing
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,3 +27,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, whose true size replaces Spark's estimate.
+
+    Loops with joins need this: a checkpoint keeps the estimate, and every join would square it.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_globbing(path))

@@ -1,14 +1,16 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges
-never grows, and the number of steps grows only with the logarithm of a component's size, also for long chains.
+never grows, and in practice the number of steps grows with the logarithm of a component's size, also for long chains.
 An edge is stored once, as (`high`, `low`).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.common.scratch import checkpoint
+from tillsift.common.scratch import checkpoint, scratch_table
 from tillsift.common.skew import Groups, hot_group_rows
 
 
@@ -20,16 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = ", ".join(links.columns)
     edges = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high != low")
     edges = checkpoint(edges.distinct())
-    may_have_hubs = edges.count() >= hot_group_rows(links.sparkSession)
+    may_have_hot_nodes = edges.count() >= hot_group_rows(links.sparkSession)
     while not _are_stars(edges):
-        edges = _large_star(edges, may_have_hubs)
-        edges = checkpoint(_small_star(checkpoint(edges) if may_have_hubs else edges, may_have_hubs))
+        if may_have_hot_nodes:
+            edges = scratch_table(_small_star(scratch_table(_large_star(edges, Groups.of)), Groups.of))
+        else:
+            edges = checkpoint(_small_star(_large_star(edges, _ordinary_groups), _ordinary_groups))
     return edges.toDF("node", "component")
 
 
-def _grouped(rows: DataFrame, key: str, may_have_hubs: bool) -> Groups:
-    """Group by `key`, looking for hot nodes only if the graph is large enough to have any."""
-    return Groups.of(rows, key) if may_have_hubs else Groups((key,), rows)
+def _ordinary_groups(rows: DataFrame, key: str) -> Groups:
+    return Groups((key,), rows)
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -42,20 +45,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("is_open").isEmpty()
 
 
-def _large_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _large_star(edges: DataFrame, group: Callable[[DataFrame, str], Groups]) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     return (
-        _grouped(_neighbours(edges), "node", may_have_hubs)
+        group(_neighbours(edges), "node")
         .with_aggregates(smallest=F.min("neighbour"))
         .where("neighbour > node")
         .selectExpr("neighbour AS high", "least(node, smallest) AS low")
     )
 
 
-def _small_star(edges: DataFrame, may_have_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, group: Callable[[DataFrame, str], Groups]) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     return (
-        _grouped(edges, "high", may_have_hubs)
+        group(edges, "high")
         .with_aggregates(smallest=F.min("low"))
         .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()

@@ -56,6 +56,8 @@ def freshness_control_limits(silver: DataFrame, deviations: int = 3) -> DataFram
     The repetition runs on the store's `delay_histogram`, so Silver is read once however long it takes to settle.
     It uses unbounded integers, because a delay exactly on the limit has to stay.
     """
+    if deviations < 1:
+        raise ValueError("deviations must be at least 1, or every delay could be removed")
 
     # Nested, this function is shipped by value, so executors do not need the library installed.
     def settle(histogram: pa.Table) -> pa.Table:
@@ -92,8 +94,6 @@ def freshness_control_limits(silver: DataFrame, deviations: int = 3) -> DataFram
             }
         )
 
-    if deviations < 1:
-        raise ValueError("deviations must be at least 1, or every delay could be removed")
     schema = (
         "store_id string, rounds int, kept_rows bigint, removed_rows bigint, mean_minutes double, stddev_minutes double"
     )
