@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.odd_data import write_odd_folder
-from tests.support import Sale, after, bag, raw, table, tuples, write_data_folder
+from tests.support import Sale, after, assert_same_table, bag, raw, table, tuples, write_data_folder
 from tillsift.models.anomalies import transaction_anomaly_scores
 from tillsift.models.lateness import predict_lateness
 from tillsift.models.prices import fit_price_model
@@ -203,3 +203,17 @@ def test_anomaly_scores_rank_rare_traits_and_rare_combinations_first(spark):
 def test_models_give_sound_values_on_odd_input_and_none_on_empty_input(spark, tmp_path_factory, query, sound):
     assert set(tuples(query(spark, write_odd_folder(tmp_path_factory.mktemp("odd"))).selectExpr(sound))) == {(True,)}
     assert not tuples(query(spark, write_data_folder(tmp_path_factory.mktemp("empty"))))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.late_arrival_model,
+        models.unit_price_model,
+        models.store_quality_segments,
+        models.transaction_anomaly_scores,
+    ],
+)
+def test_models_are_the_same_on_the_routes_for_hot_keys(spark, strained_spark, tmp_path, query):
+    odd = write_odd_folder(tmp_path)
+    assert_same_table(query(strained_spark, odd).toArrow(), query(spark, odd).toArrow())
