@@ -8,6 +8,9 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BYTES_PER_PIECE = 256 * 1024**3
 
 
 def without_globbing(path: str) -> str:
@@ -15,6 +18,18 @@ def without_globbing(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files that appear below a folder, in pieces of at most `spark.tillsift.bytesPerPiece`.
+
+    By default Spark skips a file that is a week older than the newest one, such as a backlog moved into place.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup="true",
+        maxFileAge="36500d",
+        maxBytesPerTrigger=spark.conf.get("spark.tillsift.bytesPerPiece", str(BYTES_PER_PIECE)),
+    )
+
+
 class Folder:
     """A folder on the session's default file system, or on the one that its URI names."""
 
@@ -45,14 +60,18 @@ class Folder:
         """The bytes in all files below the folder, or 0 if there is no folder."""
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def write_note(self, name: str, content: Any) -> None:
-        """Store a small JSON document in the folder."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file in the folder."""
         stream = self._fs.create(self._path.suffix(f"/{name}"), True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: Any) -> None:
+        """Store a small JSON document in the folder."""
+        self.write_bytes(name, json.dumps(content).encode())
+
     def read_note(self, name: str) -> Any:
         """Read a document stored by `write_note`; None if it is absent or its writer stopped midway."""
         path = self._path.suffix(f"/{name}")

@@ -22,10 +22,6 @@ from tillsift.common.scratch import checkpoint
 HOT_GROUP_ROWS = 50_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# At most this many groups, the largest, take the hot route, which bounds what is broadcast for them. A group that
-# misses the cut holds under one ten-thousandth of the rows and takes the ordinary route.
-MAX_HOT_GROUPS = 10_000
-
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _WRITE_SALTS = 32
 
@@ -39,7 +35,8 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.tillsift.hotGroupRows", str(HOT_GROUP_ROWS)))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle makes in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -47,6 +44,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on `keys`, never null, that holds for the hot groups of `rows`; None if there are none.
 
     A group is hot if it has `hot_group_rows` and would, on its own, fill half of an average shuffle partition.
+    So there are at most two hot groups per partition, which bounds what is broadcast for them.
     """
     least_rows = hot_group_rows(rows.sparkSession)
     least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_GROUP)
@@ -58,9 +56,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(f"count >= {least_sampled}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_GROUPS + 1)
+        .take(2 * shuffle_partitions(rows) + 1)
     )
-    per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
+    per_partition = sampled.pop(None, 0) / shuffle_partitions(rows)
     hot = [f"{value}L" for value, count in sampled.items() if 2 * count >= per_partition]
     return F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None
 
@@ -227,23 +225,30 @@ class Groups:
         result = self.ordinary.withColumns({name: scan.within(group) for name, scan in scans.items()})
         if self.hot is None:
             return result
-
-        # Range boundaries come from a sample, so the slice numbers are stored before they are used twice.
-        ranged = self.hot.repartitionByRange(*self.keys, *order)
-        sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-        slice_keys = (*self.keys, "_slice")
-        position = F.struct(*order)
-        inside = Window.partitionBy(*slice_keys).orderBy(*order)
-        across = Window.partitionBy(*self.keys).orderBy("_slice")
-        carry = F.struct(*(scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()))
-        carries = (
-            sliced.groupBy(*slice_keys)
-            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
-            .select(*slice_keys, carry.alias("_carry"))
-        )
-        one_task_per_slice = sliced.repartitionById(_shuffle_partitions(sliced), "_slice")
-        scanned = one_task_per_slice.withColumns({name: scan.within(inside) for name, scan in scans.items()})
-        corrected = join_null_safe(scanned, F.broadcast(carries), slice_keys).withColumns(
-            {name: scan.combine(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()}
-        )
-        return result.unionByName(corrected.drop("_slice", "_carry"))
+        return result.unionByName(_scan_in_slices(self.hot, self.keys, order, scans))
+
+
+def scan_all(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Like `Groups.with_scans` with all rows as one group, which is always cut into slices."""
+    return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, scans).drop("_all")
+
+
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    # Range boundaries come from a sample, so the slice numbers are stored before they are used twice.
+    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_keys = (*keys, "_slice")
+    position = F.struct(*order)
+    inside = Window.partitionBy(*slice_keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    carry = F.struct(*(scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()))
+    carries = (
+        sliced.groupBy(*slice_keys)
+        .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+        .select(*slice_keys, carry.alias("_carry"))
+    )
+    one_task_per_slice = sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+    scanned = one_task_per_slice.withColumns({name: scan.within(inside) for name, scan in scans.items()})
+    corrected = join_null_safe(scanned, F.broadcast(carries), slice_keys).withColumns(
+        {name: scan.combine(F.col(name), F.col(f"_carry.{name}")) for name, scan in scans.items()}
+    )
+    return corrected.drop("_slice", "_carry")

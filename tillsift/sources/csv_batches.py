@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillsift.common.files import Folder, without_globbing
+from tillsift.common.files import Folder, watch_files, without_globbing
 from tillsift.common.scratch import checkpoint
 from tillsift.common.skew import gather_for_writing, lookup_join
 from tillsift.functions.text import folder_name
@@ -92,7 +92,7 @@ def read_lines(spark: SparkSession, landing: str, deliveries: Sequence[str] | No
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear in `landing`."""
-    return _locate(spark.readStream.options(**_LINE_OPTIONS).text(without_globbing(landing)), landing)
+    return _locate(watch_files(spark).options(**_LINE_OPTIONS).text(without_globbing(landing)), landing)
 
 
 def to_records(lines: DataFrame) -> DataFrame:

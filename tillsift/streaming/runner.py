@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.common.files import without_globbing
+from tillsift.common.files import watch_files, without_globbing
 from tillsift.schema import BRONZE, BRONZE_COLUMNS
 from tillsift.sources.warehouse import Warehouse
 
@@ -18,13 +18,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
 def stream_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The raw rows in the Parquet files that appear below `path`, such as a stored Bronze table."""
-    reader = spark.readStream.schema(BRONZE).option("recursiveFileLookup", "true")
-    return reader.parquet(without_globbing(path)).select(*BRONZE_COLUMNS)
+    return watch_files(spark).schema(BRONZE).parquet(without_globbing(path)).select(*BRONZE_COLUMNS)
 
 
 def start(
