@@ -84,6 +84,10 @@ def test_money_is_not_tipped_by_floating_point_noise(spark):
     assert tuples(spark.range(1).select(*map(money, amounts))) == [(0.31, 0.31, math.inf)]
 
 
+def test_money_is_rounded_only_once(spark):
+    assert tuples(spark.range(1).select(*map(money, ["10.0049996D", "-10.0049996D", "1e13D"]))) == [(10, -10, 1e13)]
+
+
 @pytest.mark.parametrize(("seconds", "minutes"), [(7259.999999, 120), (7260, 121), (-59.9, 0), (-90, -1)])
 def test_minutes_are_truncated_toward_zero(spark, seconds, minutes):
     rows = raw(spark, [Sale("a", sold=after(microseconds=7), ingested=after(seconds=seconds, microseconds=7))])

@@ -217,3 +217,23 @@ def test_models_give_sound_values_on_odd_input_and_none_on_empty_input(spark, tm
 def test_models_are_the_same_on_the_routes_for_hot_keys(spark, strained_spark, tmp_path, query):
     odd = write_odd_folder(tmp_path)
     assert_same_table(query(strained_spark, odd).toArrow(), query(spark, odd).toArrow())
+
+
+def test_volume_forecast_remembers_the_time_before_a_long_pause(spark):
+    sales = [Sale("a", ingested=after(days=day)) for day in [*range(70), 119] for _ in range(10)]
+    assert bag(backtest_volumes(raw(spark, sales), listed(spark, "north")), "forecast_rows") == bag([(10,)] * 7)
+
+
+def test_the_further_out_a_sale_lies_the_higher_it_ranks(spark):
+    ladders = [
+        [Sale(f"price {price}", price=price) for price in ("1000000", "160", "12")],
+        [Sale(f"quantity {units}", quantity=units) for units in ("1000000000", "1024", "4")],
+        [Sale(f"delay {days}", ingested=after(days=days)) for days in (9000, 100, 1)],
+    ]
+    # Extremes must not hide each other by being alike.
+    alike = [ladders[0][0]._replace(id=f"alike {number}") for number in range(5)]
+    silver = silver_build(raw(spark, [*map(Sale, map(str, range(2000))), *sum(ladders, alike)]))
+    scores = transaction_anomaly_scores(silver, table(spark, "products", []))
+    ranks = dict(tuples(scores, "transaction_id", "anomaly_rank"))
+    for far, middle, near in ladders:
+        assert ranks[far.id] < ranks[middle.id] < ranks[near.id] < ranks["0"]

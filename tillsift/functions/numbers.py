@@ -46,11 +46,12 @@ def reaches_percentage(part: str, whole: str, limit: float) -> Column:
 
 
 def money(amount: str) -> Column:
-    """A sum of amounts rounded to cents.
+    """A sum of amounts rounded once to cents.
 
-    The inner rounding removes the noise of adding doubles, so that the order of the rows cannot tip a half cent.
+    It is first moved away from zero by the noise of adding doubles, so that the order of the rows cannot tip a half
+    cent.
     """
-    return F.expr(f"round(round({amount}, 6), 2)")
+    return F.expr(f"round(({amount}) + greatest(least(({amount}) * 1e-14, 1e-8), -1e-8), 2)")
 
 
 def money_or_zero(amount: str) -> Column:

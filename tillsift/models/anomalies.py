@@ -1,15 +1,17 @@
 """How unusual a valid sale is, given its price, quantity, hour and delay together.
 
-Each of the four is cut into a fixed number of bins, and sales are counted per combination of bins. A combination is
-expected as often as its four bins suggest on their own, corrected by how often other sales really share it. So a
-sale can stand out by one rare trait, or by common traits that do not usually meet. The grid has at most a quarter
-of a million cells whatever the number of sales, and both scores and ranks are worked out on it.
+The score has two parts. For rarity, each of the four is cut into bins, and sales are counted per combination of bins.
+A combination is expected as often as its four bins suggest on their own, corrected by how often other sales really
+share it. So a sale can stand out by one rare trait, or by common traits that do not usually meet. For distance, every
+doubling by which price, quantity or delay lie from the usual adds a bit, so of two equally rare sales the more
+extreme ranks first.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.common.skew import lookup_join
+from tillsift.common.scratch import checkpoint, scratch_table
+from tillsift.common.skew import lookup_join, running_sum, scan_all
 from tillsift.functions.numbers import is_finite
 from tillsift.operators.prices import list_prices
 from tillsift.operators.versions import count_copies
@@ -17,13 +19,20 @@ from tillsift.schema import KEY
 
 _MIN_PRODUCT_SALES = 5
 
+# Each measured trait in octaves. An infinite price lies further out than the ratio of any two doubles can.
+_OCTAVES = {
+    "price": "if(unit_price = double('Infinity'), 2100, nanvl(log2(unit_price) - log2(usual), NULL))",
+    "quantity": "log2(quantity)",
+    "delay": "sign(freshness_minutes + 0.5) * log2(2 + abs(freshness_minutes) / 30)",
+}
+
 # The bin of each trait: prices in quarter octaves around the usual price, quantities and delays in octaves.
 # An unknown price or delay is a bin of its own.
 _BINS = {
-    "price": "if(isnan(unit_price), NULL, round(4 * log2(least(greatest(coalesce(price_ratio, 16), 1 / 16), 16))))",
-    "quantity": "floor(log2(least(quantity, 1024)))",
+    "price": "round(4 * octaves.price)",
+    "quantity": "octaves.quantity",
     "hour": "hour(transaction_time)",
-    "delay": "sign(freshness_minutes + 0.5) * least(floor(log2(2 + abs(freshness_minutes) / 30)), 12)",
+    "delay": "octaves.delay",
 }
 
 
@@ -38,18 +47,16 @@ def _usual_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _scored_grid(binned: DataFrame) -> DataFrame:
-    everything = Window.partitionBy()
-    grid = count_copies(binned.select("cell")).withColumn("sales", F.sum("copies").over(everything))
-    shares = {trait: F.sum("copies").over(Window.partitionBy(f"cell.{trait}")) / F.col("sales") for trait in _BINS}
-    independent = " * ".join(_BINS)
-    rarest = ", ".join(f"struct({trait} AS share, '{trait}' AS trait)" for trait in _BINS)
-    by_score = everything.orderBy(F.desc("anomaly_score"))
-    rank = 1 + F.sum("copies").over(by_score) - F.sum("copies").over(by_score.rangeBetween(0, 0))
+def _rarity(binned: DataFrame, sales: int) -> DataFrame:
+    """The `rarity` in bits, and the `rarest_trait`, of each cell that has sales."""
+    traits = ", ".join(f"'{trait}', cell.{trait}" for trait in _BINS)
+    grid = checkpoint(count_copies(binned.select("cell"))).selectExpr("*", f"stack({len(_BINS)}, {traits}) AS (trait, bin)")
+    shares = grid.groupBy("trait", "bin").agg((F.sum("copies") / sales).alias("share"))
     return (
-        grid.withColumns(shares)
-        .withColumn("anomaly_score", F.expr(f"log2((sales * {independent} + 1) / (copies * {independent}))"))
-        .select("cell", "anomaly_score", rank.alias("anomaly_rank"), F.expr(f"least({rarest}).trait AS rarest_trait"))
+        lookup_join(grid, shares, ["trait", "bin"])
+        .groupBy("cell", "copies")
+        .agg(F.product("share").alias("independent"), F.expr("min(struct(share, trait)).trait AS rarest_trait"))
+        .selectExpr("cell", f"log2(({sales} * independent + 1) / (copies * independent)) AS rarity", "rarest_trait")
     )
 
 
@@ -60,10 +67,21 @@ def transaction_anomaly_scores(silver: DataFrame, products: DataFrame) -> DataFr
     """
     shown = (KEY, "store_id", "product_id", "quantity", "unit_price", "transaction_time", "freshness_minutes")
     sales = silver.where("is_valid").select(*shown)
-    cell = ", ".join(f"int({bin_of}) AS {trait}" for trait, bin_of in _BINS.items())
-    binned = (
+    binned = scratch_table(
         lookup_join(sales, _usual_prices(sales, products), ["product_id"], "left")
         .withColumn("price_ratio", F.expr("nanvl(unit_price / usual, NULL)"))
-        .withColumn("cell", F.expr(f"struct({cell})"))
+        .withColumn("octaves", F.struct(*(F.expr(value).alias(trait) for trait, value in _OCTAVES.items())))
+        .withColumn("cell", F.struct(*(F.expr(f"int({bin_of})").alias(trait) for trait, bin_of in _BINS.items())))
     )
-    return lookup_join(binned, _scored_grid(binned), ["cell"]).drop("cell", "usual")
+    # Rounding bounds the distinct values that an exact median has to remember.
+    medians = (f"coalesce(median(round(octaves.{trait}, 2)), 0) AS {trait}" for trait in _OCTAVES)
+    usual = binned.selectExpr("greatest(count(*), 1) AS sales", *medians).first()
+    distance = sum(F.zeroifnull(F.abs(F.col(f"octaves.{trait}") - usual[trait])) for trait in _OCTAVES)
+    scored = lookup_join(binned, _rarity(binned, usual.sales), ["cell"])
+    scored = scored.withColumn("anomaly_score", F.round(F.col("rarity") + distance, 4))
+
+    scores = checkpoint(count_copies(scored.selectExpr("anomaly_score", "-anomaly_score AS place")))
+    ranks = scan_all(scores, ["place"], through=running_sum(F.col("copies")))
+    ranks = ranks.selectExpr("anomaly_score", "through - copies + 1 AS anomaly_rank")
+    ranked = lookup_join(scored, ranks, ["anomaly_score"])
+    return ranked.select(*shown, "price_ratio", "anomaly_score", "anomaly_rank", "rarest_trait")

@@ -1,11 +1,13 @@
 """How many rows each store will deliver per day: the chain's expected volume times the store's usual share.
 
-Everything is a median, so that outages, backlogs and batches loaded twice do not carry into the forecast.
+Everything is a median, so that outages, backlogs and batches loaded twice do not carry into the forecast. All of
+the history counts, recent days more.
 """
 
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import median
+from itertools import accumulate
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +27,22 @@ def daily_volumes(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _chain_forecast(totals: Mapping[date, int], day: date) -> float:
+def _median_day(values: Mapping[date, float], weights: Mapping[date, int]) -> date:
+    """The day that has the weighted median of `values`."""
+    days = sorted(values, key=lambda day: (values[day], day))
+    through = list(accumulate(weights[day] for day in days))
+    return next(day for day, weight in zip(days, through) if 2 * weight >= through[-1])
+
+
+def _chain_forecast(totals: Mapping[date, int], weights: Mapping[date, int], day: date) -> float:
     """The chain's volume on earlier days of the same weekday, carried forward at the usual weekly growth."""
-    growth = median([total / totals[past - _WEEK] for past, total in totals.items() if past - _WEEK in totals] or [1])
+    if not totals:
+        return 0.0
+    growths = {past: total / totals[past - _WEEK] for past, total in totals.items() if past - _WEEK in totals}
+    growth = growths[_median_day(growths, weights)] if growths else 1
     alike = [past for past in totals if past.weekday() == day.weekday()] or totals
-    return float(median([totals[past] * growth ** ((day - past) / _WEEK) for past in alike] or [0]))
+    typical = _median_day({past: log(totals[past]) + log(growth) * ((day - past) / _WEEK) for past in alike}, weights)
+    return float(totals[typical] * growth ** ((day - typical) / _WEEK))
 
 
 def _for_each_day(stores: DataFrame, values: Mapping[date, float], name: str) -> DataFrame:
@@ -39,21 +52,27 @@ def _for_each_day(stores: DataFrame, values: Mapping[date, float], name: str) ->
 
 
 def forecast_volumes(
-    volumes: DataFrame, stores: DataFrame, first_day: date, days: int = 7, history_weeks: int = 6
+    volumes: DataFrame, stores: DataFrame, first_day: date, days: int = 7, half_life_weeks: float = 8
 ) -> DataFrame:
-    """`forecast_rows` per listed store for `days` days from `first_day`, from the `daily_volumes` before that day."""
+    """`forecast_rows` per listed store for `days` days from `first_day`, from all `daily_volumes` before that day.
+
+    A day's weight halves every `half_life_weeks` before the latest one, down to a thousandth.
+    """
     listed = stores.select("store_id")
-    in_history = F.col("ingestion_date").between(first_day - history_weeks * _WEEK, first_day - timedelta(days=1))
-    history = volumes.where(in_history).join(listed, "store_id", "left_semi")
+    history = volumes.where(F.col("ingestion_date") < first_day).join(listed, "store_id", "left_semi")
     totals = dict(history.groupBy("ingestion_date").agg(F.sum("actual_rows")).collect())
+    latest = max(totals, default=first_day)
+    weights = {day: ceil(1000 * 0.5 ** ((latest - day) / _WEEK / half_life_weeks)) or 1 for day in totals}
+    weight_of = ", ".join(f"DATE '{day}', {weight}" for day, weight in weights.items())
     shares = (
         _for_each_day(listed, totals, "chain_rows")
         .join(history, ["store_id", "ingestion_date"], "left")
+        .withColumn("weight", F.expr(f"CAST(map({weight_of}) AS MAP<DATE, INT>)[ingestion_date]"))
         .groupBy("store_id")
-        .agg(F.expr("median(coalesce(actual_rows, 0) / chain_rows) AS share"))
+        .agg(F.expr("percentile(coalesce(actual_rows, 0) / chain_rows, 0.5, weight) AS share"))
     )
     horizon = (first_day + timedelta(days=offset) for offset in range(days))
-    chain = {day: _chain_forecast(totals, day) for day in horizon}
+    chain = {day: _chain_forecast(totals, weights, day) for day in horizon}
     return _for_each_day(listed.join(shares, "store_id", "left"), chain, "chain_rows").selectExpr(
         "store_id", "ingestion_date", "coalesce(share, 0) * chain_rows AS forecast_rows"
     )
