@@ -11,6 +11,7 @@ from tests.support import Sale, after, bag, raw, table, tuples
 from tillsift.plans.ingest import MALFORMED_LINES, load_deliveries, load_outcomes
 from tillsift.sources import csv_batches
 from tillsift.sources.line_archive import restore_files
+from tillsift.streaming.ingest import load_as_delivered
 
 
 def records_in(spark, landing):
@@ -106,3 +107,32 @@ def test_an_export_can_be_loaded_again(spark, warehouse, tmp_path):
 def test_export_never_overwrites(spark, landing):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         csv_batches.export_batches(raw(spark, [Sale("a")]), str(landing))
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_the_quarantine_has_the_senders_file_names_and_line_numbers(spark, warehouse, landing, streaming):
+    good = csv_line(Sale("a"))
+    lines = [("big.csv", number, "cut,off" if number % 100_001 == 4 else good) for number in range(1, 100_010)]
+    lines += [("ü" * 120 + ".csv", number, text) for number, text in [(1, HEADER), (2, good), (7, HEADER)]]
+    archive = table(spark, "batch_file_lines", lines)
+    restore_files(archive, str(landing))
+    if streaming:
+        load_as_delivered(warehouse, str(landing)).awaitTermination()
+    else:
+        load_deliveries(warehouse, str(landing))
+    quarantined = bag(warehouse.load(MALFORMED_LINES).drop("load_id"))
+    assert quarantined == bag(csv_batches.reject_report(archive))
+    assert {line_no for _, line_no, _, _ in quarantined} == {4, 100_005, 7}
+
+
+def test_quoted_line_breaks_load_only_on_request_and_bad_files_are_still_rejected(spark, warehouse, tmp_path):
+    sales, folder = [Sale("a\r\nb", product='"\n\n,'), Sale("c", batch="b2")], tmp_path / "export"
+    csv_batches.export_batches(raw(spark, sales), str(folder))
+    assert not csv_batches.malformed_records(records_in(spark, folder)).isEmpty()
+    good = csv_line(Sale("d"))
+    for name, line in {"short": "cut,off", "long": f"{good},x", "time": HEADER, "blank": " ", "windows": ""}.items():
+        (folder / name).write_bytes(f"{HEADER}\r\n{line}\r\n{good}\r\n".encode())
+    load_deliveries(warehouse, str(folder), multiline=True)
+    assert bag(warehouse.bronze.raw_rows()) == bag([*sales, Sale("d")])
+    rejected = load_outcomes(warehouse).where("NOT accepted").collect()
+    assert {row.delivery for row in rejected} == {"short", "long", "time", "blank"}

@@ -116,3 +116,12 @@ def test_a_batch_at_the_limit_is_held_and_one_below_it_is_published_whole(spark,
     assert bag(warehouse.load(VERDICTS)) == bag([("held", 20, 0, 1, False, "monday"), (None, 21, 0, 1, True, "monday")])
     assert bag(warehouse.load(HELD_ROWS).drop("run_id")) == bag(held * 2)
     assert_silver_is_built_from(warehouse, passing)
+
+
+def test_a_date_that_only_gains_rows_keeps_its_files(spark, warehouse):
+    rebuild_silver(warehouse, raw(spark, [Sale("a")]))
+    rebuild_daily_revenue(warehouse)
+    before = data_files(warehouse, "silver")
+    assert merge_into_silver(warehouse, raw(spark, [Sale("a"), Sale("b")])) == {MARCH_5}
+    assert before < data_files(warehouse, "silver")
+    assert tuples(warehouse.daily_revenue.read()) == [("north", 2, 40.0, MARCH_5)]

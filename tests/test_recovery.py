@@ -2,6 +2,7 @@
 next run has to put everything right."""
 
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -9,10 +10,15 @@ import pytest
 
 from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, raw
 from tillsift import QualityPolicy, Warehouse
+from tillsift.common.files import Folder
 from tillsift.plans.daily_revenue import rebuild_daily_revenue
-from tillsift.plans.ingest import load_deliveries, load_outcomes
+from tillsift.plans.drills import failed_rebuild_drill
+from tillsift.plans.ingest import claim_loads, load_deliveries, load_outcomes, record_load
+from tillsift.plans.publish import publish_passing_batches
 from tillsift.plans.refresh import refresh, refresh_by_merging
-from tillsift.plans.silver import merge_into_silver, rebuild_silver
+from tillsift.plans.silver import backfill_silver, merge_into_silver, rebuild_silver, withdraw_batches
+from tillsift.plans.upkeep import compact_tables
+from tillsift.streaming.silver import upsert_silver
 
 FIRST = [Sale("a"), Sale("a"), Sale("b", sold=after(days=1), ingested=after(days=1))]
 SECOND = [Sale("a"), Sale("c", sold=None, ingested=None)]
@@ -39,10 +45,11 @@ def restarted(warehouse: Warehouse) -> Warehouse:
         (refresh, "plans.ingest.record_load"),
         (refresh, "plans.refresh.rebuild_silver"),
         (refresh_by_merging, "plans.refresh.merge_into_silver"),
-        (refresh_by_merging, "plans.refresh.record_load"),
+        (refresh_by_merging, "plans.ingest.record_load"),
     ],
 )
 def test_a_restarted_refresh_loads_every_file_once(warehouse, landing, deliver, job, step):
+    job(warehouse, str(landing))
     deliver("2.csv", *FIRST)
     with stopping_at(step):
         job(warehouse, str(landing))
@@ -58,7 +65,7 @@ def test_an_interrupted_merging_refresh_resumes_without_a_rebuild(warehouse, lan
     refresh(warehouse, str(landing))
     unaffected_date = max(data_files(warehouse, "silver"))
     deliver("2.csv", *SECOND)
-    with stopping_at("sources.tables.SilverTable._overwrite_dates"):
+    with stopping_at("sources.tables.SilverTable._publish"):
         refresh_by_merging(warehouse, str(landing))
     refresh_by_merging(restarted(warehouse), str(landing))
     assert_silver_is_built_from(warehouse, FIRST + SECOND)
@@ -114,14 +121,14 @@ def test_silver_is_rebuilt_only_if_it_is_damaged_or_the_policy_changed(spark, wa
 def test_a_merge_that_lost_a_partition_while_publishing_can_be_run_again(spark, warehouse):
     rebuild_silver(warehouse, raw(spark, FIRST))
     delivery = [Sale("d"), Sale("b", ingested=after(days=2))]
-    with stopping_at("sources.tables.SilverTable._overwrite_dates"):
+    with stopping_at("sources.tables.SilverTable._publish"):
         merge_into_silver(warehouse, raw(spark, delivery))
     min(data_files(warehouse, "silver")).unlink()
     merge_into_silver(restarted(warehouse), raw(spark, delivery))
     assert_silver_is_built_from(warehouse, FIRST + delivery)
 
 
-@pytest.mark.parametrize("step", ["SummaryTable.replace_dates", "SilverTable._overwrite_dates"])
+@pytest.mark.parametrize("step", ["SummaryTable.replace_dates", "SilverTable._publish"])
 def test_daily_revenue_is_right_after_an_interrupted_merge(spark, warehouse, step):
     rebuild_silver(warehouse, raw(spark, [Sale("a")]))
     rebuild_daily_revenue(warehouse)
@@ -135,3 +142,86 @@ def test_daily_revenue_is_right_after_an_interrupted_merge(spark, warehouse, ste
 def test_a_finished_merge_leaves_no_staged_copy(spark, warehouse):
     merge_into_silver(warehouse, raw(spark, FIRST))
     assert not list(Path(warehouse.path("silver")).glob("_staged*"))
+
+
+@contextmanager
+def stopping_after_moves(count: int):
+    moves = iter([Folder.move_into] * count)
+
+    def move(folder: Folder, target: Folder) -> None:
+        if (real_move := next(moves, None)) is None:
+            raise Stopped
+        real_move(folder, target)
+
+    with patch.object(Folder, "move_into", move), pytest.raises(Stopped):
+        yield
+
+
+def test_a_failed_rebuild_leaves_the_old_silver_for_readers_and_merges(spark, warehouse):
+    rebuild_silver(warehouse, raw(spark, FIRST))
+    warehouse.bronze.append(raw(spark, [Sale("other")]))
+    failed_rebuild_drill(warehouse)
+    assert_silver_is_built_from(warehouse, FIRST)
+    merge_into_silver(warehouse, raw(spark, SECOND))
+    assert_silver_is_built_from(warehouse, FIRST + SECOND)
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_merge_first_finishes_a_half_published_rebuild(spark, warehouse, moves):
+    rebuild_silver(warehouse, raw(spark, [Sale("old")]))
+    with stopping_after_moves(moves):
+        rebuild_silver(warehouse, raw(spark, FIRST))
+    merge_into_silver(restarted(warehouse), raw(spark, SECOND))
+    assert_silver_is_built_from(warehouse, FIRST + SECOND)
+
+
+def test_other_writers_cause_no_rebuild(spark, warehouse, landing, deliver):
+    deliver("1.csv", *FIRST)
+    refresh(warehouse, str(landing))
+    unaffected_date = max(data_files(warehouse, "silver"))
+    publish_passing_batches(warehouse, raw(spark, [Sale("published")]), "monday")
+    backfill_silver(warehouse, warehouse.bronze.raw_rows(), date(2024, 3, 5), date(2024, 3, 5))
+    warehouse.bronze.append(raw(spark, [Sale("streamed")]))
+    upsert_silver(warehouse, warehouse.bronze.path).awaitTermination()
+    warehouse.bronze.append(raw(spark, [Sale("only appended")]))
+    deliver("2.csv", *SECOND)
+    refresh_by_merging(restarted(warehouse), str(landing))
+    assert_silver_is_built_from(warehouse, [*FIRST, *SECOND, *map(Sale, ["published", "streamed", "only appended"])])
+    assert unaffected_date.exists()
+
+
+def test_old_claims_are_not_read_again(warehouse, landing, deliver):
+    for name in "123":
+        deliver(name)
+        [load] = claim_loads(warehouse, str(landing))
+        record_load(warehouse, load)
+    Path(warehouse.path("load_log/claims/load-00000001.json")).unlink()
+    assert claim_loads(warehouse, str(landing)) == []
+
+
+def test_an_interrupted_compaction_loses_and_repeats_no_row(spark, warehouse):
+    for sales in (FIRST, [Sale("d")], SECOND):
+        warehouse.bronze.append(raw(spark, sales))
+        merge_into_silver(warehouse, raw(spark, sales))
+    before, files = [bag(table.read()) for table in (warehouse.bronze, warehouse.silver)], data_files(warehouse, "bronze")
+    with stopping_after_moves(1):
+        compact_tables(warehouse)
+    compact_tables(restarted(warehouse))
+    assert [bag(table.read()) for table in (warehouse.bronze, warehouse.silver)] == before
+    assert {*warehouse.bronze.file_counts().values(), *warehouse.silver.file_counts().values()} == {1}
+    assert len(files & data_files(warehouse, "bronze")) == 2
+
+
+def test_a_withdrawal_can_be_resumed_and_outlasts_merges_and_rebuilds(spark, warehouse):
+    bad = [Sale("a", "south", sold=after(days=-3), batch="bad"), Sale("only here", batch="bad")]
+    sales = [*FIRST, *bad, Sale("unnamed", batch=None)]
+    warehouse.bronze.append(raw(spark, sales))
+    rebuild_silver(warehouse, raw(spark, sales))
+    with stopping_after_moves(1):
+        withdraw_batches(warehouse, ["bad"])
+    withdraw_batches(restarted(warehouse), ["bad"])
+    assert not merge_into_silver(warehouse, raw(spark, bad))
+    assert_silver_is_built_from(warehouse, [*FIRST, sales[-1]])
+    rebuild_silver(restarted(warehouse), raw(spark, sales))
+    assert_silver_is_built_from(warehouse, [*FIRST, sales[-1]])
+    assert bag(warehouse.bronze.raw_rows()) == bag(sales)

@@ -1,11 +1,14 @@
+import os
 from pathlib import Path
 
+import pytest
+
 from tests.odd_data import odd_sales
-from tests.support import Sale, after, assert_same_table, assert_silver_is_built_from, bag, raw, tuples
+from tests.support import Sale, after, assert_same_table, assert_silver_is_built_from, bag, data_files, raw, tuples
 from tillsift.operators.revenue import revenue_by_store
 from tillsift.operators.silver import silver_build
-from tillsift.plans.ingest import MALFORMED_LINES
-from tillsift.streaming import monitors
+from tillsift.plans.ingest import MALFORMED_LINES, claim_loads
+from tillsift.streaming import monitors, piece_log
 from tillsift.streaming.ingest import load_as_delivered
 from tillsift.streaming.playback import play_rows
 from tillsift.streaming.revenue import current_store_revenue, track_store_revenue
@@ -105,3 +108,56 @@ def test_playback_cuts_even_a_single_batch_into_pieces(spark, warehouse):
 
     play_rows(raw(spark, [Sale(str(number)) for number in range(90)]), count_rows)
     assert len(sizes) == 3 and sum(sizes) == 90 and min(sizes) > 20
+
+
+def backdate(*files):
+    for file in files:
+        os.utime(file, (0, file.stat().st_mtime - 30 * 86400))
+
+
+def test_a_csv_file_with_an_old_modification_time_is_loaded(warehouse, landing, deliver):
+    deliver("new.csv", Sale("a"))
+    load_as_delivered(warehouse, str(landing)).awaitTermination()
+    deliver("backlog.csv", Sale("b"))
+    backdate(landing / "backlog.csv")
+    for _ in range(2):
+        load_as_delivered(warehouse, str(landing)).awaitTermination()
+    assert bag(warehouse.bronze.raw_rows()) == bag([Sale("a"), Sale("b")])
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "figure"),
+    [
+        (upsert_silver, lambda warehouse: warehouse.silver.read(), "count(*) = 2"),
+        (monitors.watch_quality, monitors.current_quality_windows, "sum(total_rows) = 3"),
+        (monitors.watch_replays, monitors.current_replay_alerts, "sum(sightings) = 2"),
+        (track_store_revenue, current_store_revenue, "sum(total_revenue) = 40"),
+    ],
+)
+def test_a_bronze_file_with_an_old_modification_time_is_read_once(spark, warehouse, job, result, figure):
+    feed(job, warehouse, [Sale("a")])
+    seen = data_files(warehouse, "bronze")
+    warehouse.bronze.append(raw(spark, [Sale("a"), Sale("b")]))
+    backdate(*data_files(warehouse, "bronze") - seen)
+    for _ in range(2):
+        feed(job, warehouse)
+    assert result(warehouse).selectExpr(figure).first()[0]
+
+
+def test_a_landing_folder_has_only_one_kind_of_loader(warehouse, landing, tmp_path_factory):
+    other = str(tmp_path_factory.mktemp("other"))
+    claim_loads(warehouse, other)
+    load_as_delivered(warehouse, str(landing)).awaitTermination()
+    with pytest.raises(ValueError, match="would repeat its files"):
+        claim_loads(warehouse, str(landing))
+    with pytest.raises(ValueError, match="would repeat its files"):
+        load_as_delivered(warehouse, other)
+
+
+def test_a_long_log_is_read_from_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(piece_log, "FOLDERS_PER_LEVEL", 2)
+    log = piece_log.PieceLog(warehouse, "log", "key bigint, value int", ["key"])
+    for piece in (0, 1, 2, 3, 3, 4, 5, 6):
+        log.add(piece, spark.range(piece, piece + 2, numPartitions=1).selectExpr("id % 5 AS key", f"{piece} AS value"))
+    assert dict(tuples(log.current())) == {0: 5, 1: 6, 2: 6, 3: 3, 4: 4}
+    assert set(tuples(log.entries(7), "piece")) == {(3,), (5,), (6,)}

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+import copy
 import json
 import re
 from collections.abc import Iterator
@@ -34,11 +35,16 @@ class Folder:
     """A folder on the session's default file system, or on the one that its URI names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._glob_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(self._path).toString()
 
+    def __truediv__(self, name: str) -> "Folder":
+        entry = copy.copy(self)
+        entry._path, entry.path = self._path.suffix(f"/{name}"), f"{self.path}/{name}"
+        return entry
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -56,10 +62,21 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries have a name that matches the glob `pattern`."""
+        return len(self._fs.listStatus(self._path, self._glob_filter(pattern)))
+
     def size(self) -> int:
         """The bytes in all files below the folder, or 0 if there is no folder."""
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def move_into(self, target: "Folder") -> None:
+        """Make the folder's entries those of `target`, besides any that it has. This can be resumed if it stops."""
+        moves = [(self / name, target / name) for name in self.names()] if target.exists() else [(self, target)]
+        for source, destination in moves:
+            if not self._fs.rename(source._path, destination._path):
+                raise OSError(f"could not move {source.path} to {destination.path}")
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Store a small file in the folder."""
         stream = self._fs.create(self._path.suffix(f"/{name}"), True)

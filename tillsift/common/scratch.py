@@ -1,20 +1,26 @@
 """Scratch space in the shared folder that `spark.checkpoint.dir` names, so that it outlives any executor."""
 
 import tempfile
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.common.files import Folder, without_globbing
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may fall back to a temporary folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillsift-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and context.master.split("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillsift-"))
     return context.getCheckpointDir()
 
 
@@ -34,6 +40,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Loops with joins need this: a checkpoint keeps the estimate, and every join would square it.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(without_globbing(path))
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def work_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `scratch_table`, but removed after the block, so that a long-running job does not pile them up."""
+    with Folder(rows.sparkSession, shared_folder(rows.sparkSession)).new_work_folder("table") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_globbing(f"{folder}/rows"))

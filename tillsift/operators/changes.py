@@ -12,6 +12,13 @@ from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD
 
 
+def places_holding(stored: DataFrame, named: DataFrame, place: str) -> DataFrame:
+    """The values of the partition column `place` under which `stored` may hold an id of `named`. Only ids are read."""
+    hashes = named.select(F.xxhash64(KEY).alias("_hash"))
+    wanted = F.broadcast(hashes) if fits_broadcast(hashes) else hashes.distinct()
+    return stored.select(place, F.xxhash64(KEY).alias("_hash")).join(wanted, "_hash", "semi").select(place).distinct()
+
+
 def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:
     """The `known` rows whose id is in `named`, and possibly others, found without shuffling whole rows.
 

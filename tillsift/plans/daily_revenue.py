@@ -16,9 +16,8 @@ def rebuild_daily_revenue(warehouse: Warehouse) -> None:
 
 
 def update_daily_revenue(warehouse: Warehouse, silver_rows: DataFrame, dates: Dates) -> None:
-    """Summarize just `dates` again, given all their Silver rows; do nothing if the table was never built.
+    """Summarize just `dates` again, given all their Silver rows.
 
     Dates are recomputed instead of adjusted, so a repeated update changes nothing and an emptied group disappears.
     """
-    if warehouse.daily_revenue.exists():
-        warehouse.daily_revenue.replace_dates(revenue_by_store_and_date(silver_rows), dates)
+    warehouse.daily_revenue.replace_dates(revenue_by_store_and_date(silver_rows), dates)

@@ -1,7 +1,9 @@
-"""Drills that prove, at any size, that faults are caught and that an interrupted refresh recovers."""
+"""Drills that prove, at any size, that faults are caught and that interrupted jobs do no harm."""
 
 import math
+from dataclasses import replace
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from tillsift.common.files import Folder
 from tillsift.functions.numbers import is_unusable
 from tillsift.functions.text import is_missing
 from tillsift.operators.faults import DEFAULT_SEED, inject_bad_values, inject_lateness, inject_replays
-from tillsift.plans.ingest import append_load, claim_loads
+from tillsift.plans.ingest import append_load, claim_loads, load_deliveries
 from tillsift.plans.refresh import refresh
 from tillsift.plans.silver import rebuild_silver
+from tillsift.policy import Rule
 from tillsift.schema import KEY
-from tillsift.sources.csv_batches import export_batches, read_export
+from tillsift.sources.csv_batches import export_batches
 from tillsift.sources.warehouse import Warehouse
 
 # Each fault, and the marker by which its injection says that it struck a row.
@@ -39,7 +42,7 @@ def fault_drill(warehouse: Warehouse, clean: DataFrame, seed: int = DEFAULT_SEED
     )
     planted = warehouse.save("planted_faults", struck)
     export_batches(damaged, warehouse.path("export"))
-    warehouse.bronze.append(read_export(warehouse.spark, warehouse.path("export")))
+    load_deliveries(warehouse, warehouse.path("export"), multiline=True)
     bronze = warehouse.bronze.raw_rows()
     rebuild_silver(warehouse, bronze)
     return _score(planted, bronze, warehouse.silver.read())
@@ -88,3 +91,14 @@ def restart_drill(warehouse: Warehouse, landing: str) -> None:
         append_load(warehouse, loads[0])
     for _ in range(2):
         refresh(Warehouse(warehouse.spark, warehouse.root, warehouse.policy), landing)
+
+
+def failed_rebuild_drill(warehouse: Warehouse) -> None:
+    """Start a rebuild whose first rule throws while the new files are being written. Silver must stay as it was."""
+    throwing = Rule("Drill", "CAST(raise_error('stopped by the drill') AS BOOLEAN)")
+    policy = replace(warehouse.policy, rules=(throwing, *warehouse.policy.rules))
+    try:
+        rebuild_silver(Warehouse(warehouse.spark, warehouse.root, policy), warehouse.bronze.raw_rows())
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise

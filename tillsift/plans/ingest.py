@@ -7,12 +7,13 @@ Bronze adds only what that id has not stored yet.
 
 import logging
 from dataclasses import asdict, dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.files import Folder
-from tillsift.sources.csv_batches import malformed_records, read_lines, to_records, well_formed_rows
+from tillsift.sources.csv_batches import malformed_records, parsed_files, read_lines, read_multiline, well_formed_rows
 from tillsift.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,14 +27,40 @@ _OUTCOME_SCHEMA = "delivery string, record_count bigint, malformed_count bigint,
 
 @dataclass(frozen=True)
 class Load:
-    """Entries of a landing folder that are appended together."""
+    """Entries of a landing folder that are appended together, and whether their records may span lines."""
 
     load_id: str
     landing: str
     entries: list[str]
-
-
-def claim_loads(warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD) -> list[Load]:
+    multiline: bool = False
+
+
+def reserve_landing(warehouse: Warehouse, landing: str, loader: str) -> None:
+    """Give `landing` to one kind of loader for good. Each keeps its own record, so two would load files twice."""
+    log, path = warehouse.folder("load_log"), f"{Folder(warehouse.spark, landing).path}/"
+    loaders = log.read_note("loaders.json") or {}
+    for other, its_loader in loaders.items():
+        if its_loader != loader and (path.startswith(other) or other.startswith(path)):
+            raise ValueError(f"{other} is loaded by the {its_loader} loader; the {loader} loader would repeat its files")
+    if path not in loaders:
+        log.write_note("loaders.json", loaders | {path: loader})
+
+
+def _claimed_entries(claims: Folder) -> tuple[int, dict[str, list[str]]]:
+    """The number of claims and their entries by landing folder. Only claims that the summary lacks are read."""
+    count, entries = claims.read_note("_summary.json") or (0, {})
+    summarized = count
+    while note := claims.read_note(f"load-{count + 1:08d}.json"):
+        entries.setdefault(note["landing"], []).extend(note["entries"])
+        count += 1
+    if count > summarized:
+        claims.write_note("_summary.json", (count, entries))
+    return count, entries
+
+
+def claim_loads(
+    warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD, multiline: bool = False
+) -> list[Load]:
     """Claim the deliveries that no load has claimed, and return all loads that are not yet recorded.
 
     Senders should upload under a name that starts with `_` or `.` and rename the delivery once it is complete.
@@ -41,39 +68,29 @@ def claim_loads(warehouse: Warehouse, landing: str, deliveries_per_load: int = D
     source = Folder(warehouse.spark, landing)
     if not source.exists():
         raise FileNotFoundError(f"no landing folder at {source.path}")
+    reserve_landing(warehouse, landing, "batch")
     claims = warehouse.folder("load_log/claims")
-    notes = [claims.read_note(name) for name in claims.names()]
-    loads = [Load(**note) for note in notes if note]
-    claimed = {entry for load in loads if load.landing == source.path for entry in load.entries}
-    new = [entry for entry in source.names() if entry not in claimed]
-    for start in range(0, len(new), deliveries_per_load):
-        load = Load(f"load-{len(loads) + 1:08d}", source.path, new[start : start + deliveries_per_load])
+    count, claimed = _claimed_entries(claims)
+    new = sorted(set(source.names()).difference(claimed.get(source.path, ())))
+    for number, entries in enumerate(batched(new, deliveries_per_load), count + 1):
+        load = Load(f"load-{number:08d}", source.path, list(entries), multiline)
         claims.write_note(f"{load.load_id}.json", asdict(load))
-        loads.append(load)
-    recorded = set(warehouse.folder("load_log/recorded").names())
-    return [load for load in loads if f"{load.load_id}.json" not in recorded]
-
-
-def append_load(warehouse: Warehouse, load: Load) -> DataFrame:
-    """Append and return the rows of the deliveries without malformed records; quarantine the others' bad lines."""
-    records = to_records(read_lines(warehouse.spark, load.landing, load.entries))
-    outcomes = warehouse.save(
-        f"{_OUTCOMES}/load_id={load.load_id}",
-        records.groupBy("delivery").agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("count(reason) AS malformed_count"),
-            F.expr("count(reason) = 0 AS accepted"),
-        ),
-    )
-    # These are at most the names in the claim.
-    rejected = sorted(row.delivery for row in outcomes.where("NOT accepted").collect())
-    if rejected:
-        logger.warning("%s rejects deliveries with malformed records: %s", load.load_id, ", ".join(rejected))
-        warehouse.save(f"{MALFORMED_LINES}/load_id={load.load_id}", malformed_records(records).hint("rebalance"))
-        records = records.where(~F.col("delivery").isin(rejected))
-    rows = well_formed_rows(records)
-    warehouse.bronze.append(rows, load.load_id)
-    return rows
+    unfinished = sorted(set(claims.names()).difference(warehouse.folder("load_log/recorded").names()))
+    return [Load(**note) for note in map(claims.read_note, unfinished) if note]
+
+
+def append_load(warehouse: Warehouse, load: Load) -> None:
+    """Append the rows of the deliveries without malformed records, and quarantine the bad lines of the others."""
+    read = read_multiline if load.multiline else read_lines
+    with parsed_files(read(warehouse.spark, load.landing, load.entries)) as files:
+        records, outcomes = files.records(), warehouse.save(f"{_OUTCOMES}/load_id={load.load_id}", files.outcomes())
+        # These are at most the names in the claim.
+        rejected = sorted(row.delivery for row in outcomes.where("NOT accepted").collect())
+        if rejected:
+            logger.warning("%s rejects deliveries with malformed records: %s", load.load_id, ", ".join(rejected))
+            warehouse.save(f"{MALFORMED_LINES}/load_id={load.load_id}", malformed_records(records).hint("rebalance"))
+            records = records.where(~F.col("delivery").isin(rejected))
+        warehouse.bronze.append(well_formed_rows(records), load.load_id)
 
 
 def record_load(warehouse: Warehouse, load: Load) -> None:
@@ -81,10 +98,15 @@ def record_load(warehouse: Warehouse, load: Load) -> None:
     warehouse.folder("load_log/recorded").write_note(f"{load.load_id}.json", "recorded")
 
 
-def load_deliveries(warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD) -> list[Load]:
-    """Create Bronze if it is missing, finish interrupted loads and load new deliveries. Returns the loads it ran."""
+def load_deliveries(
+    warehouse: Warehouse, landing: str, deliveries_per_load: int = DELIVERIES_PER_LOAD, multiline: bool = False
+) -> list[Load]:
+    """Create Bronze if it is missing, finish interrupted loads and load new deliveries. Returns the loads it ran.
+
+    With `multiline`, line breaks inside a quoted field belong to its value, as they do in exported batches.
+    """
     warehouse.bronze.create()
-    loads = claim_loads(warehouse, landing, deliveries_per_load)
+    loads = claim_loads(warehouse, landing, deliveries_per_load, multiline)
     for load in loads:
         append_load(warehouse, load)
         record_load(warehouse, load)

@@ -24,5 +24,5 @@ def publish_passing_batches(warehouse: Warehouse, incoming: DataFrame, run_id: s
     passing = judged.where("published").drop("published")
     if warehouse.bronze.exists():
         warehouse.bronze.append(passing, load_id=f"publish-{run_id}")
-    merge_into_silver(warehouse, passing)
+    merge_into_silver(warehouse, passing, warehouse.bronze.appends(f"publish-{run_id}"))
     return verdicts

@@ -1,14 +1,17 @@
 """The scheduled run: from a folder of CSV deliveries to Bronze, Silver, the reports and the quality gate."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillsift.plans.ingest import Load, append_load, claim_loads, load_deliveries, load_outcomes, record_load
+from tillsift.plans.ingest import load_deliveries, load_outcomes
 from tillsift.plans.reports import GateVerdict, deliver_all
-from tillsift.plans.silver import merge_into_silver, rebuild_silver
+from tillsift.plans.silver import absorbed_appends, merge_into_silver, rebuild_silver, record_absorbed
 from tillsift.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -19,62 +22,40 @@ class RunResult:
     gate: GateVerdict
 
 
-def _table_state(warehouse: Warehouse) -> dict[str, int | str]:
-    """What is noted whenever Silver is complete and matches Bronze.
+def ensure_silver(warehouse: Warehouse, merge: bool = False) -> None:
+    """Bring Silver up to date with the stored Bronze: by a rebuild, or with `merge` by merging the appends it lacks.
 
-    Bronze only grows, so any append changes its size, and a half-written Silver is not of the size that was noted.
+    Nothing is written if it lacks none. It is always rebuilt if it has lost files or was built under another policy.
     """
-    return {
-        "bronze_bytes": warehouse.bronze.folder.size(),
-        "silver_bytes": warehouse.silver.folder.size(),
-        "policy": repr(warehouse.policy),
-    }
-
-
-def _noted_state(warehouse: Warehouse) -> dict[str, int | str] | None:
-    return warehouse.folder("load_log").read_note("silver.json")
-
-
-def _note_state(warehouse: Warehouse, state: dict[str, int | str] | None) -> None:
-    warehouse.folder("load_log").write_note("silver.json", state)
-
-
-def ensure_silver(warehouse: Warehouse) -> None:
-    """Rebuild Silver from the stored Bronze, unless neither they nor the policy changed since it was last current."""
-    if _noted_state(warehouse) != _table_state(warehouse):
-        _note_state(warehouse, None)
-        rebuild_silver(warehouse, warehouse.bronze.raw_rows())
-        _note_state(warehouse, _table_state(warehouse))
-
-
-def refresh(warehouse: Warehouse, landing: str) -> None:
+    warehouse.bronze.create()
+    warehouse.silver.recover()
+    appends = warehouse.bronze.appends()
+    absorbed = absorbed_appends(warehouse) if warehouse.silver.is_intact() else None
+    if absorbed is not None and appends <= absorbed:
+        return
+    if absorbed is not None and merge:
+        merge_into_silver(warehouse, warehouse.bronze.rows_of(appends - absorbed), appends)
+        return
+    if merge and warehouse.silver.exists():
+        logger.warning("rebuilding Silver: it has lost files, or was not built from this Bronze under this policy")
+    rebuild_silver(warehouse, warehouse.bronze.raw_rows())
+    record_absorbed(warehouse, appends)
+
+
+def refresh(warehouse: Warehouse, landing: str, multiline: bool = False) -> None:
     """Load what is new in `landing` and rebuild Silver. This can be stopped at any point and run again."""
-    load_deliveries(warehouse, landing)
+    load_deliveries(warehouse, landing, multiline=multiline)
     ensure_silver(warehouse)
 
 
-def refresh_by_merging(warehouse: Warehouse, landing: str) -> None:
-    """Like `refresh`, but merge each load into Silver, so that only the dates it touches are rewritten.
-
-    An interrupted merge is resumed. Silver is rebuilt only if something else has made it stale.
-    """
-
-    def merging(load: Load) -> dict[str, int | str]:
-        return {"merging": load.load_id, "policy": repr(warehouse.policy)}
-
-    warehouse.bronze.create()
-    loads = claim_loads(warehouse, landing)
-    if not loads or _noted_state(warehouse) != merging(loads[0]):
-        ensure_silver(warehouse)
-    for load in loads:
-        _note_state(warehouse, merging(load))
-        merge_into_silver(warehouse, append_load(warehouse, load))
-        _note_state(warehouse, _table_state(warehouse))
-        record_load(warehouse, load)
+def refresh_by_merging(warehouse: Warehouse, landing: str, multiline: bool = False) -> None:
+    """Like `refresh`, but merge what is new into Silver, so that only the dates it touches change."""
+    load_deliveries(warehouse, landing, multiline=multiline)
+    ensure_silver(warehouse, merge=True)
 
 
-def run_all(warehouse: Warehouse, landing: str, merge: bool = False) -> RunResult:
+def run_all(warehouse: Warehouse, landing: str, merge: bool = False, multiline: bool = False) -> RunResult:
     """Refresh the tables and deliver every report. Neither rejected files nor a failed gate stop the run."""
-    (refresh_by_merging if merge else refresh)(warehouse, landing)
+    (refresh_by_merging if merge else refresh)(warehouse, landing, multiline)
     reports = deliver_all(warehouse)
     return RunResult(load_outcomes(warehouse).where("NOT accepted"), reports, GateVerdict.of(reports["quality_gate"]))

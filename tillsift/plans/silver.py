@@ -1,7 +1,12 @@
-"""Keep the stored Silver table right: rebuild it, merge deliveries into it, or reprocess a range of dates."""
+"""Keep the stored Silver table right: rebuild it, merge deliveries, reprocess dates, or withdraw batches.
 
+Silver keeps a record of the appends to Bronze that it has absorbed and of the policy that judged them. So catching
+up takes a merge of just the other appends, whoever wrote to either table in between.
+"""
+
+from collections.abc import Collection
 from datetime import date, datetime
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsift.common.scratch import checkpoint
 from tillsift.common.skew import fits_broadcast, join_null_safe
 from tillsift.functions.times import date_of
-from tillsift.operators.changes import replaced_versions, rows_to_revisit
+from tillsift.operators.changes import places_holding, replaced_versions, rows_to_revisit
 from tillsift.operators.silver import as_delivered, audit_stamp, judge
 from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.plans.daily_revenue import rebuild_daily_revenue, update_daily_revenue
@@ -17,72 +22,138 @@ from tillsift.schema import KEY
 from tillsift.sources.tables import Dates, distinct_dates
 from tillsift.sources.warehouse import Warehouse
 
+_ABSORBED = "_absorbed.json"
+_WITHDRAWALS = "load_log/withdrawals"
+
+
+def absorbed_appends(warehouse: Warehouse) -> set[str] | None:
+    """The appends to Bronze that Silver holds; None unless it was built from Bronze under the warehouse's policy."""
+    record = warehouse.silver.folder.read_note(_ABSORBED)
+    return set(record["appends"]) if record and record["policy"] == repr(warehouse.policy) else None
+
+
+def record_absorbed(warehouse: Warehouse, appends: Collection[str] | None) -> None:
+    """Set what `absorbed_appends` returns."""
+    record = None if appends is None else {"policy": repr(warehouse.policy), "appends": sorted(appends)}
+    if record != warehouse.silver.folder.read_note(_ABSORBED):
+        warehouse.silver.folder.write_note(_ABSORBED, record)
+
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, at: datetime | None = None) -> None:
-    """Replace Silver with the judged winners of `bronze`. If this is interrupted, running it again repairs Silver."""
-    winners = warehouse.silver.cluster(dedup_latest(bronze))
+    """Replace Silver with the judged winners of `bronze`. The old table stays until the new one is complete."""
+    winners = warehouse.silver.cluster(dedup_latest(not_withdrawn(warehouse, bronze)))
+    record_absorbed(warehouse, None)
     warehouse.silver.replace(audit_stamp(judge(winners, warehouse.policy), at))
     if warehouse.daily_revenue.exists():
         rebuild_daily_revenue(warehouse)
 
 
-def merge_into_silver(warehouse: Warehouse, incoming: DataFrame) -> Dates:
+def merge_into_silver(warehouse: Warehouse, incoming: DataFrame, appends: Collection[str] = ()) -> Dates:
     """Upsert raw rows into Silver, with the same outcome as a rebuild that included them.
 
-    Only the dates that lose or gain a winner are rewritten, and those are returned. Merging is idempotent, and the
-    order of deliveries does not matter.
+    Only dates that lose a winner are rewritten; those that just gain one get another file. Both are returned. Merging
+    is idempotent, and the order of deliveries does not matter. `appends` names those to Bronze that the rows make up.
+    """
+    warehouse.silver.create()
+    dates = _apply(warehouse, merge_changes(warehouse, not_withdrawn(warehouse, incoming)))
+    if appends and (absorbed := absorbed_appends(warehouse)) is not None:
+        record_absorbed(warehouse, absorbed.union(appends))
+    return dates
+
+
+def merge_changes(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """The `old` and `new` version of each id whose winner `incoming` changes.
+
+    The dates that hold incoming ids are found from the id column alone, and only they are read in full.
     """
-    return _apply(warehouse, replaced_versions(as_delivered(_settled_rows(warehouse)), incoming))
+    silver = warehouse.silver
+    dates = distinct_dates(places_holding(silver.read(), incoming, silver.date_column), silver.date_column)
+    return replaced_versions(as_delivered(silver.read_dates(dates)), incoming)
 
 
 def backfill_silver(warehouse: Warehouse, bronze: DataFrame, first: date, last: date) -> Dates:
     """Judge again, from `bronze`, the ids whose stored row or true winner is dated from `first` through `last`.
 
     Such an id ends with just its winner, even if that lies outside the range; all other ids stay as they are.
-    Returns the dates that were rewritten.
+    Returns the dates that changed.
     """
 
     def in_range(time: str) -> Column:
         return date_of(time).between(first, last)
 
-    stored = _settled_rows(warehouse).selectExpr(KEY, "transaction_time", "struct(transaction_time) AS old")
-    rows = bronze.select(KEY, "transaction_time", version().alias("new")).unionByName(stored, allowMissingColumns=True)
-    changes = (
-        rows_to_revisit(rows, rows.where(in_range("transaction_time")))
-        .groupBy(KEY)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        .where(F.col("new").isNotNull() & (in_range("old.transaction_time") | in_range("new.transaction_time")))
-    )
-    return _apply(warehouse, changes)
+    warehouse.silver.create()
+    rows = _old_and_new(warehouse.silver.read(), not_withdrawn(warehouse, bronze))
+    changes = _settled(rows_to_revisit(rows, rows.where(in_range("transaction_time"))))
+    is_affected = in_range("old.transaction_time") | in_range("new.transaction_time")
+    return _apply(warehouse, changes.where(F.col("new").isNotNull() & is_affected))
+
 
+def withdraw_batches(warehouse: Warehouse, batches: Collection[str]) -> Dates:
+    """Take `batches` out of Silver for good, and bring back from the stored Bronze the versions that they had beaten.
 
-def _settled_rows(warehouse: Warehouse) -> DataFrame:
-    """The stored Silver rows, after finishing any write that was interrupted."""
+    Bronze keeps their rows, but every later rebuild, merge and backfill leaves them out. The names are recorded
+    first, so a call that was interrupted is finished by the next, with any names. Returns the dates that changed.
+    """
+    warehouse.bronze.create()
     warehouse.silver.create()
-    warehouse.silver.recover()
-    return warehouse.silver.read()
+    if new := set(batches) - withdrawn_batches(warehouse):
+        warehouse.folder(_WITHDRAWALS).write_note(f"{uuid4().hex}.json", sorted(new))
+    affected = checkpoint(warehouse.silver.read().where(_is_withdrawn(warehouse)).select(KEY, "transaction_time"))
+    remaining = rows_to_revisit(not_withdrawn(warehouse, warehouse.bronze.raw_rows()), affected)
+    return _apply(warehouse, _settled(_old_and_new(affected, remaining)))
+
+
+def withdrawn_batches(warehouse: Warehouse) -> set[str]:
+    """The names of all batches that have been withdrawn."""
+    log = warehouse.folder(_WITHDRAWALS)
+    return {batch for name in log.names() for batch in log.read_note(name) or ()}
+
+
+def not_withdrawn(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The `rows` whose batch has not been withdrawn."""
+    return rows.where(~_is_withdrawn(warehouse))
+
+
+def _is_withdrawn(warehouse: Warehouse) -> Column:
+    return F.col("source_batch").isin(sorted(withdrawn_batches(warehouse))).eqNullSafe(True)
+
+
+def _old_and_new(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    old = stored.selectExpr(KEY, "transaction_time", "struct(transaction_time) AS old")
+    return raw.select(KEY, "transaction_time", version().alias("new")).unionByName(old, allowMissingColumns=True)
+
+
+def _settled(old_and_new: DataFrame) -> DataFrame:
+    return old_and_new.groupBy(KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
 
 
 def _apply(warehouse: Warehouse, changes: DataFrame) -> Dates:
-    """Store the `new` version of each id in `changes`, and remove its `old` row, if any, from that row's date."""
+    """Remove the `old` row of each id in `changes` from that row's date, and store its `new` version, if any."""
     silver = warehouse.silver
     changes = checkpoint(changes)
-    beaten = changes.where("old IS NOT NULL")
-    times = changes.select("new.transaction_time").unionByName(beaten.select("old.transaction_time"))
-    dates = distinct_dates(times.withColumn("day", date_of("transaction_time")), "day")
-    if not dates:
-        return dates
+    moves = "stack(2, old IS NULL, old.transaction_time, true, new IS NULL, new.transaction_time, false)"
+    per_date = changes.selectExpr(f"{moves} AS (is_absent, time, leaves)").where("NOT is_absent").groupBy(date_of("time"))
+    loses_rows = dict(per_date.agg(F.bool_or("leaves")).collect())
+    if not loses_rows:
+        return set()
+    rewritten = {day for day, loses in loses_rows.items() if loses}
 
     def judged(winners: DataFrame) -> DataFrame:
         return audit_stamp(judge(winners, warehouse.policy))
 
-    stored = silver.read_dates(dates).drop(silver.date_column)
-    beaten_ids, winners = beaten.select(KEY), unpack(changes, "new")
+    def update_revenue(staged: DataFrame) -> None:
+        untouched = silver.read_dates(loses_rows.keys() - rewritten)
+        update_daily_revenue(warehouse, staged.unionByName(untouched), loses_rows)
+
+    stored = silver.read_dates(rewritten).drop(silver.date_column)
+    beaten_ids, winners = changes.where("old IS NOT NULL").select(KEY), unpack(changes.where("new IS NOT NULL"), "new")
     if fits_broadcast(beaten_ids):
         # The surviving rows are clustered already and are copied without a shuffle.
         survivors = join_null_safe(stored, F.broadcast(beaten_ids), [KEY], "left_anti")
         rows = survivors.unionByName(judged(silver.cluster(winners)))
     else:
         rows = silver.cluster(join_null_safe(stored, beaten_ids, [KEY], "left_anti").unionByName(judged(winners)))
-    silver.replace_dates(rows, dates, before_publish=partial(update_daily_revenue, warehouse))
-    return dates
+    # This clears the record if it was made under another policy than the one that judges these rows.
+    record_absorbed(warehouse, absorbed_appends(warehouse))
+    silver.replace_dates(rows, rewritten, update_revenue if warehouse.daily_revenue.exists() else None)
+    return set(loses_rows)

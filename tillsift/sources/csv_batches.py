@@ -6,20 +6,23 @@ Fields may be double-quoted, with inner quotes doubled, and empty fields are nul
 
 Files are split into lines by Spark's text source and parsed with `from_csv`. The CSV source would be shorter, but it
 cannot tell line numbers, silently skips lines of white space, and takes a record for the header if line 1 is empty.
+It is used only where quoted fields may hold line breaks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillsift.common.files import Folder, watch_files, without_globbing
-from tillsift.common.scratch import checkpoint
+from tillsift.common.scratch import checkpoint, scratch_table, work_table
 from tillsift.common.skew import gather_for_writing, lookup_join
 from tillsift.functions.text import folder_name
 from tillsift.functions.times import TIME_FORMAT, as_time
 from tillsift.schema import BRONZE, BRONZE_COLUMNS
+from tillsift.sources.line_archive import LABEL, original_line, original_name
 
 # The CSV dialect of deliveries: quotes are doubled, backslashes are ordinary, and white space is data.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -27,6 +30,8 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _EXPORT_OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n", "timestampNTZFormat": TIME_FORMAT}
 _TIME_COLUMNS = tuple(field.name for field in BRONZE if not isinstance(field.dataType, StringType))
+_LINE_TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+_AS_TEXT = ", ".join(f"{name} string" for name in (*BRONZE_COLUMNS, "unparsed"))
 _IS_RECORD = "line_no > 1 AND NOT line_text <=> ''"
 
 # Spark's parser fails the whole job on a line with very many fields. Such a line is judged without being parsed.
@@ -39,19 +44,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is `field_count` or the name of the first time column that holds neither nothing nor a real time.
     Bad ids and numbers are not malformed: they belong in Bronze.
     """
-    as_text = ", ".join(f"{name} string" for name in (*BRONZE_COLUMNS, "unparsed"))
     commas = """regexp_count(regexp_replace(line_text, '"[^"]*"', ''), ',')"""
     parsable = F.expr(f"if(octet_length(line_text) > {_MAX_FIELDS} AND {commas} > {_MAX_FIELDS}, ',', line_text)")
-    fields = F.from_csv(parsable, as_text, {**DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": "unparsed"})
+    fields = F.from_csv(parsable, _AS_TEXT, {**DIALECT, "lineSep": "\n", "columnNameOfCorruptRecord": "unparsed"})
+    # As a generator, the parser runs once per line; as a plain column it would be copied into every later filter.
+    return _judge_fields(lines.withColumn("fields", F.explode(F.array(fields))))
+
+
+def _judge_fields(records: DataFrame) -> DataFrame:
     values = {name: (as_time if name in _TIME_COLUMNS else F.col)(f"fields.{name}") for name in BRONZE_COLUMNS}
     bad_times = " ".join(f"WHEN fields.{name} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in _TIME_COLUMNS)
-    # As a generator, the parser runs once per line; as a plain column it would be copied into every later filter.
-    return (
-        lines.withColumn("fields", F.explode(F.array(fields)))
-        .withColumns(values)
-        .withColumn("reason", F.expr(f"CASE WHEN fields.unparsed IS NOT NULL THEN 'field_count' {bad_times} END"))
-        .drop("fields")
-    )
+    reason = F.expr(f"CASE WHEN fields.unparsed IS NOT NULL THEN 'field_count' {bad_times} END")
+    return records.withColumns(values).withColumn("reason", reason).drop("fields")
 
 
 def reject_report(lines: DataFrame) -> DataFrame:
@@ -73,54 +77,115 @@ def _percent_decoded(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _locate(text: DataFrame, landing: str) -> DataFrame:
-    """Name the file, relative to `landing`, and the split that each line of a text source comes from."""
-    depth = Folder(text.sparkSession, landing).depth()
+def _locate(source: DataFrame, landing: str, content: str) -> DataFrame:
+    """The `content` of each row of a file source, with its file, relative to `landing`, and its split."""
+    depth = Folder(source.sparkSession, landing).depth()
     below_landing = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return text.select(
-        _percent_decoded(below_landing).alias("file_name"),
+    return source.select(
+        _percent_decoded(below_landing).alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
+        F.expr(content),
     )
 
 
+def _paths(landing: str, deliveries: Sequence[str] | None) -> list[str]:
+    paths = [landing] if deliveries is None else [f"{landing}/{name}" for name in deliveries]
+    return [without_globbing(path) for path in paths]
+
+
 def read_lines(spark: SparkSession, landing: str, deliveries: Sequence[str] | None = None) -> DataFrame:
     """The lines of the named entries of `landing`, or of all. Large files are read by many tasks."""
-    paths = [landing] if deliveries is None else [f"{landing}/{name}" for name in deliveries]
-    return _locate(spark.read.options(**_LINE_OPTIONS).text([without_globbing(path) for path in paths]), landing)
+    return _locate(spark.read.options(**_LINE_OPTIONS).text(_paths(landing, deliveries)), landing, _LINE_TEXT)
 
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Like `read_lines`, as a stream of the files that appear in `landing`."""
-    return _locate(watch_files(spark).options(**_LINE_OPTIONS).text(without_globbing(landing)), landing)
+    return _locate(watch_files(spark).options(**_LINE_OPTIONS).text(without_globbing(landing)), landing, _LINE_TEXT)
 
 
-def to_records(lines: DataFrame) -> DataFrame:
-    """Parse and number the result of `read_lines`, or a micro-batch of `stream_lines`.
+def read_multiline(spark: SparkSession, landing: str, deliveries: Sequence[str] | None = None) -> DataFrame:
+    """Like `read_lines` where quoted fields may hold line breaks. Each file is read by one task.
 
-    Each record has its `delivery`, `file_name`, `line_no`, `reason` and Bronze columns, and `line_text` if it is
-    malformed. The files are read once, so whatever is judged is also what gets loaded. Lines are numbered without
-    shuffling them: within a split by their position in the task, across splits by adding up the splits' line counts.
+    The rows are records, already split into `fields`, so later line numbers count records and not lines.
     """
-    parsed = parse_lines(lines.withColumn("position", F.monotonically_increasing_id()))
-    text_if_needed = F.expr("if(reason IS NULL AND line_text != '', NULL, line_text)")
-    parsed = checkpoint(parsed.withColumn("line_text", text_if_needed))
-    lines_through_split = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = (
-        parsed.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
-        .select(
-            "file_name",
-            "split_start",
-            _delivery_of("file_name").alias("delivery"),
-            (lines_through_split - F.col("last_position")).alias("shift"),
+    reader = spark.read.schema(_AS_TEXT).options(**DIALECT, columnNameOfCorruptRecord="unparsed")
+    records = reader.csv(_paths(landing, deliveries), multiLine=True, recursiveFileLookup=True)
+    return _locate(records, landing, "struct(*) AS fields")
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """Judge each line, note its `position` in the task, and keep its text only where that is needed later."""
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
+    if "fields" in lines.columns:
+        rewritten = F.to_csv(F.col("fields").dropFields("unparsed"), DIALECT)
+        parsed = _judge_fields(lines.withColumn("line_text", F.coalesce("fields.unparsed", rewritten)))
+    else:
+        parsed = parse_lines(lines)
+    is_needed = F.expr("reason IS NOT NULL OR line_text = ''") | F.col("line_text").startswith(LABEL)
+    return parsed.withColumn("line_text", F.when(is_needed, F.col("line_text")))
+
+
+class ParsedFiles:
+    """The stored result of parsing some files once, so that whatever is judged is also what gets loaded.
+
+    One aggregate per split gives both the outcomes and the line numbers. Lines are numbered without shuffling them:
+    within a split by their position in the task, across splits by adding up the splits' line counts.
+    """
+
+    def __init__(self, parsed: DataFrame) -> None:
+        in_file = Window.partitionBy("path").orderBy("split_start")
+        header = F.first("opening.line_text").over(in_file)
+
+        def without_header(count: str, condition: str) -> Column:
+            return F.expr(f"{count} - int(split_start = 0 AND opening.{condition}) AS {count}")
+
+        flagged = parsed.selectExpr("*", "NOT line_text <=> '' AS is_filled", "is_filled AND reason IS NOT NULL AS is_bad")
+        splits = flagged.groupBy("path", "split_start").agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count_if(is_filled) AS record_count"),
+            F.expr("count_if(is_bad) AS malformed_count"),
+            F.expr("min(struct(position, line_text, is_filled, is_bad)) AS opening"),
         )
-    )
-    return (
-        lookup_join(parsed, splits, ["file_name", "split_start"])
-        .selectExpr("delivery", "file_name", "position + shift AS line_no", "reason", "line_text", *BRONZE_COLUMNS)
-        .where(_IS_RECORD)
-    )
+        first_line = original_line(header) + F.sum("line_count").over(in_file) - F.col("line_count")
+        self._parsed = parsed
+        self._splits = checkpoint(
+            splits.select(
+                "path",
+                "split_start",
+                F.coalesce(original_name(header), _delivery_of("path")).alias("delivery"),
+                F.coalesce(original_name(header), "path").alias("file_name"),
+                (first_line - F.col("opening.position")).alias("shift"),
+                F.expr("if(split_start = 0, opening.position, -1) AS header_position"),
+                without_header("record_count", "is_filled"),
+                without_header("malformed_count", "is_bad"),
+            )
+        )
+
+    def outcomes(self) -> DataFrame:
+        """Each delivery that has records: how many, how many are malformed, and whether it is therefore `accepted`."""
+        counts = (F.sum(name).alias(name) for name in ("record_count", "malformed_count"))
+        totals = self._splits.groupBy("delivery").agg(*counts).where("record_count > 0")
+        return totals.withColumn("accepted", F.expr("malformed_count = 0"))
+
+    def records(self) -> DataFrame:
+        """Each record's `delivery`, `file_name`, `line_no`, `reason` and Bronze columns, and `line_text` if malformed."""
+        return (
+            lookup_join(self._parsed, self._splits, ["path", "split_start"])
+            .where("position != header_position AND NOT line_text <=> ''")
+            .selectExpr("delivery", "file_name", "position + shift AS line_no", "reason", "line_text", *BRONZE_COLUMNS)
+        )
+
+
+@contextmanager
+def parsed_files(lines: DataFrame) -> Iterator[ParsedFiles]:
+    """Parse the result of a reader above, or a micro-batch of `stream_lines`, into Parquet that lasts for the block."""
+    with work_table(_parse(lines)) as parsed:
+        yield ParsedFiles(parsed)
+
+
+def to_records(lines: DataFrame) -> DataFrame:
+    """The `ParsedFiles.records` of `lines`, stored for as long as the application runs."""
+    return ParsedFiles(scratch_table(_parse(lines))).records()
 
 
 def _delivery_of(file_name: str) -> Column:

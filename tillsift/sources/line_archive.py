@@ -1,37 +1,44 @@
 """Restore delivered files from an archive that keeps them as a table of lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.text import folder_name
-from tillsift.schema import BRONZE_COLUMNS
 
 LINES_PER_PART = 100_000
 
+# A restored part begins with this label, the line that it stands for, and the sender's file name in hexadecimal.
+LABEL = "#archived "
+_HEADER = rf"\A{LABEL}(\d+) ([0-9A-F]*) "
+
+
+def original_name(header: Column) -> Column:
+    """The sender's name of the file, if `header` is that of a restored part."""
+    return F.when(header.rlike(_HEADER), F.unhex(F.regexp_extract(header, _HEADER, 2)).cast("string"))
+
+
+def original_line(header: Column) -> Column:
+    """The number that the line with `header` has in the sender's file."""
+    return F.coalesce(F.regexp_extract(header, _HEADER, 1).try_cast("long"), F.lit(1))
+
 
 def restore_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Add each `file_name` of `lines` to `landing` as one delivery, its `line_text` in `line_no` order.
 
-    A long file is cut into parts so that no single task has to write it. A part that does not begin with the file's
-    own header gets one, since readers skip the first line of every file.
+    A long file is cut into parts so that no single task has to write it. The header line of each part, which readers
+    skip, tells them the true file name and line numbers. Lines that the archive lacks are left empty.
     """
-    parts = lines.select(
-        folder_name("file_name").alias("delivery"),
-        F.expr(f"(line_no - 1) div {lines_per_part} AS part"),
-        "line_no",
-        "line_text",
-    )
-    headers = (
-        parts.groupBy("delivery", "part")
-        .agg(F.min("line_no").alias("first_line"))
-        .where("first_line > 1")
-        .select("delivery", "part", F.lit(1).alias("line_no"), F.lit(",".join(BRONZE_COLUMNS)).alias("line_text"))
-    )
+    previous = F.lag("line_no").over(Window.partitionBy("delivery", "part").orderBy("line_no"))
+    text = rf"""concat(
+        if(previous IS NULL, concat('{LABEL}', header_line, ' ', hex(file_name), ' '), ''),
+        repeat('\n', int(line_no - coalesce(previous + 1, header_line))),
+        line_text)"""
     (
-        parts.unionByName(headers)
-        .repartition("delivery", "part")
+        lines.where("line_no > 0")
+        .withColumns({"delivery": folder_name("file_name"), "part": F.expr(f"(line_no - 1) div {lines_per_part}")})
+        .withColumns({"previous": previous, "header_line": F.expr(f"greatest(part * {lines_per_part}, 1)")})
         .sortWithinPartitions("delivery", "part", "line_no")
-        .drop("line_no")
+        .selectExpr("delivery", "part", f"{text} AS value")
         .write.mode("append")
         .partitionBy("delivery", "part")
         .option("maxRecordsPerFile", 0)

@@ -3,9 +3,11 @@
 A table has one writer at a time. Readers do not see a snapshot, so they should wait for a write to finish.
 """
 
+import math
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +15,18 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tillsift.common.files import Folder, without_globbing
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import gather_for_writing
+from tillsift.common.skew import gather_for_writing, shuffle_partitions
+from tillsift.functions.text import string_literal
 from tillsift.functions.times import date_of
 from tillsift.schema import BRONZE, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER
 
 # Partitions are named by their dates; None is the partition of the rows without one.
 Dates = Collection[date | None]
 
-# Called with the new content of some partitions, before the table changes.
-BeforePublish = Callable[[DataFrame, Dates], None]
+# Called with the rows that are about to be stored, before the table changes.
+BeforePublish = Callable[[DataFrame], None]
+
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -38,6 +43,7 @@ class DatedTable:
         self.path = self.folder.path
         self.schema = StructType([*schema, StructField(date_column, DateType())])
         self.date_column = date_column
+        self.catalog_name: str | None = None
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -47,6 +53,23 @@ class DatedTable:
         if not self.exists():
             self._no_rows().write.parquet(self._partition_path(None))
 
+    def register(self, name: str) -> None:
+        """Enter the table in the session's catalog, where it shows every later write. It is created if missing.
+
+        The name is taken over from another external table, whose files stay, but from no other kind of table.
+        """
+        self.create()
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"the name {name} is in use")
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet"
+            f" PARTITIONED BY ({self.date_column}) LOCATION {string_literal(self.path)}"
+        )
+        self.catalog_name = name
+        self._announce()
+
     def read(self) -> DataFrame:
         """All stored rows. A filter on the date column skips the folders of other dates."""
         return self._read(self.path)
@@ -64,8 +87,23 @@ class DatedTable:
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(without_globbing(path))
 
+    def _announce(self) -> None:
+        if self.catalog_name:
+            self.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
+
+    def _partition(self, day: date | None) -> str:
+        return f"{self.date_column}={day.isoformat() if day else _NO_DATE}"
+
     def _partition_path(self, day: date | None) -> str:
-        return f"{self.path}/{self.date_column}={day.isoformat() if day else '__HIVE_DEFAULT_PARTITION__'}"
+        return f"{self.path}/{self._partition(day)}"
+
+    def _partitions(self) -> list[str]:
+        """The names of the partition folders. A folder that holds anything else is not ours to change."""
+        names = self.folder.names()
+        foreign = [name for name in names if not name.startswith(f"{self.date_column}=")]
+        if foreign:
+            raise ValueError(f"refusing to overwrite {self.path}: {foreign[0]!r} is not a partition of this table")
+        return names
 
     def _no_rows(self) -> DataFrame:
         columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema[:-1])
@@ -74,21 +112,97 @@ class DatedTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(self.date_column)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        foreign = [name for name in self.folder.names() if not name.startswith(f"{self.date_column}=")]
-        if foreign:
-            raise ValueError(f"refusing to overwrite {self.path}: {foreign[0]!r} is not a partition of this table")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 
-    def _overwrite_dates(self, stored_rows: DataFrame, dates: Dates) -> None:
-        emptied = set(dates) - distinct_dates(stored_rows, self.date_column)
-        self._overwrite(stored_rows, "dynamic")
+class SummaryTable(DatedTable):
+    """Aggregates per date. They can be derived again at any time, so a write is repaired by repeating it."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Overwrite the whole table."""
+        self._overwrite(rows.hint("rebalance", self.date_column), "static")
+
+    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
+        """Make `rows` the content of the partitions `dates`, emptying those that get no row."""
+        rows = checkpoint(rows.hint("rebalance", self.date_column))
+        self._overwrite(rows, "dynamic")
         # A dynamic overwrite skips a partition that gets no row, which would leave its old rows in place.
-        for day in emptied:
+        for day in set(dates) - distinct_dates(rows, self.date_column):
             self._no_rows().write.mode("overwrite").parquet(self._partition_path(day))
 
+    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        self._partitions()
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+
+class StagedTable(DatedTable):
+    """A table whose rows must survive a failed write.
+
+    New files are written once, beside the table and in its layout. Only when all are there is the exchange noted and
+    carried out by renaming, so `recover` can finish it. Nothing is deleted: replaced partitions go to `_replaced/`,
+    which readers do not see and which its owner may clear at any time between writes.
+    """
+
+    _JOURNAL = "_journal.json"
+
+    def create(self) -> None:
+        """Make the table unless it exists, and finish any write that was interrupted."""
+        super().create()
+        self.recover()
+
+    def recover(self) -> None:
+        """Publish the staged files that the journal names, if any. Call this before deriving changes."""
+        entry = self.folder.read_note(self._JOURNAL)
+        if entry:
+            self._publish(entry["stage"], entry["replaced"])
+            self.folder.write_note(self._JOURNAL, None)
+            self._announce()
+
+    def file_counts(self) -> dict[date | None, int]:
+        """The number of data files of each date."""
+        days = {name: name.partition("=")[2] for name in self._partitions()}
+        return {None if day == _NO_DATE else date.fromisoformat(day): self._files_in(name) for name, day in days.items()}
+
+    def compact(self, target_bytes: int) -> Dates:
+        """Rewrite, and return, the dates that have more files than their size needs at `target_bytes` a file."""
+        self.recover()
+        counts = self.file_counts()
+        needed = {day: math.ceil((self.folder / self._partition(day)).size() / target_bytes) for day in counts}
+        crowded = {day: files for day, files in needed.items() if counts[day] > files}
+        if crowded:
+            allowed = ", ".join(f"'{day or ''}', {files}" for day, files in crowded.items())
+            place = "xxhash64(_metadata.file_path, _metadata.row_index)"
+            file_no = F.expr(f"pmod({place}, map({allowed})[coalesce(string({self.date_column}), '')])")
+            rows = self.read_dates(crowded).withColumn("file_no", file_no)
+            tasks = max(shuffle_partitions(rows), sum(crowded.values()) // 4)
+            self._exchange(rows.repartition(tasks, self.date_column, "file_no"), list(map(self._partition, crowded)))
+        return set(crowded)
+
+    def _files_in(self, partition: str) -> int:
+        return (self.folder / partition).count("*.parquet")
+
+    def _exchange(self, rows: DataFrame, replaced: list[str], before_publish: BeforePublish | None = None) -> None:
+        """Take out the partitions `replaced` and add `rows`, which may be derived from them."""
+        with self.folder.new_work_folder("_staged") as path:
+            self._writer(rows).option("maxRecordsPerFile", 0).parquet(f"{path}/rows")
+            if before_publish:
+                before_publish(self._read(f"{path}/rows"))
+            self.folder.write_note(self._JOURNAL, {"stage": path.rpartition("/")[2], "replaced": replaced})
+            self.recover()
+
+    def _publish(self, stage: str, replaced: list[str]) -> None:
+        retired, new = self.folder / "_replaced" / stage.removeprefix("_staged-"), self.folder / stage / "rows"
+        if replaced:
+            retired.create()
+        # A retired folder, even an empty one, also says that whatever is now in its place is new.
+        for name in set(replaced) - set(retired.names()):
+            if (old := self.folder / name).exists():
+                old.move_into(retired / name)
+            else:
+                (retired / name).create()
+        for name in new.names():
+            (new / name).move_into(self.folder / name)
+
 
-class BronzeTable(DatedTable):
+class BronzeTable(StagedTable):
     """The append-only table of raw rows, partitioned by ingestion date. Each row remembers the load that added it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -98,6 +212,15 @@ class BronzeTable(DatedTable):
         """All rows, in just the eight delivered columns."""
         return self.read().select(*BRONZE_COLUMNS)
 
+    def appends(self, load_id: str | None = None) -> set[str]:
+        """The marks that every attempt to append, or every one of a load, has left before and after it wrote."""
+        return {mark for mark in (self.folder / "_appends").names() if load_id in (None, mark.partition("@")[2])}
+
+    def rows_of(self, appends: Collection[str]) -> DataFrame:
+        """The raw rows of the loads that left these marks. Parquet's statistics skip the files of other loads."""
+        loads = sorted({mark.partition("@")[2] for mark in appends})
+        return self.read().where(F.col("load_id").isin(loads)).select(*BRONZE_COLUMNS)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows` exactly as they are; stored files are never touched.
 
@@ -106,7 +229,9 @@ class BronzeTable(DatedTable):
         """
         if sorted(rows.dtypes) != sorted((field.name, field.dataType.simpleString()) for field in BRONZE):
             raise ValueError(f"Bronze takes {BRONZE.simpleString()}, not {rows.schema.simpleString()}")
-        rows = rows.select(*BRONZE_COLUMNS, F.lit(load_id).cast("string").alias("load_id"))
+        self.recover()
+        load = load_id or f"append-{uuid4().hex}"
+        rows = rows.select(*BRONZE_COLUMNS, F.lit(load).alias("load_id"))
         if load_id is not None:
             note = f"_loads/{load_id}.json"
             if self.folder.read_note(note) is None:
@@ -114,24 +239,18 @@ class BronzeTable(DatedTable):
             else:
                 rows = checkpoint(rows.exceptAll(self.read().where(F.col("load_id") == load_id).select(*rows.columns)))
         dated = rows.withColumn(self.date_column, date_of("ingestion_time"))
-        # Under the default attempt number, the commit would also publish the files that a killed append left behind.
         writer = self._writer(gather_for_writing(dated, self.date_column)).mode("append")
+        self._mark(load)
+        # Under the default attempt number, the commit would also publish the files that a killed append left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(self.path)
+        self._mark(load)
+        self._announce()
 
-
-class SummaryTable(DatedTable):
-    """Aggregates per date. They can be derived again at any time, so a write is repaired by repeating it."""
-
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole table."""
-        self._overwrite(rows.hint("rebalance", self.date_column), "static")
-
-    def replace_dates(self, rows: DataFrame, dates: Dates) -> None:
-        """Make `rows` the content of the partitions `dates`, emptying those that get no row."""
-        self._overwrite_dates(checkpoint(rows.hint("rebalance", self.date_column)), dates)
+    def _mark(self, load_id: str) -> None:
+        self.folder.write_bytes(f"_appends/{uuid4().hex[:12]}@{load_id}", b"")
 
 
-class SilverTable(DatedTable):
+class SilverTable(StagedTable):
     """One judged row per transaction, partitioned by event date and clustered by store and validity.
 
     Besides the Silver columns it stores `raw_quantity` and `raw_unit_price`, so that a later version can be compared
@@ -140,7 +259,7 @@ class SilverTable(DatedTable):
     Writing sorts rows but does not shuffle them. They should either come from `cluster`, or straight from this table.
     """
 
-    _JOURNAL = "_journal.json"
+    _FILES = "_files.json"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, StructType([*SILVER, *RAW_NUMBERS]), "transaction_date")
@@ -158,32 +277,31 @@ class SilverTable(DatedTable):
         return self.read_period(first, last).where((F.col("store_id") == store_id) & F.col("is_valid"))
 
     def replace(self, rows: DataFrame) -> None:
-        """Overwrite the whole table, leaving no date of the old one behind."""
-        self._overwrite(self._dated(rows), "static")
+        """Replace the whole table, leaving no date of the old one behind. If `rows` fail, the old table stays."""
+        self.recover()
+        self._exchange(self._dated(rows), sorted({*self._partitions(), *(self.folder.read_note(self._FILES) or ())}))
 
     def replace_dates(self, rows: DataFrame, dates: Dates, before_publish: BeforePublish | None = None) -> None:
-        """Make `rows`, which may be derived from this table, the content of the partitions `dates`.
+        """Empty the partitions `dates` and add `rows`, which may be derived from them. Other dates keep their files.
 
-        Overwriting folders is not atomic, so the new content is staged and entered in a journal first; `recover` can
-        then finish what a failure interrupted. `before_publish` gets the staged rows while the table is still
-        unchanged. That is the safe moment to update tables derived from them: if it fails, a rerun finds the same
-        changes again.
+        `before_publish` gets the staged rows while the table is still unchanged. That is the safe moment to update
+        tables derived from them: if it fails, a rerun finds the same changes again.
         """
-        with self.folder.new_work_folder("_staged") as stage:
-            self._dated(rows).write.parquet(f"{stage}/rows")
-            if before_publish:
-                before_publish(self._read(f"{stage}/rows"), dates)
-            entry = {"stage": stage.rpartition("/")[2], "dates": [day and day.isoformat() for day in dates]}
-            self.folder.write_note(self._JOURNAL, entry)
-            self.recover()
-
-    def recover(self) -> None:
-        """Publish the staged content that the journal names, if any. Call this before deriving changes."""
-        entry = self.folder.read_note(self._JOURNAL)
-        if entry:
-            dates = [day and date.fromisoformat(day) for day in entry["dates"]]
-            self._overwrite_dates(self._read(f"{self.path}/{entry['stage']}/rows"), dates)
-            self.folder.write_note(self._JOURNAL, None)
+        self._exchange(self._dated(rows), list(map(self._partition, dates)), before_publish)
+
+    def is_intact(self) -> bool:
+        """False if a partition has not as many files as the writes to this table have left in it."""
+        return self.folder.read_note(self._FILES) == {name: self._files_in(name) for name in self._partitions()}
+
+    def _publish(self, stage: str, replaced: list[str]) -> None:
+        expected = self.folder.read_note(f"{stage}/{self._FILES}")
+        if expected is None:
+            known, staged = self.folder.read_note(self._FILES) or {}, (self.folder / stage / "rows").names()
+            expected = {name: known[name] for name in known.keys() - replaced}
+            expected |= {name: expected.get(name, 0) + self._files_in(f"{stage}/rows/{name}") for name in staged}
+            self.folder.write_note(f"{stage}/{self._FILES}", expected)
+        super()._publish(stage, replaced)
+        self.folder.write_note(self._FILES, expected)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.date_column, date_of("transaction_time"))

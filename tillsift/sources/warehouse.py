@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillsift.common.files import Folder, without_globbing
 from tillsift.common.scratch import scratch_folder
+from tillsift.functions.text import string_literal
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.sources.tables import BronzeTable, SilverTable, SummaryTable
 
@@ -45,6 +46,13 @@ class Warehouse:
         self.bronze.read().createOrReplaceTempView("bronze_transactions")
         self.silver.read().createOrReplaceTempView("silver_transactions")
 
+    def name_tables(self, namespace: str = "retail") -> None:
+        """Enter both layers in the session's catalog, under the names of the views, where they follow every write."""
+        location = string_literal(self.folder("catalog").path)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+        self.bronze.register(f"{namespace}.bronze_transactions")
+        self.silver.register(f"{namespace}.silver_transactions")
+
     def path(self, name: str) -> str:
         """Where the table `name` lies. A name may have several parts, but cannot lead out of the warehouse."""
         if {"", ".", ".."} & set(name.split("/")):

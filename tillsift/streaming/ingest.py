@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.plans.ingest import MALFORMED_LINES
-from tillsift.sources.csv_batches import malformed_records, stream_lines, to_records, well_formed_rows
+from tillsift.plans.ingest import MALFORMED_LINES, reserve_landing
+from tillsift.sources.csv_batches import malformed_records, parsed_files, stream_lines, well_formed_rows
 from tillsift.sources.warehouse import Warehouse
 from tillsift.streaming.runner import start
 
@@ -17,9 +17,11 @@ def load_as_delivered(warehouse: Warehouse, landing: str, every: str | None = No
 
     def load(lines: DataFrame, piece: int) -> None:
         load_id = f"stream-{piece:08d}"
-        records = to_records(lines)
-        warehouse.save(f"{MALFORMED_LINES}/load_id={load_id}", malformed_records(records).hint("rebalance"))
-        warehouse.bronze.append(well_formed_rows(records), load_id)
+        with parsed_files(lines) as files:
+            records = files.records()
+            warehouse.save(f"{MALFORMED_LINES}/load_id={load_id}", malformed_records(records).hint("rebalance"))
+            warehouse.bronze.append(well_formed_rows(records), load_id)
 
+    reserve_landing(warehouse, landing, "streaming")
     warehouse.bronze.create()
     return start(warehouse, "bronze", stream_lines(warehouse.spark, landing), load, every)

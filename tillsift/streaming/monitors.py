@@ -1,11 +1,9 @@
 """Running aggregates over a stream of raw rows: quality per store and hour, and alerts on repeated ids.
 
-Neither sets a watermark, because a replay can come any time after its original and must still count. Each piece
-publishes only what it changed, into a partition of its own; the readers take the latest entry for every key.
+Neither sets a watermark, because a replay can come any time after its original and must still count. So both keep
+their state on disk, and each piece publishes only what it changed.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +14,7 @@ from tillsift.operators.monitoring import misses_thresholds, quality_counts
 from tillsift.operators.silver import judge
 from tillsift.schema import KEY, PAYLOAD
 from tillsift.sources.warehouse import Warehouse
+from tillsift.streaming.piece_log import PieceLog
 from tillsift.streaming.runner import start, state_on_disk, stream_bronze
 
 QUALITY_WINDOWS = "quality_windows"
@@ -31,18 +30,20 @@ _ALERT_SCHEMA = (
 )
 
 
-def _publish_changes(warehouse: Warehouse, name: str, aggregate: DataFrame, every: str | None) -> StreamingQuery:
-    def publish(changed: DataFrame, piece: int) -> None:
-        warehouse.save(f"{name}/piece={piece}", changed)
+def _windows(warehouse: Warehouse) -> PieceLog:
+    return PieceLog(warehouse, QUALITY_WINDOWS, _WINDOW_SCHEMA, ["store_id", "window_start"])
+
 
-    warehouse.folder(name).create()
-    return start(warehouse, name, aggregate, publish, every, output_mode="update")
+def _alerts(warehouse: Warehouse) -> PieceLog:
+    return PieceLog(warehouse, REPLAY_ALERTS, _ALERT_SCHEMA, [KEY])
 
 
-def _latest_entries(warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    entries = warehouse.load(name, f"{schema}, piece bigint")
-    values = [column for column in entries.columns if column not in (*keys, "piece")]
-    return entries.groupBy(*keys).agg(F.max_by(F.struct(*values), "piece").alias("latest")).select(*keys, "latest.*")
+def _publish_changes(log: PieceLog, aggregate: DataFrame, every: str | None) -> StreamingQuery:
+    def publish(changed: DataFrame, piece: int) -> None:
+        log.add(piece, changed)
+
+    with state_on_disk(log.warehouse.spark):
+        return start(log.warehouse, log.name, aggregate, publish, every, output_mode="update")
 
 
 def watch_quality(warehouse: Warehouse, bronze_path: str, every: str | None = None) -> StreamingQuery:
@@ -53,12 +54,12 @@ def watch_quality(warehouse: Warehouse, bronze_path: str, every: str | None = No
         .agg(*quality_counts())
         .withColumn("breached", misses_thresholds(warehouse.policy))
     )
-    return _publish_changes(warehouse, QUALITY_WINDOWS, windows, every)
+    return _publish_changes(_windows(warehouse), windows, every)
 
 
 def current_quality_windows(warehouse: Warehouse) -> DataFrame:
     """Every window that `watch_quality` has published, with its latest counts."""
-    return _latest_entries(warehouse, QUALITY_WINDOWS, _WINDOW_SCHEMA, ["store_id", "window_start"])
+    return _windows(warehouse).current()
 
 
 def watch_replays(warehouse: Warehouse, bronze_path: str, every: str | None = None) -> StreamingQuery:
@@ -79,10 +80,9 @@ def watch_replays(warehouse: Warehouse, bronze_path: str, every: str | None = No
         )
         .where("sightings > 1")
     )
-    with state_on_disk(warehouse.spark):
-        return _publish_changes(warehouse, REPLAY_ALERTS, alerts, every)
+    return _publish_changes(_alerts(warehouse), alerts, every)
 
 
 def current_replay_alerts(warehouse: Warehouse) -> DataFrame:
     """The latest alert that `watch_replays` has raised for each id."""
-    return _latest_entries(warehouse, REPLAY_ALERTS, _ALERT_SCHEMA, [KEY])
+    return _alerts(warehouse).current()

@@ -2,7 +2,7 @@
 
 The job keeps books. Each piece adds its new winners to a ledger, credits their amounts, and takes back the amounts
 of the winners that they replace. A piece reads only what earlier pieces wrote and overwrites only its own
-partitions, so it can be run twice, and nothing that is stored is ever rewritten.
+partitions, so it can be run twice. Of the ledger it reads the ids, and whole versions only where its own ids lie.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillsift.functions.numbers import money
-from tillsift.operators.changes import replaced_versions
+from tillsift.operators.changes import places_holding, replaced_versions
 from tillsift.operators.silver import judge
 from tillsift.operators.versions import unpack
 from tillsift.policy import QualityPolicy
 from tillsift.schema import BRONZE, KEY, VERSION_ORDER
 from tillsift.sources.warehouse import Warehouse
+from tillsift.streaming.piece_log import PieceLog
 from tillsift.streaming.runner import start, stream_bronze
 
 TOTALS = "store_revenue/totals"
@@ -25,9 +26,7 @@ _BALANCES = "store_revenue/balances"
 
 _TOTALS_SCHEMA = "store_id string, total_revenue double, valid_transaction_count bigint"
 _BALANCE_SCHEMA = "store_id string, outsized double, sales long, priced_sales long, amount decimal(38,8), piece long"
-_LEDGER_SCHEMA = (
-    StructType([BRONZE[KEY]]).add("new", StructType([BRONZE[name] for name in VERSION_ORDER])).add("piece", "long")
-)
+_LEDGER_SCHEMA = f"{KEY} string, new {StructType([BRONZE[name] for name in VERSION_ORDER]).simpleString()}"
 
 
 def _postings(changes: DataFrame, policy: QualityPolicy) -> DataFrame:
@@ -65,15 +64,17 @@ def _totals(balances: DataFrame) -> DataFrame:
 
 def track_store_revenue(warehouse: Warehouse, bronze_path: str, every: str | None = None) -> StreamingQuery:
     """After every piece of the raw rows below `bronze_path`, publish the revenue per store of all rows so far."""
+    ledger = PieceLog(warehouse, _LEDGER, _LEDGER_SCHEMA, [KEY])
 
     def post(rows: DataFrame, piece: int) -> None:
-        earlier_winners = unpack(warehouse.load(_LEDGER, _LEDGER_SCHEMA).where(f"piece < {piece}"), "new")
-        changes = warehouse.save(f"{_LEDGER}/piece={piece}", replaced_versions(earlier_winners, rows))
+        earlier = ledger.entries(piece)
+        holding = [row.piece for row in places_holding(earlier, rows, "piece").collect()]
+        changes = ledger.add(piece, replaced_versions(unpack(earlier.where(F.col("piece").isin(holding)), "new"), rows))
         opening = warehouse.load(_BALANCES, _BALANCE_SCHEMA).where(f"piece = {piece - 1}").drop("piece")
         closing = _balances(opening.unionByName(_postings(changes, warehouse.policy)))
         warehouse.save(TOTALS, _totals(warehouse.save(f"{_BALANCES}/piece={piece}", closing)))
 
-    for table in (_LEDGER, _BALANCES, TOTALS):
+    for table in (_BALANCES, TOTALS):
         warehouse.folder(table).create()
     return start(warehouse, "store_revenue", stream_bronze(warehouse.spark, bronze_path), post, every)
 
