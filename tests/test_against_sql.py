@@ -44,7 +44,9 @@ def results(request, settings):
     """The selected cases, run several at a time: on inputs this small, one query cannot keep the cores busy."""
 
     def run(name, setting):
-        return QUERIES[name][0](*settings[setting]).drop(AUDIT_STAMP).toArrow()
+        # The sessions share one catalog, in which cases that run at once must not use the same names.
+        options = {"namespace": f"retail_{setting}"} if name == "named_tables" else {}
+        return QUERIES[name][0](*settings[setting], **options).drop(AUDIT_STAMP).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

@@ -6,10 +6,12 @@ import pytest
 
 from tests.support import physical_plan
 from tillsift.operators import revenue
+from tillsift.operators.changes import places_holding
+from tillsift.plans.silver import merge_changes
 from tillsift.queries import audit, loading, monitoring, profiling, replays, silver
 from tillsift.queries import revenue as revenue_queries
 from tillsift.sources.csv_batches import reject_report
-from tillsift.sources.datasets import read_file_lines
+from tillsift.sources.datasets import read_file_lines, read_incoming
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,6 @@ def data_dir(sample_data):
     [
         silver.silver_build,
         silver.silver_as_of,
-        profiling.duplicate_keys,
         profiling.batch_quality,
         monitoring.invalid_by_reason,
         monitoring.reconcile_batches,
@@ -67,3 +68,14 @@ def test_counting_bronze_partitions_reads_no_column(spark, data_dir):
 
 def test_each_line_is_parsed_once(spark, data_dir):
     assert physical_plan(reject_report(read_file_lines(spark, data_dir))).count("from_csv(") == 1
+
+
+def test_batches_are_listed_only_for_repeated_ids(spark, data_dir):
+    assert re.search(r"(?s)collect_list.*BroadcastHashJoin.*LeftSemi", physical_plan(profiling.duplicate_keys(spark, data_dir)))
+
+
+def test_a_merge_locates_by_id_alone_and_reads_whole_rows_of_few_dates(spark, data_dir):
+    warehouse, incoming = silver.warehouse_with_silver(spark, data_dir), read_incoming(spark, data_dir)
+    locating = physical_plan(places_holding(warehouse.silver.read(), incoming, "transaction_date"))
+    assert set(re.findall(r"ReadSchema: (\S+)", locating)) == {"struct<transaction_id:string>"}
+    assert re.search(r"raw_quantity.*PartitionFilters: \[\(?transaction_date", physical_plan(merge_changes(warehouse, incoming)))

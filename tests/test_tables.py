@@ -10,6 +10,8 @@ from tests.support import Sale, after, bag, data_files, partitions, raw, tuples
 from tillsift.common.scratch import scratch_folder, shared_folder
 from tillsift.plans.reports import extract_invalid_records
 from tillsift.plans.silver import merge_into_silver, rebuild_silver
+from tillsift.queries.upkeep import compact_tables
+from tillsift.sources.datasets import read_bronze
 
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -115,3 +117,20 @@ def test_a_cluster_uses_the_configured_checkpoint_folder_and_no_other():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_named_tables_follow_a_merge_that_empties_a_date(spark, warehouse):
+    rebuild_silver(warehouse, raw(spark, [Sale("a", sold=after(days=-1))]))
+    warehouse.name_tables("shop")
+    assert tuples(spark.sql("SELECT transaction_date FROM shop.silver_transactions")) == [(date(2024, 3, 4),)]
+    merge_into_silver(warehouse, raw(spark, [Sale("a", sold=None, batch="b2")]))
+    assert tuples(spark.sql("SELECT transaction_date FROM shop.silver_transactions")) == [(None,)]
+    assert not spark.catalog.getTable("shop.bronze_transactions").isTemporary
+
+
+def test_compacting_the_sample_leaves_one_file_per_date_and_every_row(spark, sample_data):
+    bronze = read_bronze(spark, str(sample_data / "sf0.001"))
+    totals = compact_tables(spark, str(sample_data / "sf0.001")).groupBy("layer")
+    assert bag(totals.agg(F.sum("row_count"), F.max("files_before") >= 4, F.max("files_after"))) == bag(
+        [("bronze", bronze.count(), True, 1), ("silver", bronze.select("transaction_id").distinct().count(), True, 1)]
+    )

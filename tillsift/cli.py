@@ -24,7 +24,8 @@ from tillsift.operators import (
     trends,
 )
 from tillsift.plans.refresh import refresh, refresh_by_merging, run_all
-from tillsift.plans.silver import backfill_silver
+from tillsift.plans.silver import backfill_silver, withdraw_batches
+from tillsift.plans.upkeep import TARGET_FILE_BYTES, compact_tables
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.session import build_session
 from tillsift.sources import datasets
@@ -77,6 +78,7 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
     "transaction_anomaly_scores": (anomalies.transaction_anomaly_scores, ["silver", "products"]),
     "transaction_history": (replays.transaction_history, ["bronze"]),
     "unpriced_revenue_estimate": (prices.unpriced_revenue_estimate, ["silver"]),
+    "validation_results": (profiling.validation_results, ["bronze"]),
 }
 
 STREAMS = {
@@ -91,13 +93,13 @@ _DATA_TABLES = {"stores": datasets.read_stores, "products": datasets.read_produc
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> int:
-    result = run_all(warehouse, options.landing, options.merge)
+    result = run_all(warehouse, options.landing, options.merge, options.multiline)
     result.gate.checks.show(truncate=False)
     return 0 if result.gate.passed else GATE_FAILED
 
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    (refresh_by_merging if options.merge else refresh)(warehouse, options.landing)
+    (refresh_by_merging if options.merge else refresh)(warehouse, options.landing, options.multiline)
 
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -105,6 +107,15 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"rewrote {len(dates)} dates")
 
 
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    print(f"changed {len(withdraw_batches(warehouse, options.batches))} dates")
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    for layer, dates in compact_tables(warehouse, options.file_bytes).items():
+        print(f"rewrote {len(dates)} dates of {layer}")
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     def read(table: str) -> DataFrame:
         if table not in _DATA_TABLES:
@@ -147,6 +158,12 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (run, update):
         subparser.add_argument("landing", help="the folder of delivered CSV files")
         subparser.add_argument("--merge", action="store_true", help="merge into Silver instead of rebuilding it")
+        subparser.add_argument("--multiline", action="store_true", help="let quoted fields hold line breaks")
+
+    withdraw = command("withdraw", _withdraw, "take batches out of Silver and restore the versions that they replaced")
+    withdraw.add_argument("batches", nargs="+", help="values of source_batch")
+    compact = command("compact", _compact, "combine the small files of Bronze and Silver")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size that files should have")
 
     backfill = command("backfill", _backfill, "judge a range of event dates again from Bronze")
     export = command("export", _export, "write a range of ingestion dates from Bronze as CSV batches")

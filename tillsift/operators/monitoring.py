@@ -1,6 +1,7 @@
 """Standing reports on Silver, its reconciliation with Bronze, and the quality gate.
 
 Invalid rows count in all of them. Where two tables are compared, their counts are stacked and summed, not joined.
+There, Bronze may also be given already counted, with the name of its count as `weight`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,10 +30,10 @@ def misses_thresholds(policy: QualityPolicy = DEFAULT_POLICY) -> Column:
     return too_late | reaches_percentage("invalid_rows", "total_rows", policy.invalid_pct_limit)
 
 
-def _both_layers(bronze: DataFrame, silver: DataFrame, *keys: str) -> DataFrame:
-    """The `keys` of Bronze rows stacked on whole Silver rows, told apart by `in_silver`."""
-    return bronze.selectExpr(*keys, "false AS in_silver").unionByName(
-        silver.withColumn("in_silver", F.lit(True)), allowMissingColumns=True
+def _both_layers(bronze: DataFrame, silver: DataFrame, *keys: str, weight: str) -> DataFrame:
+    """The `keys` of Bronze rows, each worth `weight` `bronze_rows`, stacked on whole rows that are `in_silver`."""
+    return bronze.selectExpr(*keys, f"{weight} AS bronze_rows", "false AS in_silver").unionByName(
+        silver.withColumns({"bronze_rows": F.lit(0), "in_silver": F.lit(True)}), allowMissingColumns=True
     )
 
 
@@ -79,10 +80,10 @@ def freshness_distribution(silver: DataFrame) -> DataFrame:
     )
 
 
-def silver_summary(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def silver_summary(bronze: DataFrame, silver: DataFrame, weight: str = "1") -> DataFrame:
     """One row: the sizes of both layers, the rows that deduplication removed, and both late rates."""
-    counts = _both_layers(bronze, silver).selectExpr(
-        "count_if(NOT in_silver) AS total_bronze_rows",
+    counts = _both_layers(bronze, silver, weight=weight).selectExpr(
+        "coalesce(sum(bronze_rows), 0) AS total_bronze_rows",
         "count_if(in_silver) AS total_silver_rows",
         "count_if(is_late) AS late_rows",
         "count_if(is_significantly_late) AS significantly_late_rows",
@@ -103,13 +104,13 @@ def reconcile_totals(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return silver_summary(bronze, silver).select("total_bronze_rows", "total_silver_rows", "removed_duplicate_rows")
 
 
-def layer_counts(bronze: DataFrame, silver: DataFrame, key: str) -> DataFrame:
+def layer_counts(bronze: DataFrame, silver: DataFrame, key: str, weight: str = "1") -> DataFrame:
     """Per value of `key`, null included: Bronze, Silver, late and valid rows, and the revenue of the valid ones."""
     return (
-        _both_layers(bronze, silver, key)
+        _both_layers(bronze, silver, key, weight=weight)
         .groupBy(key)
         .agg(
-            F.expr("count_if(NOT in_silver) AS bronze_rows"),
+            F.expr("sum(bronze_rows) AS bronze_rows"),
             F.expr("count_if(in_silver) AS silver_rows"),
             F.expr("count_if(is_late) AS late_rows"),
             F.expr("count_if(is_valid) AS valid_rows"),
@@ -118,14 +119,14 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, key: str) -> DataFrame:
     )
 
 
-def reconcile_batches(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def reconcile_batches(bronze: DataFrame, silver: DataFrame, weight: str = "1") -> DataFrame:
     """Bronze and Silver rows per batch. A removed row is charged to its own batch, not to the winner's.
 
     A batch that cannot be traced into Silver, because none of its rows survived or because it has no name, shows
     null instead of a count.
     """
     return (
-        layer_counts(bronze, silver, "source_batch")
+        layer_counts(bronze, silver, "source_batch", weight)
         .where("bronze_rows > 0")
         .withColumn("silver_rows", F.expr("CASE WHEN source_batch IS NOT NULL THEN nullif(silver_rows, 0) END"))
         .selectExpr("source_batch", "bronze_rows", "silver_rows", "bronze_rows - silver_rows AS removed_rows")
@@ -148,21 +149,17 @@ def quality_gate(bronze: DataFrame, silver: DataFrame, policy: QualityPolicy = D
 
     Rates are compared unrounded. An empty Silver has no rates and fails both of their checks.
     """
-    per_id = (
-        _both_layers(bronze, silver, KEY)
-        .groupBy(KEY)
-        .agg(
-            F.expr("bool_or(NOT in_silver) AS in_bronze"),
-            F.expr("count_if(in_silver) AS silver_rows"),
-            F.expr("count_if(is_late) AS late_rows"),
-            F.expr("count_if(NOT is_valid) AS invalid_rows"),
-        )
-    )
-    measured = per_id.selectExpr(
+    return gate_checks(bronze.select(KEY).distinct().selectExpr("1 AS bronze_ids"), silver, policy)
+
+
+def gate_checks(id_counts: DataFrame, silver: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The `quality_gate`, given terms that add up to the number of distinct `bronze_ids`."""
+    per_id = silver.groupBy(KEY).agg(*quality_counts()).withColumnRenamed("total_rows", "silver_rows")
+    measured = per_id.unionByName(id_counts, allowMissingColumns=True).selectExpr(
         "try_divide(100 * sum(late_rows), sum(silver_rows)) AS late_rate",
         "try_divide(100 * sum(invalid_rows), sum(silver_rows)) AS invalid_rate",
         "double(count_if(silver_rows > 1)) AS duplicate_ids",
-        "double(abs(coalesce(sum(silver_rows), 0) - count_if(in_bronze))) AS reconciliation_gap",
+        "double(abs(coalesce(sum(silver_rows), 0) - coalesce(sum(bronze_ids), 0))) AS reconciliation_gap",
     )
     checks = measured.selectExpr(
         f"""stack(4,

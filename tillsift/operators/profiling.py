@@ -1,14 +1,16 @@
 """Profiles of raw rows, taken before any cleaning. Repeats count like any other row."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillsift.common.skew import lookup_join
 from tillsift.functions.numbers import as_price, as_quantity, is_unusable, percentage
 from tillsift.functions.text import is_missing, missing_sql
 from tillsift.operators.silver import judge
+from tillsift.operators.versions import count_copies
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE, KEY
 
@@ -25,17 +27,29 @@ def _faults() -> Mapping[str, Column]:
     }
 
 
-def fault_rates(bronze: DataFrame, *names: str, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row: `total_rows`, then a count and a percentage for each named fault, or for all. One scan."""
+def fault_counts(bronze: DataFrame, *by: str, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per value of the columns `by`: `total_rows`, a count of each fault, and the `invalid_rows` of `batch_quality`."""
     faults = _faults()
-    names = names or tuple(faults)
-    counts = judge(bronze, policy).agg(
-        F.count("*").alias("total_rows"), *(F.count_if(faults[name]).alias(f"{name}_count") for name in names)
-    )
-    columns: list[str | Column] = ["total_rows"]
-    for name in names:
-        columns += [f"{name}_count", percentage(f"{name}_count", "total_rows").alias(f"{name}_pct")]
-    return counts.select(*columns)
+    is_invalid = faults["missing_product_id"] | faults["invalid_quantity"] | faults["invalid_unit_price"]
+    counts = (F.count_if(condition).alias(f"{name}_count") for name, condition in faults.items())
+    groups = judge(bronze, policy).groupBy(*by)
+    return groups.agg(F.count("*").alias("total_rows"), *counts, F.count_if(is_invalid).alias("invalid_rows"))
+
+
+def rates_of(counts: DataFrame, *names: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add up `fault_counts` per value of `by`, and give the count and percentage of each named fault, or of all."""
+    columns = [F.expr("coalesce(sum(total_rows), 0) AS total_rows")]
+    for name in names or _faults():
+        count = f"coalesce(sum({name}_count), 0)"
+        columns += [F.expr(count).alias(f"{name}_count"), percentage(count, "sum(total_rows)").alias(f"{name}_pct")]
+    return counts.groupBy(*by).agg(*columns)
+
+
+def fault_rates(
+    bronze: DataFrame, *names: str, by: Sequence[str] = (), policy: QualityPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """`total_rows`, then a count and a percentage for each named fault, or for all; overall or `by` columns."""
+    return rates_of(fault_counts(bronze, *by, policy=policy), *names, by=by)
 
 
 def missing_fields(bronze: DataFrame) -> DataFrame:
@@ -58,15 +72,25 @@ def very_late_arrivals(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY
     return fault_rates(bronze, "significantly_late", policy=policy)
 
 
-def duplicate_keys(bronze: DataFrame) -> DataFrame:
-    """Ids on more than one row, null included, with the batches that hold them; most frequent first.
+def repeated_ids(bronze: DataFrame) -> DataFrame:
+    """For each id on more than one row, null included, its `copies` in each `source_batch`.
 
-    An id's state is its set of batch names, which is part of the answer; its rows are only counted.
+    Nearly all ids occur once, so they are counted first, and batches are looked at only for the rest.
     """
+    repeated = count_copies(bronze.select(KEY)).where("copies > 1").select(KEY)
+    return count_copies(lookup_join(bronze.select(KEY, "source_batch"), repeated, [KEY], "left_semi"))
+
+
+def duplicate_keys(bronze: DataFrame) -> DataFrame:
+    """Ids on more than one row, null included, with the batches that hold them; most frequent first."""
+    return list_duplicates(repeated_ids(bronze))
+
+
+def list_duplicates(repeats: DataFrame) -> DataFrame:
+    """The report `duplicate_keys`, from `repeated_ids`."""
     return (
-        bronze.groupBy(KEY)
-        .agg(F.count("*").alias("duplicate_count"), F.collect_set("source_batch").alias("batches"))
-        .where("duplicate_count > 1")
+        repeats.groupBy(KEY)
+        .agg(F.sum("copies").alias("duplicate_count"), F.collect_list("source_batch").alias("batches"))
         .selectExpr(
             KEY,
             "duplicate_count",
@@ -76,49 +100,54 @@ def duplicate_keys(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _duplicate_rows(bronze: DataFrame) -> DataFrame:
+    """Terms that add up, per batch, to its rows with an id less those whose id is unique. This needs no join."""
+    identified = bronze.where(f"{KEY} IS NOT NULL")
+    per_id = identified.groupBy(KEY).agg(F.count("*").alias("copies"), F.max("source_batch").alias("source_batch"))
+    unique = per_id.where("copies = 1").selectExpr("source_batch", "-1 AS duplicate_rows")
+    return identified.selectExpr("source_batch", "1 AS duplicate_rows").unionByName(unique)
+
+
 def batch_quality(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """A scorecard per batch: its duplicate, invalid and late rows.
 
-    A row is a duplicate if its non-null id is on another row anywhere in Bronze, so originals count too. That is
-    every row with an id, less those whose id is unique, which avoids joining rows to their ids. Invalid here means
-    a missing product or an unusable number; ids and times are not checked.
+    A row is a duplicate if its non-null id is on another row anywhere in Bronze, so originals count too. Invalid here
+    means a missing product or an unusable number; ids and times are not checked.
     """
-    faults = _faults()
-    is_invalid = faults["missing_product_id"] | faults["invalid_quantity"] | faults["invalid_unit_price"]
-    rows = judge(bronze, policy).select(
-        "source_batch",
-        F.lit(1).alias("total_rows"),
-        F.expr(f"int({KEY} IS NOT NULL)").alias("duplicate_rows"),
-        is_invalid.alias("is_invalid"),
-        "is_late",
-    )
-    unique_ids = (
-        bronze.where(f"{KEY} IS NOT NULL")
-        .groupBy(KEY)
-        .agg(F.count("*").alias("copies"), F.max("source_batch").alias("source_batch"))
-        .where("copies = 1")
-        .selectExpr("source_batch", "-1 AS duplicate_rows")
-    )
+    return score_batches(fault_counts(bronze, "source_batch", policy=policy), _duplicate_rows(bronze))
+
+
+def score_batches(batch_faults: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The report `batch_quality`, from `fault_counts` by batch and terms that add up to each one's `duplicate_rows`."""
+    columns = [F.sum("total_rows").alias("total_rows")]
+    for name, term in (("duplicate", "duplicate_rows"), ("invalid", "invalid_rows"), ("late", "late_arriving_count")):
+        count = f"coalesce(sum({term}), 0)"
+        columns += [F.expr(count).alias(f"{name}_rows"), percentage(count, "sum(total_rows)").alias(f"{name}_rows_pct")]
+    terms = batch_faults.unionByName(duplicates, allowMissingColumns=True)
+    return terms.groupBy("source_batch").agg(*columns).orderBy("source_batch")
+
+
+def validation_results(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The figures on which a load is signed off, per batch and, marked by `is_total`, for all rows if there are any.
+
+    Each count stands alone, so a row may be in several. Duplicates are counted as in `batch_quality`.
+    """
+    terms = {
+        "total_rows": "total_rows",
+        "duplicate_rows": "duplicate_rows",
+        "invalid_quantity_rows": "invalid_quantity_count",
+        "invalid_unit_price_rows": "invalid_unit_price_count",
+        "missing_product_id_rows": "missing_product_id_count",
+        "late_rows": "late_arriving_count",
+        "significantly_late_rows": "significantly_late_count",
+    }
+    sums = (F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items())
     return (
-        rows.unionByName(unique_ids, allowMissingColumns=True)
-        .groupBy("source_batch")
-        .agg(
-            F.sum("total_rows").alias("total_rows"),
-            F.sum("duplicate_rows").alias("duplicate_rows"),
-            F.count_if("is_invalid").alias("invalid_rows"),
-            F.count_if("is_late").alias("late_rows"),
-        )
-        .select(
-            "source_batch",
-            "total_rows",
-            "duplicate_rows",
-            percentage("duplicate_rows", "total_rows").alias("duplicate_rows_pct"),
-            "invalid_rows",
-            percentage("invalid_rows", "total_rows").alias("invalid_rows_pct"),
-            "late_rows",
-            percentage("late_rows", "total_rows").alias("late_rows_pct"),
-        )
-        .orderBy("source_batch")
+        fault_counts(bronze, "source_batch", policy=policy)
+        .unionByName(_duplicate_rows(bronze), allowMissingColumns=True)
+        .rollup("source_batch")
+        .agg((F.grouping("source_batch") == 1).alias("is_total"), *sums)
+        .select("is_total", "source_batch", *terms)
     )
 
 

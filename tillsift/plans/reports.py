@@ -6,8 +6,12 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillsift.common.scratch import checkpoint
 from tillsift.operators import audit, monitoring, profiling, revenue, sketches
+from tillsift.plans.silver import not_withdrawn, withdrawn_batches
+from tillsift.schema import KEY
 from tillsift.sources.warehouse import Warehouse
 
 
@@ -37,20 +41,41 @@ def deliver(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> dict[str,
         return {name: future.result() for name, future in stored.items()}
 
 
-def _bronze_reports(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "bronze_profile": profiling.fault_rates(bronze, policy=warehouse.policy),
-        "duplicate_keys": profiling.duplicate_keys(bronze),
-        "batch_quality": profiling.batch_quality(bronze, warehouse.policy),
-    }
+@dataclass(frozen=True)
+class _BronzeCounts:
+    """The two small tables from which all standing reports take what they need of Bronze."""
+
+    batches: DataFrame
+    repeats: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, bronze: DataFrame) -> "_BronzeCounts":
+        batches = profiling.fault_counts(bronze, "source_batch", policy=warehouse.policy)
+        with ThreadPoolExecutor(1) as pool:
+            stored = pool.submit(inheritable_thread_target(warehouse.spark)(checkpoint), batches)
+            repeats = checkpoint(profiling.repeated_ids(bronze))
+            return cls(stored.result(), repeats)
+
+    def reports(self) -> dict[str, DataFrame]:
+        duplicates = self.repeats.where(f"{KEY} IS NOT NULL").selectExpr("source_batch", "copies AS duplicate_rows")
+        return {
+            "bronze_profile": profiling.rates_of(self.batches),
+            "duplicate_keys": profiling.list_duplicates(self.repeats),
+            "batch_quality": profiling.score_batches(self.batches, duplicates),
+        }
+
+    def id_counts(self) -> DataFrame:
+        """All rows, less all but one of each repeated id."""
+        surplus = self.repeats.groupBy(KEY).agg(F.expr("1 - sum(copies) AS bronze_ids")).drop(KEY)
+        return self.batches.selectExpr("total_rows AS bronze_ids").unionByName(surplus)
 
 
-def _silver_reports(bronze: DataFrame, silver: DataFrame) -> dict[str, DataFrame]:
+def _silver_reports(bronze: DataFrame, silver: DataFrame, weight: str = "1") -> dict[str, DataFrame]:
     return {
-        "silver_summary": monitoring.silver_summary(bronze, silver),
+        "silver_summary": monitoring.silver_summary(bronze, silver, weight),
         "late_rate_by_store": monitoring.late_rate_by_store(silver),
         "invalid_by_reason": monitoring.invalid_by_reason(silver),
-        "reconcile_batches": monitoring.reconcile_batches(bronze, silver),
+        "reconcile_batches": monitoring.reconcile_batches(bronze, silver, weight),
         "freshness_distribution": monitoring.freshness_distribution(silver),
         "revenue_by_store": revenue.revenue_by_store(silver),
     }
@@ -58,7 +83,7 @@ def _silver_reports(bronze: DataFrame, silver: DataFrame) -> dict[str, DataFrame
 
 def profile_bronze(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
     """Deliver `bronze_profile`, which has all fault rates side by side, `duplicate_keys` and `batch_quality`."""
-    return deliver(warehouse, _bronze_reports(warehouse, bronze))
+    return deliver(warehouse, _BronzeCounts.of(warehouse, bronze).reports())
 
 
 def monitor_silver(warehouse: Warehouse, bronze: DataFrame) -> dict[str, DataFrame]:
@@ -73,10 +98,16 @@ def check_quality(warehouse: Warehouse, bronze: DataFrame) -> GateVerdict:
 
 
 def deliver_all(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Deliver the reports of `profile_bronze`, `monitor_silver` and `check_quality` at once, from the stored tables."""
-    bronze, silver = warehouse.bronze.raw_rows(), warehouse.silver.read()
-    gate = {"quality_gate": monitoring.quality_gate(bronze, silver, warehouse.policy)}
-    return deliver(warehouse, _bronze_reports(warehouse, bronze) | gate | _silver_reports(bronze, silver))
+    """Deliver the reports of `profile_bronze`, `monitor_silver` and `check_quality` at once, from the stored tables.
+
+    The gate does not miss the ids of withdrawn batches.
+    """
+    counts, silver = _BronzeCounts.of(warehouse, warehouse.bronze.raw_rows()), warehouse.silver.read()
+    gate = {"quality_gate": monitoring.gate_checks(counts.id_counts(), silver, warehouse.policy)}
+    if withdrawn_batches(warehouse):
+        admitted = not_withdrawn(warehouse, warehouse.bronze.raw_rows())
+        gate = {"quality_gate": monitoring.quality_gate(admitted, silver, warehouse.policy)}
+    return deliver(warehouse, counts.reports() | gate | _silver_reports(counts.batches, silver, "total_rows"))
 
 
 def extract_invalid_records(warehouse: Warehouse, silver: DataFrame) -> DataFrame:

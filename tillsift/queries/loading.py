@@ -119,6 +119,18 @@ SELECT nullif(transaction_id, '') AS transaction_id, nullif(store_id, '') AS sto
 FROM incoming_transactions"""
 
 
+def bronze_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the history into a new Bronze through its CSV export; a second load of the same files adds nothing."""
+    warehouse, folder = Warehouse.temporary(spark), f"{scratch_folder(spark, 'export')}/batches"
+    csv_batches.export_batches(read_bronze(spark, data_dir), folder)
+    for _ in range(2):
+        load_deliveries(warehouse, folder, multiline=True)
+    return warehouse.bronze.raw_rows()
+
+
+BRONZE_EXPORT_RELOAD_SQL = CSV_BATCH_EXPORT_SQL.replace("incoming_transactions", "bronze_transactions")
+
+
 def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything on the delivered files and return, per store, the rows in each layer and the revenue."""
     warehouse = Warehouse.temporary(spark)

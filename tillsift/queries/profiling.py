@@ -96,6 +96,22 @@ FROM (SELECT *, count(transaction_id) OVER (PARTITION BY transaction_id) AS sigh
 GROUP BY source_batch"""
 
 
+def validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sign-off figures of every batch and of all together."""
+    return profiling.validation_results(read_bronze(spark, data_dir))
+
+
+VALIDATION_RESULTS_SQL = f"""
+SELECT grouping(source_batch) = 1 AS is_total, source_batch, count(*) AS total_rows,
+    {count_where("sightings > 1")} AS duplicate_rows,
+    {count_where(_FAULTS["invalid_quantity"])} AS invalid_quantity_rows,
+    {count_where(_FAULTS["invalid_unit_price"])} AS invalid_unit_price_rows,
+    {count_where(_FAULTS["missing_product_id"])} AS missing_product_id_rows,
+    {count_where("is_late")} AS late_rows, {count_where("is_significantly_late")} AS significantly_late_rows
+FROM (SELECT *, count(transaction_id) OVER (PARTITION BY transaction_id) AS sightings FROM {JUDGED_BRONZE})
+GROUP BY ROLLUP (source_batch) HAVING total_rows > 0"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct and dominant values of every column."""
     return profiling.column_profile(read_bronze(spark, data_dir))
