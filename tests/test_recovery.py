@@ -119,8 +119,8 @@ def test_silver_is_rebuilt_only_if_it_is_damaged_or_the_policy_changed(spark, wa
 
 
 def test_a_merge_that_lost_a_partition_while_publishing_can_be_run_again(spark, warehouse):
-    rebuild_silver(warehouse, raw(spark, FIRST))
-    delivery = [Sale("d"), Sale("b", ingested=after(days=2))]
+    rebuild_silver(warehouse, raw(spark, [*FIRST, Sale("e")]))
+    delivery = [Sale("d"), Sale("b", ingested=after(days=2)), Sale("e", batch="b2")]
     with stopping_at("sources.tables.SilverTable._publish"):
         merge_into_silver(warehouse, raw(spark, delivery))
     min(data_files(warehouse, "silver")).unlink()
