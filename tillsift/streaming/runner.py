@@ -11,7 +11,7 @@ from tillsift.schema import BRONZE, BRONZE_COLUMNS
 from tillsift.sources.warehouse import Warehouse
 
 # State that grows with the data belongs on disk, and only its changes should go to the checkpoint.
-# Counting its rows would cost a read for every write.
+# Counting its rows would cost a read for every write, and reserving space would cost megabytes per partition.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
