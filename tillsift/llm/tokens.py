@@ -14,7 +14,7 @@ from tillsift.llm.batches import portions, split_words
 # Token ids are stored as little-endian, unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 512
 _PROBE = " It's  a\tprobe,\r\n\n 12 3 ... ! naïve\x0b\x0cE ́ 字 字 "
 
@@ -31,7 +31,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
         if self._by_word:
             # No word holds a line break, so as a token of its own it can separate many words in one call.
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
@@ -41,7 +41,7 @@ class Encoder:
         for some in portions(texts):
             if self._by_word:
                 words, bounds = split_words(some)
-                ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+                ids = self._look_up(words.dictionary).take(words.indices)
                 nothing = pa.scalar(b"", pa.large_binary())
                 yield from pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids), nothing).to_pylist()
             else:
@@ -50,15 +50,24 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            ids = np.array(self._ids(b"\n".join(new).decode()), ID_TYPE)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct `words`."""
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words tend to be met early, so the older half is the one to keep.
+            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+        wanted_at, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, pa.array(self._encode_words(new), pa.large_binary())])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
+        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+            ids = np.array(self._ids(b"\n".join(some).decode()), ID_TYPE)
             breaks = [-1, *np.flatnonzero(ids == self._tokenizer.token_to_id("\n")).tolist(), len(ids)]
-            encoded = (ids[before + 1 : after].tobytes() for before, after in pairwise(breaks))
-            self._known.update(zip(new, encoded, strict=True))
-        return [self._known[word] for word in words]
+            yield from (ids[before + 1 : after].tobytes() for before, after in pairwise(breaks))
 
 
 @lru_cache(maxsize=1)
