@@ -50,11 +50,15 @@ def start(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep their state in RocksDB, unless the session has made its own choice."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def state_on_disk(spark: SparkSession, keep_loaded: bool = True) -> Iterator[None]:
+    """Let queries started in the block keep their state in RocksDB, unless the session has made its own choice.
+
+    Without `keep_loaded`, each task closes its store when it ends, which frees the memory for whatever runs next.
+    """
+    settings = _STATE_ON_DISK | ({} if keep_loaded else {"spark.sql.streaming.stateStore.unloadOnCommit": "true"})
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
