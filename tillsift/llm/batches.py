@@ -6,10 +6,24 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+from tillsift.common.shipping import ship_library
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PORTION_BYTES = 2 * 1024 * 1024
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has made its own choice, keep batches to 8 MB.
+
+    A batch is held several times over outside the heap, and with documents Spark's own limit is soon reached.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive items of these sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -19,7 +33,8 @@ def portions(texts: pa.Array) -> Iterator[pa.Array]:
     """`texts` in consecutive slices of a few megabytes, which bounds working memory. No text is cut."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // _PORTION_BYTES)) + 1
-    return (texts[first:stop] for first, stop in pairwise([0, *cuts, len(texts)]))
+    yield from (texts[first:stop] for first, stop in pairwise([0, *cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

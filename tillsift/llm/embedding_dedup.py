@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import scratch_table
-from tillsift.common.shipping import ship_library
 from tillsift.common.skew import lookup_join, shuffle_partitions
 from tillsift.functions.draws import uniform
+from tillsift.llm.batches import prepare_python_tasks
 from tillsift.llm.linking import components_of, deal_into_tiles, unite
 
 # Rounding must never keep a vector from a cell that needs it.
@@ -125,7 +125,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
-    ship_library(vectors.sparkSession)
+    prepare_python_tasks(vectors.sparkSession)
     usable = """vec_id IS NOT NULL AND label IS NOT NULL
         AND forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0)"""
     point = f"if({usable}, struct(concat(size(embedding), ':', string(label)) AS space, embedding AS vector), NULL)"

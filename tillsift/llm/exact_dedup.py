@@ -77,7 +77,7 @@ class StreamingDeduplicator:
         )
         for table in ("log", "collisions"):
             Folder(self.spark, f"{self.state_folder}/{table}").create()
-        with state_on_disk(self.spark):
+        with state_on_disk(self.spark, keep_loaded=every is not None):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def decisions(self) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
-from tillsift.common.shipping import ship_library
 from tillsift.common.skew import lookup_join
 from tillsift.functions.draws import uniform
+from tillsift.llm.batches import prepare_python_tasks
 from tillsift.llm.kneser_ney import CharacterModel, estimate_models, gram_blocks
 from tillsift.llm.rows import decodable_text
 
@@ -45,7 +45,7 @@ class LanguageIdentifier:
         A text that is null or has no letter is `und`, with a score of 0, and rejected. If no language was learned,
         all other texts are `und` too, but not rejected.
         """
-        ship_library(docs.sparkSession)
+        prepare_python_tasks(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT)
@@ -113,7 +113,7 @@ def train_identifier(
     `false_rejection_rate` of them pass, but at least `least_tolerance` bits. A language without such texts rejects
     nothing. The final models use all texts.
     """
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     labelled = (
         docs.select(F.col("lang").cast("string"), decodable_text().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
-from tillsift.common.shipping import ship_library
 from tillsift.common.skew import Groups, lookup_join, shuffle_partitions
-from tillsift.llm.batches import portions
+from tillsift.llm.batches import portions, prepare_python_tasks
 from tillsift.llm.linking import components_of, deal_into_tiles, unite
 from tillsift.llm.minhash import MinHash
 from tillsift.llm.rows import attach, text_or_empty
@@ -128,7 +127,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles
     and kept. Rows that share an id are one document, with the largest of their sets. A task holds about twice
     `block_shingles` shingles at a time, or two documents if they are larger.
     """
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     largest = F.expr("max((n_shingles, content, text_hash, signature)) AS sketch")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsift.common.shipping import ship_library
-from tillsift.llm.batches import to_batches
+from tillsift.llm.batches import prepare_python_tasks, to_batches
 from tillsift.llm.rows import decodable_text
-from tillsift.llm.tokens import ID_TYPE, shared_encoder
+from tillsift.llm.tokens import ID_TYPE, borrowed_encoder
 
 _SEQUENCES = """sequence_id long, size_class int, n_tokens long, token_ids binary,
     pieces array<struct<doc_id: long, row_no: long, start: long, length: long, doc_tokens: long, offset: long>>"""
@@ -123,17 +122,18 @@ def pack_documents(
     Every row is a document, also one with a null or repeated id; `row_no` tells such rows apart. A null or empty text
     is just `end_id`. Each partition is packed in sorted order, so a retried task gives the same sequences.
     """
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = StructType.fromDDL(_SEQUENCES)
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
-            encoded = shared_encoder(definition.value).encode(batch["text"])
-            for doc_id, row_no, ids in zip(batch["doc_id"].to_pylist(), batch["row_no"].to_pylist(), encoded):
-                document = np.frombuffer(ids + ending, ID_TYPE)
-                yield Piece(doc_id, row_no, document, 0, len(document))
+        with borrowed_encoder(definition.value) as encoder:
+            for batch in batches:
+                encoded = encoder.encode(batch["text"])
+                for ids, doc_id, row_no in zip(encoded, batch["doc_id"].to_pylist(), batch["row_no"].to_pylist()):
+                    document = np.frombuffer(ids + ending, ID_TYPE)
+                    yield Piece(doc_id, row_no, document, 0, len(document))
 
     def sequence(sequence_id: int, size_class: int, pieces: list[Piece]) -> tuple:
         ids, placed, used = np.full(method.capacity, pad_id, ID_TYPE), [], 0

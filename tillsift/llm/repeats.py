@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
-from tillsift.common.shipping import ship_library
 from tillsift.common.skew import Groups, lookup_join, max_before, running_sum, shuffle_partitions
-from tillsift.llm.batches import to_batches
+from tillsift.llm.batches import prepare_python_tasks, to_batches
 from tillsift.llm.minimizers import fragments
 from tillsift.llm.rows import text_or_empty
 from tillsift.llm.suffix_array import maximal_repeats
@@ -100,7 +99,7 @@ def _occurrences(texts: DataFrame, min_bytes: int, fragments_per_anchor: int, ne
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    ship_library(texts.sparkSession)
+    prepare_python_tasks(texts.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)

@@ -1,7 +1,8 @@
 """Encode texts with a `tokenizers` vocabulary, looking each distinct word up only once."""
 
+import threading
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 512
+_IDLE_SECONDS = 5
 _PROBE = " It's  a\tprobe,\r\n\n 12 3 ... ! naïve\x0b\x0cE ́ 字 字 "
 
 
@@ -70,7 +72,23 @@ class Encoder:
             yield from (ids[before + 1 : after].tobytes() for before, after in pairwise(breaks))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """The encoder of this worker process, so that what one task has remembered serves the next."""
-    return Encoder(definition)
+_idle: dict[str, tuple[Encoder, threading.Timer]] = {}
+
+
+def _discard(definition: str) -> None:
+    _idle.pop(definition, None)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+@contextmanager
+def borrowed_encoder(definition: str) -> Iterator[Encoder]:
+    """An encoder that the next task of this worker process takes over. If none follows soon, its memory is freed."""
+    encoder, expiry = _idle.pop(definition, None) or (Encoder(definition), None)
+    if expiry:
+        expiry.cancel()
+    yield encoder
+    expiry = threading.Timer(_IDLE_SECONDS, _discard, [definition])
+    expiry.daemon = True
+    _idle[definition] = encoder, expiry
+    expiry.start()
