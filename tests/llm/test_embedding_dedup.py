@@ -13,7 +13,7 @@ def brute_force(rows, min_cosine):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= min_cosine) & (labels[:, None] == labels) & (ids[:, None] != ids)
     components = smallest_reachable(ids, ids[np.argwhere(linked)])
-    return bag((node, count, components[node], components[node] == node) for node, count in zip(ids, linked.sum(axis=1)))
+    return bag((node, row.sum(), components[node], components[node] == node) for node, row in zip(ids, linked))
 
 
 @pytest.mark.parametrize(("session", "dimensions", "min_cosine"), [("spark", 3, 0.98), ("strained_spark", 6, 0.85)])
@@ -22,7 +22,7 @@ def test_small_cells_and_tiles_find_every_link_once(request, session, dimensions
     scattered = draw.normal(size=(400, dimensions))
     cluster = scattered[0] + draw.normal(size=(150, dimensions)) / 8
     vectors = np.concatenate([scattered, cluster, scattered[:20] * 3, np.tile(scattered[2], (60, 1))])
-    rows = [(int(number), vector.tolist(), place % 2) for place, (number, vector) in enumerate(zip(draw.permutation(630), vectors))]
+    rows = [(int(number), vectors[place].tolist(), place % 2) for place, number in enumerate(draw.permutation(630))]
     table = frame(request.getfixturevalue(session), VECTORS, rows)
     assert bag(near_duplicate_vectors(table, min_cosine, cell_rows=15, block_rows=25)) == brute_force(rows, min_cosine)
 
@@ -32,7 +32,7 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1), (None, [1.0, 1.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (32, [2.0, 2.1], 1), (32, [2.0, 2.1], 1), (32, None, 1)]
+    rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), *[(32, [2.0, 2.1], 1)] * 2, (32, None, 1)]
     found = near_duplicate_vectors(cluttered(frame(spark, VECTORS, rows)))
     assert bag(found) == bag([*alone, (30, 2, 30, True), (31, 2, 30, False), (32, 2, 30, False)])
 

@@ -24,7 +24,7 @@ def brute_force(rows):
 
 def test_odd_rows_are_decided_like_brute_force(spark):
     long = prose(1, 200_000)
-    rows = [(1, "a b"), (2, "ab"), (3, "a\x0b\x0cb"), (4, "a b"), (5, "A b"), (6, None), (7, ""), (8, "\r\n")]
+    rows = [(1, "a b"), (2, "ab"), (3, "a\x0b\x0cb"), (4, "a\u00a0b"), (5, "A b"), (6, None), (7, ""), (8, "\r\n")]
     rows += [(9, "é é"), (10, "éé "), (None, "é\té"), (11, "twice"), (11, "twice"), (12, long), (13, long + " ")]
     rows += [(14, long + "!"), *((number, "hot") for number in range(20, 60))]
     docs = cluttered(documents(spark, rows))

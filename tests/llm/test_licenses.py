@@ -31,8 +31,8 @@ def test_reworded_notices_match_exactly_when_brute_force_says_so(any_spark):
     # Made-up notices of many lengths.
     notices = [Notice(f"L{length}", prose(length, length)) for length in (3, 6, 7, 12, 17, 40, 300)]
     rows = [
-        (100 * number + trial, f"{prose(trial, trial)} {edited(notice.text, trial * len(notice.text) // 1200, trial)} end")
-        for number, notice in enumerate(notices)
+        (100 * number + trial, f"{prose(trial, trial)} {edited(text, trial * len(text) // 1200, trial)} end")
+        for number, (_, text) in enumerate(notices)
         for trial in range(8, 38)
     ]
     contained = [
@@ -46,7 +46,8 @@ def test_reworded_notices_match_exactly_when_brute_force_says_so(any_spark):
 
 
 def test_odd_documents(spark):
-    reserved, scattered = "All rights reserved.", f"Released under the {prose(1, 99)} under the MIT {prose(2, 99)} the MIT License"
+    reserved = "All rights reserved."
+    scattered = f"Released under the {prose(1, 99)} under the MIT {prose(2, 99)} the MIT License"
     rows = [(1, None), (2, ""), (3, "all rights"), (4, scattered), (None, reserved), (5, reserved), (5, reserved)]
     rows += [(6, f"{reserved} {prose(3, 200_000)} Released under the MIT License."), (7, reserved * 5000)]
     assert bag(scan_licenses(cluttered(documents(spark, rows))), "doc_id", "license", "first_word") == bag(

@@ -14,7 +14,7 @@ ROWS = [
     for place, (source, count) in enumerate(SOURCES.items())
     for number in range(count)
 ]
-ODD_ROWS = [(None, "no\x0bid here", None, "a"), (1, None, None, "void"), (2, " \n", None, "a"), ROWS[20]]
+ODD_ROWS = [(None, "no\x0bid\u00a0here", None, "a"), (1, None, None, "void"), (2, " \n", None, "a"), ROWS[20]]
 
 
 def reshared_targets(sizes):

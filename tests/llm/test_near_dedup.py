@@ -9,6 +9,7 @@ from tests.llm.corpus import cluttered, documents, edited, frame, prose, smalles
 from tests.support import bag
 from tillsift.llm.minhash import MinHash
 from tillsift.llm.near_dedup import drop_near_duplicates, near_duplicates, neighbourhoods
+from tillsift.llm.queries import read_documents, similar_documents
 
 
 def brute_force(rows, width):
@@ -31,7 +32,8 @@ def test_groups_equal_those_of_all_pairs_even_in_small_tiles(request, session, w
         chain.append(edited(chain[-1], 10 // width, step))
     texts = [*chain, *(prose(number, 30) for number in range(20)), *[prose("copy", 40)] * 25]
     texts += [edited(prose("cluster", 150), (6 + number % 25) // width, number) for number in range(70)]
-    texts += ["a b c d e", "A B\tC\x0bD E f", "a b c d e f g h", "É x", "é x", "a b", "one", "ONE ", "one one", "one one one"]
+    texts += ["a b c d e", "A B\tC\x0bD E f", "a b c d e f g h", "É x", "é x", "a\u00a0b"]
+    texts += ["one", "ONE ", "one one", "one one one"]
     texts += [None, "", " \n", "", prose("long", 60_000), prose("long", 52_000), prose("long", 30_000)]
     rows = list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
     docs = cluttered(documents(request.getfixturevalue(session), rows))
@@ -57,7 +59,7 @@ def test_all_signatures_within_the_guaranteed_distance_meet(spark, chunk_errors)
 
 def test_symbols_differ_independently_and_as_often_as_the_sets_do():
     method = MinHash(shingle_words=1)
-    texts = [" ".join(f"{pair}x{word}" for word in range(first, first + 90)) for pair in range(500) for first in (0, 10)]
+    texts = [" ".join(f"{pair}x{word}" for word in range(low, low + 90)) for pair in range(500) for low in (0, 10)]
     symbols = method.signatures(method.shingle_sets(pa.array(texts))).view(np.uint8)
     distances = (symbols[::2] != symbols[1::2]).sum(axis=1)
     assert (distances.mean(), distances.std()) == pytest.approx((25.5, 4.5), abs=0.6)
@@ -73,3 +75,8 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_query_equals_brute_force_on_the_sample(spark, sample_data):
+    rows = read_documents(spark, str(sample_data / "sf0.001")).select("doc_id", "text").collect()
+    assert bag(similar_documents(spark, str(sample_data / "sf0.001"))) == brute_force(rows, 2)

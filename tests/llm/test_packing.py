@@ -16,7 +16,7 @@ from tillsift.llm.packing import Harmonic, Piece, pack_documents, piece_manifest
 from tillsift.llm.queries import tokenizer_file
 from tillsift.llm.tokens import ID_TYPE, Encoder
 
-ODD_TEXTS = ["", " \t\n", "It's\x0bÉ é ́İ ΑΣ", "a<|endoftext|>b <|startoftext|>", "字 😀\x00\x1c1 23", " "]
+ODD_TEXTS = ["", " \t\n", "It's\x0bÉ\u00a0e\u0301 \u0301İ ΑΣ", "a<|endoftext|>b <|startoftext|>", "字 😀\x00\x1c1 23", "\u2003"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import groupby, pairwise, starmap
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import cluttered, documents, edited, prose
 from tests.support import bag
+from tillsift.llm.queries import read_documents, repeated_passages
 from tillsift.llm.repeats import remove_repeats, repeat_groups
 from tillsift.llm.suffix_array import common_prefix, left_diverse_intervals
 
@@ -49,7 +51,8 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(text, min_length):
 def test_odd_documents_lose_exactly_the_repeated_bytes(spark):
     passage, long = prose("passage", 200), prose("long", 30_000)
     rows = [(1, f"A{passage[:400]}B"), (2, f"C{passage[:400]}D"), (3, f"E{passage[500:899]}F"), (4, passage[500:899])]
-    rows += [(5, long), (6, long[60_000:70_000] + "|" + long[-400:]), (7, "é" * 201), (8, "ab" * 100_000), (9, "z" * 400)]
+    rows += [(5, long), (6, long[60_000:70_000] + "|" + long[-400:])]
+    rows += [(7, "é" * 201), (8, "ab" * 100_000), (9, "z" * 400)]
     rows += [(10, None), (11, ""), (None, prose(1, 90)), (None, prose(2, 90)), *[(12, prose(3, 90))] * 2]
     rows += [(13, prose(4, 99)[:300]), (14, prose(4, 99)[300:]), (15, prose(4, 99)), (16, f"{prose(5, 70)}+" * 2)]
     rows += [(100 + number, edited(prose("hot", 300), number % 3, number)) for number in range(30)]
@@ -78,3 +81,11 @@ def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_query_equals_brute_force_on_the_sample(spark, sample_data):
+    rows = read_documents(spark, str(sample_data / "sf0.001")).select("doc_id", "text").collect()
+    assert bag(repeated_passages(spark, str(sample_data / "sf0.001"))) == bag(
+        (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in brute_force(rows, 400)
+    )

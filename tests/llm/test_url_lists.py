@@ -34,8 +34,8 @@ def test_verdicts_equal_a_replay_of_the_history(any_spark):
         for _ in range(150)
     ]
     visits = [(draw.choice(hosts), draw.choice(paths), day(draw.randrange(-1, 24))) for _ in range(600)]
-    captures = frame(any_spark, CAPTURES, [(n, f"https://{host}{path}", at) for n, (host, path, at) in enumerate(visits)])
-    found = filter_captures(captures, frame(any_spark, ENTRIES, entries + entries[:20]))
+    captures = [(number, f"https://{host}{path}", at) for number, (host, path, at) in enumerate(visits)]
+    found = filter_captures(frame(any_spark, CAPTURES, captures), frame(any_spark, ENTRIES, entries + entries[:20]))
     assert bag(found, "page_id", "blocked", "rule") == bag(
         (number, *replayed_verdict(*visit, entries)) for number, visit in enumerate(visits)
     )

@@ -129,8 +129,8 @@ def near_duplicate_vectors(
     usable = """vec_id IS NOT NULL AND label IS NOT NULL
         AND forall(embedding, x -> abs(x) < double('Infinity')) AND exists(embedding, x -> x != 0)"""
     point = f"if({usable}, struct(concat(size(embedding), ':', string(label)) AS space, embedding AS vector), NULL)"
-    by_id = vectors.selectExpr("bigint(vec_id)", f"{point} AS point").groupBy("vec_id").agg(F.max("point").alias("point"))
-    by_id = scratch_table(by_id.select("vec_id", "point.*"))
+    by_id = vectors.selectExpr("bigint(vec_id)", f"{point} AS point").groupBy("vec_id")
+    by_id = scratch_table(by_id.agg(F.max("point").alias("point")).select("vec_id", "point.*"))
     points = by_id.where("space IS NOT NULL").groupBy("space", "vector")
     points = scratch_table(points.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     pivots = vectors.sparkSession.sparkContext.broadcast(_draw_pivots(points, cell_rows, pivot_bytes))

@@ -103,8 +103,8 @@ class StreamingDeduplicator:
 
     def survivors(self) -> DataFrame:
         """The rows of `source`, in all their columns, that have not been found to be copies."""
-        stored = self._read(self.source)
-        return attach(stored, self.decisions().where("NOT kept").select("locator"), "left_anti", locator=_locator(stored))
+        stored, copies = self._read(self.source), self.decisions().where("NOT kept").select("locator")
+        return attach(stored, copies, "left_anti", locator=_locator(stored))
 
     def _described(self, stored: DataFrame) -> DataFrame:
         """Each row's normalized `content`, its `digest`, and an `entry` that sorts the better of two copies first."""

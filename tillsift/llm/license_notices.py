@@ -13,7 +13,8 @@ class Notice(NamedTuple):
 def _gnu_header(name: str, version: str) -> str:
     return (
         f"is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by"
-        f" the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        f" the Free Software Foundation, either version {version} of the License, or (at your option) any later"
+        " version."
     )
 
 

@@ -76,7 +76,7 @@ def _with_band_key(windows: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _probes(bands: Mapping[int, int], banding: Banding) -> Column:
-    """The `width` and `band` of every lookup at a `position`. The widths whose stride divides it have a window there."""
+    """The `width` and `band` of every lookup at a `position`. A width has a window at each of its strides."""
     cycle = math.lcm(*map(banding.stride, bands))
     due = [
         [f"({width}, {band})" for width in bands if place % banding.stride(width) == 0 for band in range(bands[width])]
@@ -114,7 +114,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, banding:
     without a notice, null and empty ones among them, give no row. Rows that share an id, null included, are one
     document. No window is shuffled, nor any text as long as the proposals are measured to be few.
     """
-    listed = F.array(*(F.struct(F.lit(each.license).alias("license"), F.lit(each.text).alias("text")) for each in notices))
+    listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices))
     known = docs.sparkSession.range(1).select(F.posexplode(listed).alias("notice", "entry")).select("notice", "entry.*")
     known = checkpoint(_shingled(known))
     texts = docs.select("doc_id", text_or_empty().alias("text"))

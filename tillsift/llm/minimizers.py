@@ -65,7 +65,8 @@ def _cut(texts: pa.RecordBatch, window: int, anchor_length: int, with_bytes: boo
         # Periodic text gives the same fragment again and again; such a stretch becomes one row.
         again = (owners[1:] == owners[:-1]) & (anchors[1:] == anchors[:-1])
         if with_bytes:
-            content = pa.array([data[start : stop + window - 1] for start, stop in zip(starts.tolist(), stops.tolist())])
+            ends = stops + window - 1
+            content = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
             again &= pc.equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
         stretches = np.flatnonzero(np.concatenate([[True], ~again, [True]]))
         heads, tails = stretches[:-1], stretches[1:] - 1

@@ -114,10 +114,12 @@ def _similar_stars(members: DataFrame, sets: DataFrame, method: MinHash, block_s
 
     known = lookup_join(members, large, ["leader"], "left_semi").join(components_of(stars), "id", "left")
     known = checkpoint(known.withColumn("center", F.coalesce("component", "id")))
-    cores = known.groupBy("leader", "center").count().groupBy("leader").agg(F.expr("max((count, center)).center AS core"))
+    sizes = known.groupBy("leader", "center").count()
+    cores = sizes.groupBy("leader").agg(F.expr("max((count, center)).center AS core"))
     strays = lookup_join(known, cores, ["leader"]).withColumn("is_active", F.expr("center != core"))
     tiles = deal_into_tiles(strays, ["leader"], _WEIGHT, block_shingles)
-    return stars.union(_link_tiles(tiles.selectExpr("*", "if(left_block = right_block, id, block) AS side"), sets, method))
+    tiles = tiles.withColumn("side", F.expr("if(left_block = right_block, id, block)"))
+    return stars.union(_link_tiles(tiles, sets, method))
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -131,7 +133,8 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     largest = F.expr("max((n_shingles, content, text_hash, signature)) AS sketch")
-    sketches = scratch_table(_sketches(texts, method, with_sets=False).groupBy("id").agg(largest).select("id", "sketch.*"))
+    sketches = _sketches(texts, method, with_sets=False).groupBy("id").agg(largest)
+    sketches = scratch_table(sketches.select("id", "sketch.*"))
 
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     repeated = linkable.groupBy("content").agg(F.min("id").alias("center"), F.count("*").alias("copies"))
@@ -145,7 +148,10 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles
     stars = _similar_stars(members, sets, method, block_shingles)
     components = components_of(stars.union(linkable.where("id != center").select("id", "center")))
     return lookup_join(sketches, components, ["id"], "left").selectExpr(
-        "id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id", "id <=> coalesce(component, id) AS kept"
+        "id AS doc_id",
+        "n_shingles",
+        "coalesce(component, id) AS component_id",
+        "id <=> coalesce(component, id) AS kept",
     )
 
 

@@ -121,7 +121,9 @@ def _occurrences(texts: DataFrame, min_bytes: int, fragments_per_anchor: int, ne
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, fragments_per_anchor: int = FRAGMENTS_PER_ANCHOR) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, fragments_per_anchor: int = FRAGMENTS_PER_ANCHOR
+) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts elsewhere, even in the same document.
 
     No occurrence is spared. Returns per row its `doc_id`, `n_bytes`, the maximal `removed` spans from `start` to

@@ -18,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _WORDS_PER_CALL = 512
 _IDLE_SECONDS = 5
-_PROBE = " It's  a\tprobe,\r\n\n 12 3 ... ! naïve\x0b\x0cE ́ 字 字 "
+_PROBE = " It's  a\tprobe,\r\n\n 12 3 ... ! naïve\x0b\x0cE \u0301 字 字 "
 
 
 class Encoder:

@@ -58,9 +58,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return (
         Groups.of(checkpoint(changes), "list_name", "rule")
         .with_scans(["valid_from"], successor=next_row("valid_from"))
-        .selectExpr(
-            "list_name", "rule", "entry.action", "valid_from", "least(entry.expires_at, successor.valid_from) AS valid_to"
-        )
+        .withColumn("valid_to", F.least("entry.expires_at", "successor.valid_from"))
+        .select("list_name", "rule", "entry.action", "valid_from", "valid_to")
         .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
     )
 
