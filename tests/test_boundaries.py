@@ -46,7 +46,11 @@ CASES = {
         [(1, 100, 1, 100), (2, 0, 3, 33.33), (1, 0, 3, 0)],
     ),
     monitoring.sla_breach_streaks: (
-        [on_day(f"{day}-{n}", day, 10 if n else 121) for day, size in {0: 10, 1: 1, 2: 11, 6: 1}.items() for n in range(size)],
+        [
+            on_day(f"{day}-{number}", day, 10 if number else 121)
+            for day, size in {0: 10, 1: 1, 2: 11, 6: 1}.items()
+            for number in range(size)
+        ],
         "check_name, first_date, last_date, total_rows, bad_rows",
         [("late_rate", MARCH_5, MARCH_6, 11, 2), ("late_rate", MARCH_11, MARCH_11, 1, 1)],
     ),

@@ -71,11 +71,14 @@ def test_each_line_is_parsed_once(spark, data_dir):
 
 
 def test_batches_are_listed_only_for_repeated_ids(spark, data_dir):
-    assert re.search(r"(?s)collect_list.*BroadcastHashJoin.*LeftSemi", physical_plan(profiling.duplicate_keys(spark, data_dir)))
+    plan = physical_plan(profiling.duplicate_keys(spark, data_dir))
+    assert re.search(r"(?s)collect_list.*BroadcastHashJoin.*LeftSemi", plan)
+    assert not re.search("Cartesian|Python|Arrow", plan)
 
 
 def test_a_merge_locates_by_id_alone_and_reads_whole_rows_of_few_dates(spark, data_dir):
     warehouse, incoming = silver.warehouse_with_silver(spark, data_dir), read_incoming(spark, data_dir)
     locating = physical_plan(places_holding(warehouse.silver.read(), incoming, "transaction_date"))
     assert set(re.findall(r"ReadSchema: (\S+)", locating)) == {"struct<transaction_id:string>"}
-    assert re.search(r"raw_quantity.*PartitionFilters: \[\(?transaction_date", physical_plan(merge_changes(warehouse, incoming)))
+    reading = physical_plan(merge_changes(warehouse, incoming))
+    assert re.search(r"raw_quantity.*PartitionFilters: \[\(?transaction_date", reading)

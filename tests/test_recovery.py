@@ -203,7 +203,8 @@ def test_an_interrupted_compaction_loses_and_repeats_no_row(spark, warehouse):
     for sales in (FIRST, [Sale("d")], SECOND):
         warehouse.bronze.append(raw(spark, sales))
         merge_into_silver(warehouse, raw(spark, sales))
-    before, files = [bag(table.read()) for table in (warehouse.bronze, warehouse.silver)], data_files(warehouse, "bronze")
+    before = [bag(table.read()) for table in (warehouse.bronze, warehouse.silver)]
+    files = data_files(warehouse, "bronze")
     with stopping_after_moves(1):
         compact_tables(warehouse)
     compact_tables(restarted(warehouse))

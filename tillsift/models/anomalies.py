@@ -50,7 +50,8 @@ def _usual_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
 def _rarity(binned: DataFrame, sales: int) -> DataFrame:
     """The `rarity` in bits, and the `rarest_trait`, of each cell that has sales."""
     traits = ", ".join(f"'{trait}', cell.{trait}" for trait in _BINS)
-    grid = checkpoint(count_copies(binned.select("cell"))).selectExpr("*", f"stack({len(_BINS)}, {traits}) AS (trait, bin)")
+    grid = checkpoint(count_copies(binned.select("cell")))
+    grid = grid.selectExpr("*", f"stack({len(_BINS)}, {traits}) AS (trait, bin)")
     shares = grid.groupBy("trait", "bin").agg((F.sum("copies") / sales).alias("share"))
     return (
         lookup_join(grid, shares, ["trait", "bin"])

@@ -41,7 +41,7 @@ def reserve_landing(warehouse: Warehouse, landing: str, loader: str) -> None:
     loaders = log.read_note("loaders.json") or {}
     for other, its_loader in loaders.items():
         if its_loader != loader and (path.startswith(other) or other.startswith(path)):
-            raise ValueError(f"{other} is loaded by the {its_loader} loader; the {loader} loader would repeat its files")
+            raise ValueError(f"{other} has the {its_loader} loader; the {loader} loader would repeat its files")
     if path not in loaders:
         log.write_note("loaders.json", loaders | {path: loader})
 

@@ -132,8 +132,8 @@ def _apply(warehouse: Warehouse, changes: DataFrame) -> Dates:
     silver = warehouse.silver
     changes = checkpoint(changes)
     moves = "stack(2, old IS NULL, old.transaction_time, true, new IS NULL, new.transaction_time, false)"
-    per_date = changes.selectExpr(f"{moves} AS (is_absent, time, leaves)").where("NOT is_absent").groupBy(date_of("time"))
-    loses_rows = dict(per_date.agg(F.bool_or("leaves")).collect())
+    moved = changes.selectExpr(f"{moves} AS (is_absent, time, leaves)").where("NOT is_absent")
+    loses_rows = dict(moved.groupBy(date_of("time")).agg(F.bool_or("leaves")).collect())
     if not loses_rows:
         return set()
     rewritten = {day for day, loses in loses_rows.items() if loses}

@@ -28,7 +28,9 @@ def named_tables(spark: SparkSession, data_dir: str, namespace: str = "retail")
     """What SQL sees under the tables' names: once built, after an append and a failed rebuild, and once rebuilt."""
 
     def figures(stage: str) -> DataFrame:
-        bronze = spark.table(f"{namespace}.bronze_transactions").selectExpr("'bronze'", "ingestion_date", "double(NULL)")
+        bronze = spark.table(f"{namespace}.bronze_transactions").selectExpr(
+            "'bronze' AS layer", "ingestion_date AS partition_date", "double(NULL) AS amount"
+        )
         silver = spark.table(f"{namespace}.silver_transactions").selectExpr(
             "'silver' AS layer", "transaction_date AS partition_date", "if(is_valid, total_amount, NULL) AS amount"
         )

@@ -139,7 +139,9 @@ class ParsedFiles:
         def without_header(count: str, condition: str) -> Column:
             return F.expr(f"{count} - int(split_start = 0 AND opening.{condition}) AS {count}")
 
-        flagged = parsed.selectExpr("*", "NOT line_text <=> '' AS is_filled", "is_filled AND reason IS NOT NULL AS is_bad")
+        flagged = parsed.selectExpr(
+            "*", "NOT line_text <=> '' AS is_filled", "is_filled AND reason IS NOT NULL AS is_bad"
+        )
         splits = flagged.groupBy("path", "split_start").agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(is_filled) AS record_count"),
@@ -168,7 +170,7 @@ class ParsedFiles:
         return totals.withColumn("accepted", F.expr("malformed_count = 0"))
 
     def records(self) -> DataFrame:
-        """Each record's `delivery`, `file_name`, `line_no`, `reason` and Bronze columns, and `line_text` if malformed."""
+        """Each record's `delivery`, `file_name`, `line_no`, `reason` and Bronze columns, and if bad its `line_text`."""
         return (
             lookup_join(self._parsed, self._splits, ["path", "split_start"])
             .where("position != header_position AND NOT line_text <=> ''")

@@ -158,8 +158,8 @@ class StagedTable(DatedTable):
 
     def file_counts(self) -> dict[date | None, int]:
         """The number of data files of each date."""
-        days = {name: name.partition("=")[2] for name in self._partitions()}
-        return {None if day == _NO_DATE else date.fromisoformat(day): self._files_in(name) for name, day in days.items()}
+        counts = {name.partition("=")[2]: self._files_in(name) for name in self._partitions()}
+        return {None if day == _NO_DATE else date.fromisoformat(day): count for day, count in counts.items()}
 
     def compact(self, target_bytes: int) -> Dates:
         """Rewrite, and return, the dates that have more files than their size needs at `target_bytes` a file."""
