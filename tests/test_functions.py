@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.support import NOON, Sale, after, bag, raw, tuples
 from tillsift.functions.numbers import as_price, as_quantity, money, percentage
-from tillsift.functions.text import digest, folder_name, is_missing, normalized_id, string_literal
+from tillsift.functions.text import folder_name, is_missing, normalized_id, string_literal
 from tillsift.functions.times import as_time, hour_start, minutes_between, time_literal, week_start
 
 
@@ -62,11 +62,6 @@ def test_folder_names_are_short_ascii_and_distinct(spark):
     assert all(name.isascii() and name.isprintable() and len(name) < 100 for name in names.values())
 
 
-def test_digest_tells_which_column_is_null(spark):
-    rows = raw(spark, [Sale("a", store=None), Sale(None, store="a")])
-    assert rows.select(digest("transaction_id", "store_id")).distinct().count() == 2
-
-
 def test_string_literal_survives_quotes_and_backslashes(spark):
     text = "it's a \\n \"label\""
     assert spark.range(1).selectExpr(string_literal(text)).first()[0] == text

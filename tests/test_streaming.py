@@ -72,6 +72,13 @@ def test_each_repeat_raises_an_alert_and_a_restart_counts_no_row_twice(spark, wa
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_alerts_compare_payloads_field_by_field_with_null_equal_only_to_null(warehouse):
+    feed(monitors.watch_replays, warehouse, [Sale("moved", "x", None), Sale("same", None), Sale("emptied", None)])
+    feed(monitors.watch_replays, warehouse, [Sale("moved", None, "x"), Sale("same", None), Sale("emptied", "")])
+    alerts = bag(monitors.current_replay_alerts(warehouse), "transaction_id", "payload_changed")
+    assert alerts == bag([("moved", True), ("same", False), ("emptied", True)])
+
+
 def test_live_revenue_equals_the_batch_report_after_every_piece(spark, warehouse):
     sales = odd_sales(300, seed=6)
     for end in (100, 200, 300):

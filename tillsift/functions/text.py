@@ -39,8 +39,3 @@ def folder_name(column: str) -> Column:
         rf"""CASE WHEN {column} RLIKE r'\A[ -~]{{0,64}}\z' THEN {column}
              ELSE concat(left(regexp_replace({column}, '[^A-Za-z0-9._-]', '_'), 32), '~', sha2({column}, 256)) END"""
     )
-
-
-def digest(*columns: str) -> Column:
-    """A 64-bit hash of the columns. `xxhash64` skips nulls, so this also covers which of them are null."""
-    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")

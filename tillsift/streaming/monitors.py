@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsift.functions.text import digest, is_missing
+from tillsift.functions.text import is_missing
 from tillsift.functions.times import hour_start
 from tillsift.operators.monitoring import misses_thresholds, quality_counts
 from tillsift.operators.silver import judge
@@ -65,9 +65,10 @@ def current_quality_windows(warehouse: Warehouse) -> DataFrame:
 def watch_replays(warehouse: Warehouse, bronze_path: str, every: str | None = None) -> StreamingQuery:
     """Raise an alert with every piece in which an id is seen again. Null and blank ids are ignored.
 
-    Ids are never forgotten, so the state of each is kept to five numbers, on disk: payloads are compared by digest.
+    Ids are never forgotten. The state of each, on disk, holds its least and its greatest payload, which differ
+    exactly if any two do.
     """
-    payload = digest(*PAYLOAD)
+    payload = F.struct(*PAYLOAD)
     alerts = (
         stream_bronze(warehouse.spark, bronze_path)
         .where(~is_missing(KEY))
