@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import scratch_table
 from tillsift.common.skew import lookup_join
 from tillsift.functions.times import date_of
 
@@ -21,36 +22,36 @@ _CELL = ("store_id", "sale_date", "sale_hour")
 class _Effect(NamedTuple):
     """The columns that form its groups, its prior in sales, and the squared z-score up to which a group has none."""
 
-    groups: str
+    groups: list[str]
     prior: float
     noise: float
 
 
 # Slow stores, the evening rush, bad days, outages of one store, and stops of the whole feed.
 _EFFECTS = (
-    _Effect("store_id", prior=2, noise=0),
-    _Effect("sale_hour", prior=10, noise=2),
-    _Effect("sale_date", prior=5, noise=2),
-    _Effect("sale_date, store_id", prior=1, noise=2),
-    _Effect("sale_date, sale_hour", prior=2, noise=2),
+    _Effect(["store_id"], prior=2, noise=0),
+    _Effect(["sale_hour"], prior=10, noise=2),
+    _Effect(["sale_date"], prior=5, noise=2),
+    _Effect(["sale_date", "store_id"], prior=1, noise=2),
+    _Effect(["sale_date", "sale_hour"], prior=2, noise=2),
 )
 
 
 def _add_effect(cells: DataFrame, effect: _Effect) -> DataFrame:
-    over = f"OVER (PARTITION BY {effect.groups})"
-    groups = cells.selectExpr(
-        "*",
-        f"sum(seen) {over} AS sales",
-        f"sum(late) {over} AS observed",
-        f"sum(seen * odds / (1 + odds)) {over} AS expected",
+    """Multiply the `odds` of each cell by the factor of its group. The cells of a group never meet in one task."""
+    groups = cells.groupBy(effect.groups).agg(
+        F.expr("sum(seen) AS sales"),
+        F.expr("sum(late) AS observed"),
+        F.expr("sum(seen * odds / (1 + odds)) AS expected"),
     )
     more_late = f"(observed + {effect.prior}) / (expected + {effect.prior})"
     more_punctual = f"(sales - observed + {effect.prior}) / (sales - expected + {effect.prior})"
     # Counts are whole numbers, so half a sale of any difference is no evidence (the continuity correction).
     difference = "greatest(abs(observed - expected) - 0.5, 0)"
     by_chance = f"try_divide(expected * (sales - expected), sales * pow({difference}, 2))"
-    odds = f"odds * pow(({more_late}) / ({more_punctual}), greatest(0, 1 - {effect.noise} * {by_chance}))"
-    return groups.withColumn("odds", F.expr(odds)).select(*cells.columns)
+    factor = f"pow(({more_late}) / ({more_punctual}), greatest(0, 1 - {effect.noise} * {by_chance})) AS factor"
+    weighed = lookup_join(cells, groups.selectExpr(*effect.groups, factor), effect.groups)
+    return weighed.withColumn("odds", F.expr("odds * factor")).drop("factor")
 
 
 def _with_cell(rows: DataFrame) -> DataFrame:
@@ -59,14 +60,14 @@ def _with_cell(rows: DataFrame) -> DataFrame:
 
 def predict_lateness(history: DataFrame, sales: DataFrame) -> DataFrame:
     """Learn from `is_late` in `history` and add `late_probability` to `sales`, using only their store and time."""
-    cells = (
+    cells = scratch_table(
         _with_cell(history)
         .select(*_CELL, "is_late")
         .unionByName(_with_cell(sales).select(*_CELL), allowMissingColumns=True)
         .groupBy(*_CELL)
         .agg(F.count("is_late").alias("seen"), F.count_if("is_late").alias("late"))
     )
-    overall_odds = history.selectExpr("(count_if(is_late) + 1) / (count_if(NOT is_late) + 1)").scalar()
-    cells = reduce(_add_effect, _EFFECTS, cells.withColumn("odds", overall_odds))
+    overall_odds = cells.selectExpr("coalesce((sum(late) + 1) / (sum(seen - late) + 1), 1)").first()[0]
+    cells = reduce(_add_effect, _EFFECTS, cells.withColumn("odds", F.lit(overall_odds)))
     probabilities = cells.selectExpr(*_CELL, "odds / (1 + odds) AS late_probability")
     return lookup_join(_with_cell(sales), probabilities, _CELL).drop("sale_date", "sale_hour")
