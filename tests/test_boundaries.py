@@ -201,3 +201,10 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", CASES)
 def test_report_has_the_values_worked_out_by_hand(query, results):
     assert results[query].result() == bag(CASES[query][2])
+
+
+def test_huge_amounts_do_not_spoil_the_revenue_of_small_duplicates(spark, tmp_path):
+    replayed = [Sale("cents", price="0.07"), Sale("finer", price="0.004")] * 2
+    sales = [*replayed, Sale("huge", price="1e300"), Sale("endless", price="inf")]
+    bridge = revenue.revenue_bridge(spark, write_data_folder(tmp_path, bronze_transactions=sales))
+    assert bag(bridge, "duplicate_revenue", "raw_revenue") == bag([(0.15, float("inf"))])

@@ -124,21 +124,25 @@ def top_products_by_store(silver: DataFrame, products: DataFrame, top: int = 10)
 def revenue_bridge(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per store, the revenue read straight from Bronze, split into duplicates, invalid winners and valid winners.
 
-    Duplicates are counted per amount instead of subtracting sums, which one infinite amount would spoil.
+    Duplicates are all rows less the winners. To keep that difference exact, ordinary amounts are counted in cents.
+    The rare huge, infinite or finer amount, which would spoil a difference of sums, is a unit of its own.
     """
-    per_amount = (
+    cents = "rint(total_amount * 100)"
+    in_cents = f"abs(total_amount) < 1e6 AND abs(total_amount * 100 - {cents}) <= abs({cents}) * 1e-15"
+    per_unit = (
         _rows_and_winners(bronze, policy)
-        .groupBy("store_id", "total_amount")
+        .withColumn("units", F.expr(f"if({in_cents}, {cents}, 1)"))
+        .groupBy("store_id", F.expr(f"if({in_cents}, 0.01D, total_amount)").alias("unit"))
         .agg(
-            F.expr("count_if(NOT is_winner) AS raw_rows"),
-            F.expr("count_if(NOT is_winner) - count_if(is_winner) AS duplicate_rows"),
-            F.expr("count_if(is_winner AND NOT is_valid) AS invalid_rows"),
-            F.expr("count_if(is_winner AND is_valid) AS valid_rows"),
+            F.expr("sum(if(is_winner, 0, units)) AS raw_units"),
+            F.expr("sum(if(is_winner, -units, units)) AS duplicate_units"),
+            F.expr("sum(if(is_winner AND NOT is_valid, units, 0)) AS invalid_units"),
+            F.expr("sum(if(is_winner AND is_valid, units, 0)) AS valid_units"),
         )
     )
-    return per_amount.groupBy("store_id").agg(
+    return per_unit.groupBy("store_id").agg(
         *(
-            money_or_zero(f"sum(total_amount * nullif({part}_rows, 0))").alias(f"{part}_revenue")
+            money_or_zero(f"sum(unit * nullif({part}_units, 0))").alias(f"{part}_revenue")
             for part in ("raw", "duplicate", "invalid", "valid")
         )
     )
