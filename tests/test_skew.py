@@ -89,6 +89,33 @@ def test_a_lookup_over_the_limit_is_not_broadcast(spark, strained_spark):
     assert "Broadcast" not in plan(strained_spark)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join_equals_a_plain_join_on_every_route(session, how):
+    labels = [("hot", "h"), (None, "n"), ("k1", "one"), ("k1", "again"), ("absent", "x")]
+    facts = session.createDataFrame(skewed_rows(), SCHEMA)
+    lookup = session.createDataFrame(labels, "key string, label string")
+    assert bag(skew.sparse_join(facts, lookup, ["key"], how)) == bag(skew.join_null_safe(facts, lookup, ["key"], how))
+
+
+@pytest.mark.parametrize("entries", [20_000, 40_000])
+def test_sparse_join_is_exact_with_a_crowded_bitmap_and_keys_of_another_type(strained_spark, entries):
+    facts, lookup = strained_spark.range(100_000).selectExpr("int(id)"), strained_spark.range(0, 2 * entries, 2)
+    assert skew.sparse_join(facts, lookup, ["id"]).count() == entries
+    assert skew.sparse_join(facts, lookup, ["id"], "left_anti").count() == 100_000 - entries
+
+
+def test_sparse_join_leaves_unmatched_facts_in_their_partition(strained_spark):
+    facts, lookup = strained_spark.range(0, 4000, numPartitions=1), strained_spark.range(0, 4000, 40)
+    assert largest_task_share(skew.sparse_join(facts, lookup, ["id"], "left_anti")) > 0.99
+
+
+@pytest.mark.parametrize("count", [3, 1200])
+def test_first_rows_are_the_same_below_and_above_the_limit_of_spark(session, count):
+    rows = session.range(4000).selectExpr("id % 2 AS key", "id")
+    expected = [(number % 2, number, number // 2 + 1) for number in range(2 * count)]
+    assert bag(skew.first_rows(rows, ["key"], ["id"], count, "position")) == bag(expected)
+
+
 def test_components_equal_a_brute_force_search(session):
     random = Random(11)
     chain = random.sample(range(1000, 2000), 70)

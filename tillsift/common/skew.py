@@ -29,6 +29,10 @@ _WRITE_SALTS = 32
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
+# Spark's bitmap functions work on pages of this many bits.
+_PAGE_BITS = 32_768
+_BITS_PER_KEY = 64
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows that a group needs at least to count as hot in this session."""
@@ -82,15 +86,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def _broadcast_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.tillsift.broadcastBytes", str(BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` against the broadcast limit. They are read for this, so they should be stored already."""
-    limit = int(rows.sparkSession.conf.get("spark.tillsift.broadcastBytes", str(BROADCAST_BYTES)))
     sizes = [str(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))] + [
         f"coalesce(octet_length(string({field.name})), 0)"
         for field in rows.schema
         if isinstance(field.dataType, StringType) or not isinstance(field.dataType, AtomicType)
     ]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= _broadcast_bytes(rows)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -102,6 +109,47 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    return _join_large(facts, lookup, keys, how)
+
+
+def sparse_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `lookup_join`, for wide `facts` of which most have no match. Nearly all of those stay out of the shuffle.
+
+    The keys of a large lookup are hashed into a bitmap that is no larger than the broadcast limit, or one page. A fact
+    whose bit is clear has no match, and the others are joined in full. With more keys than bits, all facts are.
+    """
+    lookup = checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    entries = lookup.count()
+    bits = _PAGE_BITS * max(1, min(_BITS_PER_KEY * entries, 8 * _broadcast_bytes(lookup)) // _PAGE_BITS)
+    if entries > bits:
+        return _join_large(facts, lookup, keys, how)
+    marked = _mark_possible_matches(facts, lookup, keys, bits)
+    joined = _join_large(marked.where("_may_match").drop("_may_match"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(marked.where("NOT _may_match").drop("_may_match"), allowMissingColumns=True)
+
+
+def _mark_possible_matches(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    place = f"pmod(xxhash64({', '.join(keys)}), {bits})"
+    position = (f"{place} div {_PAGE_BITS} AS _page", f"int({place} % {_PAGE_BITS}) AS _bit")
+    # Equal values hash alike only if they have the same type.
+    listed = lookup.select(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
+    # Single bits are smaller to shuffle than the sparse pages that every task would make of them.
+    pages = listed.selectExpr(*position).repartition("_page").groupBy("_page")
+    bitmap = pages.agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = "int(conv(hex(substring(_bits, int(_bit div 8) + 1, 1)), 16, 10))"
+    return (
+        facts.selectExpr("*", *position)
+        .join(F.broadcast(checkpoint(bitmap)), "_page", "left")
+        .withColumn("_may_match", F.expr(f"getbit({byte}, _bit % 8) <=> 1"))
+        .drop("_page", "_bit", "_bits")
+    )
+
+
+def _join_large(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
         return join_null_safe(facts, lookup, keys, how)
@@ -228,6 +276,19 @@ class Groups:
         return result.unionByName(_scan_in_slices(self.hot, self.keys, order, scans))
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, position: str) -> DataFrame:
+    """The first `count` rows of each group in ascending `order`, which must leave no ties, with their `position`.
+
+    Up to a limit, Spark lets every task keep only its own first rows before the shuffle. Beyond it, hot groups are
+    numbered in slices.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = Groups.of(rows, *keys).with_scans(order, **{position: running_sum(F.lit(1))})
+    return numbered.where(F.col(position) <= count).withColumn(position, F.col(position).cast("int"))
+
+
 def scan_all(rows: DataFrame, order: Sequence[str], **scans: Scan) -> DataFrame:
     """Like `Groups.with_scans` with all rows as one group, which is always cut into slices."""
     return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, scans).drop("_all")
