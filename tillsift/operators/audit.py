@@ -2,9 +2,11 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.common.scratch import scratch_table
+from tillsift.common.skew import first_rows
 from tillsift.functions.numbers import money_or_zero
 from tillsift.functions.text import is_missing, normalized_id
 from tillsift.operators.silver import failed_rules, judge
@@ -36,15 +38,16 @@ def invalid_record_audit(silver: DataFrame, policy: QualityPolicy = DEFAULT_POLI
 def audit_sample(silver: DataFrame, per_stratum: int = 25, seed: int = 42) -> DataFrame:
     """A weighted sample of the valid rows and of each kind of invalid row, which any tool can draw again.
 
-    A stratum gives the rows with the smallest SHA-256 of `'<seed>:<transaction_id>'`, the null id first. Every task
-    keeps only its own first rows before the shuffle, so the large valid stratum never meets in one place.
+    A stratum gives the rows with the smallest SHA-256 of `'<seed>:<transaction_id>'`, the null id first. `silver` is
+    read once, and the large valid stratum never meets in one task, however many rows are drawn.
     """
-    rows = silver.withColumn("stratum", F.expr("coalesce(invalid_reason, 'Valid')"))
+    stratum = "coalesce(invalid_reason, 'Valid') AS stratum"
+    rows = scratch_table(silver.selectExpr(stratum, KEY, "store_id", "source_batch"))
     sizes = rows.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
-    draw_order = Window.partitionBy("stratum").orderBy(F.expr(f"sha2(concat('{seed}:', {KEY}), 256)"))
+    lots = rows.withColumn("lot", F.expr(f"sha2(concat('{seed}:', {KEY}), 256)"))
     return (
-        rows.select("stratum", F.row_number().over(draw_order).alias("draw_no"), KEY, "store_id", "source_batch")
-        .where(f"draw_no <= {per_stratum}")
+        first_rows(lots, ["stratum"], ["lot"], per_stratum, "draw_no")
+        .select("stratum", "draw_no", KEY, "store_id", "source_batch")
         .join(sizes, "stratum")
         .withColumn("weight", F.expr(f"stratum_rows / least(stratum_rows, {per_stratum})"))
     )
