@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import lookup_join
+from tillsift.common.skew import lookup_join, sparse_join
 from tillsift.llm.license_notices import NOTICES, Notice
 from tillsift.llm.rows import text_or_empty
 
@@ -112,14 +112,14 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, banding:
 
     Where notices of several licenses fit the same words, the better contained one wins, then the longer. Documents
     without a notice, null and empty ones among them, give no row. Rows that share an id, null included, are one
-    document. No window is shuffled, nor any text as long as the proposals are measured to be few.
+    document. No window is shuffled, and a text only if the proposals are many and it may have one.
     """
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in notices))
     known = docs.sparkSession.range(1).select(F.posexplode(listed).alias("notice", "entry")).select("notice", "entry.*")
     known = checkpoint(_shingled(known))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
 
-    proposed = _shingled(lookup_join(texts, _proposals(texts, known, banding), ["doc_id"]))
+    proposed = _shingled(sparse_join(texts, _proposals(texts, known, banding), ["doc_id"]))
     wanted = known.selectExpr("notice", "license", "size(shingles) AS length", "array_distinct(shingles) AS wanted")
     # Inserted words shift the rest of a passage, so the text is searched half a notice further on either side.
     best = (

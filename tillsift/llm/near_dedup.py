@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
-from tillsift.common.skew import Groups, lookup_join, shuffle_partitions
+from tillsift.common.skew import Groups, lookup_join, shuffle_partitions, sparse_join
 from tillsift.llm.batches import portions, prepare_python_tasks
 from tillsift.llm.linking import components_of, deal_into_tiles, unite
 from tillsift.llm.minhash import MinHash
@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), block_shingles
     members = scratch_table(neighbourhoods(distinct, method))
 
     wanted = sketches.join(members, "id", "left_semi").select("id", "text_hash")
-    fetched = lookup_join(texts, wanted, ["id", "text_hash"], "left_semi").distinct()
+    fetched = sparse_join(texts, wanted, ["id", "text_hash"], "left_semi").distinct()
     sets = scratch_table(_sketches(fetched, method, with_sets=True).drop("text_hash"))
     stars = _similar_stars(members, sets, method, block_shingles)
     components = components_of(stars.union(linkable.where("id != center").select("id", "center")))

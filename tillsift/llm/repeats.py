@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
-from tillsift.common.skew import Groups, lookup_join, max_before, running_sum, shuffle_partitions
+from tillsift.common.skew import Groups, lookup_join, max_before, running_sum, shuffle_partitions, sparse_join
 from tillsift.llm.batches import prepare_python_tasks, to_batches
 from tillsift.llm.minimizers import fragments
 from tillsift.llm.rows import text_or_empty
@@ -58,9 +58,9 @@ def _candidates(texts: DataFrame, min_bytes: int, fragments_per_anchor: int) ->
     anchor_length = max(1, min_bytes // 5)
     places = scratch_table(fragments(texts, min_bytes, anchor_length, with_bytes=False))
     recurring = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    regions = _merged_spans(lookup_join(places, recurring, ["anchor"], "left_semi"))
+    regions = _merged_spans(sparse_join(places, recurring, ["anchor"], "left_semi"))
     waiting = (
-        lookup_join(texts, regions, _DOCUMENT)
+        sparse_join(texts, regions, _DOCUMENT)
         .selectExpr(*_DOCUMENT, "bytes", "inline(arrays_zip(starts, stops)) AS (start, stop)")
         .withColumn("bytes", F.expr(f"substring(bytes, int(start + 1), int(stop - start + {min_bytes - 1}))"))
     )
@@ -135,7 +135,7 @@ def remove_repeats(
     gaps = """zip_with(array_prepend(stops, 0L), array_append(starts, bigint(length(bytes))),
         (low, high) -> string(substring(bytes, int(low + 1), int(high - low))))"""
     return (
-        lookup_join(texts, spans, _DOCUMENT, "left")
+        sparse_join(texts, spans, _DOCUMENT, "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("starts", "stops")})
         .selectExpr(
             "doc_id",

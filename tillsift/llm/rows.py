@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.common.skew import lookup_join
+from tillsift.common.skew import sparse_join
 
 # ASCII white space, as the inside of a character class. A word is a run of any other characters.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -23,9 +23,9 @@ def attach(rows: DataFrame, lookup: DataFrame, how: str, **keys: Column) -> Data
     """Join `rows` with `lookup`, whose key columns equal the expressions `keys`; null matches null.
 
     The result has the columns of `rows` and the other columns of `lookup`. The rows travel as one struct, so no name
-    of theirs can clash. They are not shuffled if the lookup is measured to be small, nor if their key is hot.
+    of theirs can clash. They are shuffled only if the lookup is large, may hold their key, and that key is not hot.
     """
     added = [name for name in lookup.columns if name not in keys]
     carried = (f"`{name.replace('`', '``')}`" for name in rows.drop(*added).columns)
     packed = rows.select(F.struct(*carried).alias("carried"), *(key.alias(name) for name, key in keys.items()))
-    return lookup_join(packed, lookup, list(keys), how).select("carried.*", *added)
+    return sparse_join(packed, lookup, list(keys), how).select("carried.*", *added)
