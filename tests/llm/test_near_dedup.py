@@ -57,6 +57,19 @@ def test_all_signatures_within_the_guaranteed_distance_meet(spark, chunk_errors)
     assert members == {2 * pair: {2 * pair, 2 * pair + 1} for pair in range(0, 40, 2)}
 
 
+def test_buckets_are_whole_also_where_many_chunks_agree_on_a_part(any_spark):
+    method, draw = MinHash(chunks=1), np.random.default_rng(2)
+    symbols = draw.integers(0, 3, (300, 8), np.uint8) * np.uint8(127)
+    symbols[:150, :4] = 1
+    chunks, buckets = symbols.view("<i8"), defaultdict(list)
+    for member, chunk in enumerate(chunks.ravel().tolist()):
+        for mask in method.error_masks():
+            buckets[mask, chunk & mask].append(member)
+    expected = {(members[0], member) for members in buckets.values() if len(members) > 1 for member in members}
+    signatures = frame(any_spark, "id long, signature array<long>", list(enumerate(chunks)))
+    assert bag(neighbourhoods(signatures, method)) == bag(expected)
+
+
 def test_symbols_differ_independently_and_as_often_as_the_sets_do():
     method = MinHash(shingle_words=1)
     texts = [" ".join(f"{pair}x{word}" for word in range(low, low + 90)) for pair in range(500) for low in (0, 10)]

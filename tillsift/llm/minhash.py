@@ -1,5 +1,6 @@
 """Shingle sets and their b-bit MinHash signatures (Li and König, "b-Bit Minwise Hashing", 2010)."""
 
+from collections.abc import Container
 from dataclasses import dataclass
 from itertools import accumulate, combinations, pairwise
 from math import comb
@@ -18,6 +19,10 @@ _NEGLIGIBLE = 1e-7
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _mask(symbols: Container[int]) -> int:
+    return int.from_bytes([255 * (place in symbols) for place in range(CHUNK_SYMBOLS)], "little", signed=True)
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Sets of `shingle_words`-word shingles are similar if `similarity_pct` percent of their union is in both.
@@ -61,9 +66,15 @@ class MinHash:
 
     def error_masks(self) -> list[int]:
         """One mask for each choice of the symbols in which a chunk may differ."""
-        choices = combinations(range(CHUNK_SYMBOLS), self.chunk_errors)
-        masks = ([0 if place in wrong else 255 for place in range(CHUNK_SYMBOLS)] for wrong in choices)
-        return [int.from_bytes(mask, "little", signed=True) for mask in masks]
+        return [~_mask(wrong) for wrong in combinations(range(CHUNK_SYMBOLS), self.chunk_errors)]
+
+    def error_masks_by_part(self) -> dict[int, list[int]]:
+        """Each error mask under the mask of a part of the chunk that it spares. There is one part more than errors."""
+        count = self.chunk_errors + 1
+        parts = {_mask(range(CHUNK_SYMBOLS * n // count, CHUNK_SYMBOLS * (n + 1) // count)): [] for n in range(count)}
+        for mask in self.error_masks():
+            parts[next(part for part in parts if mask & part == part)].append(mask)
+        return parts
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes, after lower-casing A to Z.

@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint, scratch_table
@@ -49,14 +49,29 @@ def _sketches(texts: DataFrame, method: MinHash, with_sets: bool) -> DataFrame:
 
 
 def neighbourhoods(signatures: DataFrame, method: MinHash) -> DataFrame:
-    """Rows of `leader` and `id` such that any two ids whose `signature`s meet have a leader in common."""
-    probes = (
+    """Rows of `leader` and `id` such that any two ids whose `signature`s meet have a leader in common.
+
+    The members of a bucket agree on a whole part of their chunk. So a chunk is shuffled once per part, not per bucket,
+    and its errors are enumerated after that, if another chunk has the same part. A hot part is split by bucket.
+    """
+    masks = method.error_masks_by_part()
+    parts = (
         signatures.selectExpr("id", "posexplode(signature) AS (place, chunk)")
-        .withColumn("mask", F.explode(F.lit(method.error_masks()).cast("array<long>")))
-        .selectExpr("id", "xxhash64(place, mask, chunk & mask) AS bucket")
+        .select("*", F.posexplode(F.lit(list(masks)).cast("array<long>")).alias("part", "mask"))
+        .selectExpr("id", f"place * {len(masks)} + part AS slot", "chunk & mask AS agreed", "chunk & ~mask AS rest")
     )
-    led = Groups.of(probes, "bucket").with_aggregates(leader=F.min("id")).where("id != leader")
-    return led.selectExpr("leader", "explode(array(leader, id)) AS id").distinct()
+
+    def probes(chunks: DataFrame) -> DataFrame:
+        own_masks = F.lit(list(masks.values())).cast("array<array<long>>")[F.col("slot") % len(masks)]
+        bucket = F.expr("xxhash64(slot, mask, (agreed | rest) & mask)")
+        return chunks.withColumn("mask", F.explode(own_masks)).withColumn("bucket", bucket)
+
+    alike = Groups.of(parts, "agreed", "slot")
+    shared = alike.ordinary.withColumn("peers", F.count("*").over(Window.partitionBy(*alike.keys))).where("peers > 1")
+    led = Groups(("bucket", *alike.keys), probes(shared.drop("peers"))).with_aggregates(leader=F.min("id"))
+    if alike.hot is not None:
+        led = led.unionByName(Groups.of(probes(alike.hot), "bucket").with_aggregates(leader=F.min("id")))
+    return led.where("id != leader").selectExpr("leader", "explode(array(leader, id)) AS id").distinct()
 
 
 def _shared_bits(sets: list[np.ndarray]) -> np.ndarray:
