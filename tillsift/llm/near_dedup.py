@@ -108,8 +108,9 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame
         return _link_tile(tile, max_distance, method.similarity_pct)
 
     tile = ("leader", "left_block", "right_block")
-    filled = tiles.select(*tile, "id", "center", "side").join(sets, "id").repartition(shuffle_partitions(sets), *tile)
-    return scratch_table(filled.groupBy(*tile).applyInArrow(link, "id long, center long"))
+    filled = sparse_join(sets, tiles.select(*tile, "id", "center", "side"), ["id"])
+    by_tile = filled.repartition(shuffle_partitions(sets), *tile).groupBy(*tile)
+    return scratch_table(by_tile.applyInArrow(link, "id long, center long"))
 
 
 def _similar_stars(members: DataFrame, sets: DataFrame, method: MinHash, block_shingles: int) -> DataFrame:
