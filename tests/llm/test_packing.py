@@ -27,6 +27,16 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 4000])
+def test_forgetting_words_does_not_change_the_ids(monkeypatch, remembered_bytes):
+    monkeypatch.setattr("tillsift.llm.tokens._REMEMBERED_BYTES", remembered_bytes)
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    for text in [*(prose(seed % 5, 400) for seed in range(12)), *ODD_TEXTS]:
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, ID_TYPE).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 700), max_size=80), st.integers(1, 256), st.integers(1, 14), st.floats(0, 0.6))
 def test_bins_hold_a_fixed_count_of_their_class_and_are_nearly_full(lengths, capacity, classes, max_padding):

@@ -15,7 +15,9 @@ from tillsift.llm.batches import portions, split_words
 # Token ids are stored as little-endian, unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 * 1024 * 1024
+_REMEMBERED_BYTES = 16 * 1024 * 1024
+_KEPT_SHARE = 0.7
+_FADING = 0.9
 _WORDS_PER_CALL = 512
 _IDLE_SECONDS = 5
 _PROBE = " It's  a\tprobe,\r\n\n 12 3 ... ! naïve\x0b\x0cE \u0301 字 字 "
@@ -34,6 +36,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.float32)
         if self._by_word:
             # No word holds a line break, so as a token of its own it can separate many words in one call.
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
@@ -54,17 +57,24 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct `words`."""
-        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            # Frequent words tend to be met early, so the older half is the one to keep.
-            self._words, self._word_ids = (known[: len(known) // 2] for known in (self._words, self._word_ids))
+        self._forget_rare_words()
         wanted_at, places = pc.index_in(self._words, words), np.full(len(words), -1)
         places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid()).to_numpy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._word_ids = pa.concat_arrays([self._word_ids, pa.array(self._encode_words(new), pa.large_binary())])
         self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         return self._word_ids.take(places)
 
+    def _forget_rare_words(self) -> None:
+        """Make room by keeping the most used words. Their uses then fade, so that a new topic can displace them."""
+        while self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            kept = np.argsort(-self._uses, kind="stable")[: int(len(self._uses) * _KEPT_SHARE)]
+            self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+            self._uses = self._uses[kept] * _FADING
+
     def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
         for some in batched(words.to_pylist(), _WORDS_PER_CALL):
             ids = np.array(self._ids(b"\n".join(some).decode()), ID_TYPE)
