@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import fits_broadcast, join_null_safe
+from tillsift.common.skew import fits_broadcast, join_null_safe, sift_repeated
 from tillsift.functions.times import date_of
 from tillsift.operators.changes import places_holding, replaced_versions, rows_to_revisit
 from tillsift.operators.silver import as_delivered, audit_stamp, judge
 from tillsift.operators.versions import dedup_latest, unpack, version
 from tillsift.plans.daily_revenue import rebuild_daily_revenue, update_daily_revenue
-from tillsift.schema import KEY
+from tillsift.schema import BRONZE_COLUMNS, KEY
 from tillsift.sources.tables import Dates, distinct_dates
 from tillsift.sources.warehouse import Warehouse
 
@@ -40,8 +40,12 @@ def record_absorbed(warehouse: Warehouse, appends: Collection[str] | None) -> No
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, at: datetime | None = None) -> None:
-    """Replace Silver with the judged winners of `bronze`. The old table stays until the new one is complete."""
-    winners = warehouse.silver.cluster(dedup_latest(not_withdrawn(warehouse, bronze)))
+    """Replace Silver with the judged winners of `bronze`. The old table stays until the new one is complete.
+
+    The only version of an id is its winner, so it is shuffled just once, to its place in the table.
+    """
+    contested, unrivalled = sift_repeated(not_withdrawn(warehouse, bronze).select(*BRONZE_COLUMNS), KEY)
+    winners = warehouse.silver.cluster(dedup_latest(contested).unionByName(unrivalled))
     record_absorbed(warehouse, None)
     warehouse.silver.replace(audit_stamp(judge(winners, warehouse.policy), at))
     if warehouse.daily_revenue.exists():

@@ -28,6 +28,9 @@ BeforePublish = Callable[[DataFrame], None]
 
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# Ids make up most of a file, and Spark's default, Snappy, hardly shrinks text that does not repeat.
+_COMPRESSION = "zstd"
+
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     """The values of a date column. The calendar bounds their number."""
@@ -110,7 +113,7 @@ class DatedTable:
         return self.spark.range(0).selectExpr(*columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).write.partitionBy(self.date_column)
+        return rows.select(*self.schema.names).write.option("compression", _COMPRESSION).partitionBy(self.date_column)
 
 
 class SummaryTable(DatedTable):
