@@ -1,5 +1,6 @@
 """How much the jobs shuffle, store and hold in memory on the routes that large tables take."""
 
+import math
 from collections import Counter
 from contextlib import contextmanager
 from hashlib import sha256
@@ -11,7 +12,8 @@ import pytest
 from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, raw
 from tillsift import Warehouse
 from tillsift.common.skew import sift_repeated
-from tillsift.plans.silver import rebuild_silver
+from tillsift.plans.silver import merge_into_silver, rebuild_silver
+from tillsift.plans.upkeep import compact_tables
 
 # The ids are made up for the test; they are long and random so that they outweigh all else in a shuffle.
 SALES = [Sale(sha256(str(number).encode()).hexdigest(), f"s{number % 7}") for number in range(6000)]
@@ -61,3 +63,35 @@ def test_a_rebuild_shuffles_most_rows_only_once_and_stores_them_densely(large):
     assert_silver_is_built_from(large, SALES + RIVALS)
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(large, "silver")}
     assert codecs == {"ZSTD"}
+
+
+def test_a_merge_shuffles_new_ids_only_once(large):
+    rebuild_silver(large, raw(large.spark, SALES[:25] + RIVALS[25:]))
+    with measured(large.spark) as used:
+        merge_into_silver(large, raw(large.spark, SALES[25:] + RIVALS[:25] + SALES[-5:]))
+    assert used["shuffled"] < 2.5 * ID_BYTES
+    assert_silver_is_built_from(large, SALES + RIVALS)
+
+
+def test_compaction_shuffles_nothing_and_keeps_rows_and_clustering(large):
+    target_bytes = 100_000
+    for piece in range(4):
+        rows = raw(large.spark, [*SALES[piece::4], Sale(f"undated {piece}", sold=None, ingested=None)])
+        large.bronze.append(rows)
+        merge_into_silver(large, rows)
+    tables = (large.bronze, large.silver)
+    before = [bag(table.read()) for table in tables]
+    sizes = Counter()
+    for file in data_files(large, "bronze") | data_files(large, "silver"):
+        sizes[file.parent] += file.stat().st_size
+
+    with measured(large.spark) as used:
+        compact_tables(large, target_bytes)
+    assert used["shuffled"] == 0
+    assert [bag(table.read()) for table in tables] == before
+    for folder, size in sizes.items():
+        assert 1 <= len(list(folder.glob("*.parquet"))) <= math.ceil(size / target_bytes)
+    for file in data_files(large, "silver"):
+        order = [(row["store_id"], row["is_valid"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        assert order == sorted(order)
+    assert large.silver.is_intact()

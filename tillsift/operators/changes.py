@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import fits_broadcast, lookup_join
+from tillsift.common.skew import fits_broadcast, lookup_join, sift_repeated
 from tillsift.functions.times import date_of
 from tillsift.operators.silver import as_delivered, judge
 from tillsift.operators.versions import dedup_latest, unpack, version
@@ -44,13 +44,17 @@ def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:
 def contest_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per id of `incoming`, its winning `version` among the `known` raw rows (`old`, or null) and among all (`new`).
 
-    Both sides are stacked and settled by one aggregation, which no hot id can overload.
+    Both sides are stacked and settled by one aggregation, which no hot id can overload. The only version of a new id
+    has nothing to be compared with and stays out of that shuffle.
     """
-    return (
+    versions = (
         rows_to_revisit(known, incoming)
         .select(KEY, version().alias("version"), F.lit(True).alias("is_known"))
         .unionByName(incoming.select(KEY, version().alias("version"), F.lit(False).alias("is_known")))
-        .groupBy(KEY)
+    )
+    contested, unrivalled = sift_repeated(versions, KEY)
+    return (
+        contested.groupBy(KEY)
         .agg(
             F.expr("max(version) FILTER (WHERE is_known) AS old"),
             F.expr("max(version) AS new"),
@@ -58,6 +62,7 @@ def contest_versions(known: DataFrame, incoming: DataFrame) -> DataFrame:
         )
         .where("is_delivered")
         .drop("is_delivered")
+        .unionByName(unrivalled.where("NOT is_known").selectExpr(KEY, "version AS new"), allowMissingColumns=True)
     )
 
 

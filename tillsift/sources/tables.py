@@ -5,17 +5,20 @@ A table has one writer at a time. Readers do not see a snapshot, so they should
 
 import math
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tillsift.common.files import Folder, without_globbing
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import gather_for_writing, shuffle_partitions
+from tillsift.common.skew import gather_for_writing
 from tillsift.functions.text import string_literal
 from tillsift.functions.times import date_of
 from tillsift.schema import BRONZE, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER
@@ -112,8 +115,12 @@ class DatedTable:
         columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema[:-1])
         return self.spark.range(0).selectExpr(*columns)
 
+    def _in_file_order(self, rows: DataFrame, *leading: str) -> DataFrame:
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.schema.names).write.option("compression", _COMPRESSION).partitionBy(self.date_column)
+        ordered = self._in_file_order(rows, self.date_column).select(*self.schema.names)
+        return ordered.write.option("compression", _COMPRESSION).partitionBy(self.date_column)
 
 
 class SummaryTable(DatedTable):
@@ -165,29 +172,47 @@ class StagedTable(DatedTable):
         return {None if day == _NO_DATE else date.fromisoformat(day): count for day, count in counts.items()}
 
     def compact(self, target_bytes: int) -> Dates:
-        """Rewrite, and return, the dates that have more files than their size needs at `target_bytes` a file."""
+        """Rewrite, and return, the dates that have more files than their size needs at `target_bytes` a file.
+
+        No row changes its date, so none is shuffled: each date has a job whose tasks join some of its files into one.
+        """
         self.recover()
         counts = self.file_counts()
         needed = {day: math.ceil((self.folder / self._partition(day)).size() / target_bytes) for day in counts}
         crowded = {day: files for day, files in needed.items() if counts[day] > files}
         if crowded:
-            allowed = ", ".join(f"'{day or ''}', {files}" for day, files in crowded.items())
-            place = "xxhash64(_metadata.file_path, _metadata.row_index)"
-            file_no = F.expr(f"pmod({place}, map({allowed})[coalesce(string({self.date_column}), '')])")
-            rows = self.read_dates(crowded).withColumn("file_no", file_no)
-            tasks = max(shuffle_partitions(rows), sum(crowded.values()) // 4)
-            self._exchange(rows.repartition(tasks, self.date_column, "file_no"), list(map(self._partition, crowded)))
+            jobs = ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism)
+            with self._staging(list(map(self._partition, crowded))) as staged, jobs:
+                # Each job needs a copy of its own of the caller's job group and tags.
+                rewrites = [
+                    jobs.submit(inheritable_thread_target(self.spark)(self._combine), day, files, staged)
+                    for day, files in crowded.items()
+                ]
+                for rewrite in rewrites:
+                    rewrite.result()
         return set(crowded)
 
+    def _combine(self, day: date | None, files: int, staged: str) -> None:
+        rows = self.spark.read.schema(self.schema[:-1]).parquet(without_globbing(self._partition_path(day)))
+        writer = self._in_file_order(rows.coalesce(files)).write.options(compression=_COMPRESSION, maxRecordsPerFile=0)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{staged}/{self._partition(day)}")
+
     def _files_in(self, partition: str) -> int:
         return (self.folder / partition).count("*.parquet")
 
     def _exchange(self, rows: DataFrame, replaced: list[str], before_publish: BeforePublish | None = None) -> None:
         """Take out the partitions `replaced` and add `rows`, which may be derived from them."""
-        with self.folder.new_work_folder("_staged") as path:
-            self._writer(rows).option("maxRecordsPerFile", 0).parquet(f"{path}/rows")
+        with self._staging(replaced) as staged:
+            self._writer(rows).option("maxRecordsPerFile", 0).parquet(staged)
             if before_publish:
-                before_publish(self._read(f"{path}/rows"))
+                before_publish(self._read(staged))
+
+    @contextmanager
+    def _staging(self, replaced: list[str]) -> Iterator[str]:
+        """A path for new partition folders. Unless the block fails, they are added and `replaced` are taken out."""
+        with self.folder.new_work_folder("_staged") as path:
+            yield f"{path}/rows"
             self.folder.write_note(self._JOURNAL, {"stage": path.rpartition("/")[2], "replaced": replaced})
             self.recover()
 
@@ -309,5 +334,5 @@ class SilverTable(StagedTable):
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.date_column, date_of("transaction_time"))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.sortWithinPartitions(self.date_column, "store_id", "is_valid"))
+    def _in_file_order(self, rows: DataFrame, *leading: str) -> DataFrame:
+        return rows.sortWithinPartitions(*leading, "store_id", "is_valid")
