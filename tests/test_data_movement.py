@@ -95,3 +95,17 @@ def test_compaction_shuffles_nothing_and_keeps_rows_and_clustering(large):
         order = [(row["store_id"], row["is_valid"]) for row in pq.ParquetFile(file).read().to_pylist()]
         assert order == sorted(order)
     assert large.silver.is_intact()
+
+
+def test_an_append_shuffles_only_the_dates_that_are_small_or_scattered(large):
+    sales = [sale._replace(ingested=None) if number % 100 == 0 else sale for number, sale in enumerate(SALES)]
+    with measured(large.spark) as used:
+        large.bronze.append(raw(large.spark, sales).coalesce(4))
+    assert used["shuffled"] < 0.1 * ID_BYTES
+    assert bag(large.bronze.raw_rows()) == bag(sales)
+    assert large.bronze.file_counts()[None] == 1
+
+    before = data_files(large, "bronze")
+    large.bronze.append(raw(large.spark, SALES).repartition(64))
+    assert len(data_files(large, "bronze") - before) <= 32
+    assert bag(large.bronze.raw_rows()) == bag(sales + SALES)

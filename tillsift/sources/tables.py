@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tillsift.common.files import Folder, without_globbing
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import gather_for_writing
+from tillsift.common.skew import gather_scattered
 from tillsift.functions.text import string_literal
 from tillsift.functions.times import date_of
 from tillsift.schema import BRONZE, BRONZE_COLUMNS, KEY, RAW_NUMBERS, SILVER
@@ -267,7 +267,7 @@ class BronzeTable(StagedTable):
             else:
                 rows = checkpoint(rows.exceptAll(self.read().where(F.col("load_id") == load_id).select(*rows.columns)))
         dated = rows.withColumn(self.date_column, date_of("ingestion_time"))
-        writer = self._writer(gather_for_writing(dated, self.date_column)).mode("append")
+        writer = self._writer(gather_scattered(dated, self.date_column)).mode("append")
         self._mark(load)
         # Under the default attempt number, the commit would also publish the files that a killed append left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(self.path)
