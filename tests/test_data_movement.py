@@ -12,7 +12,7 @@ import pytest
 from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, raw
 from tillsift import Warehouse
 from tillsift.common.skew import sift_repeated
-from tillsift.plans.silver import merge_into_silver, rebuild_silver
+from tillsift.plans.silver import merge_into_silver, rebuild_silver, withdraw_batches
 from tillsift.plans.upkeep import compact_tables
 
 # The ids are made up for the test; they are long and random so that they outweigh all else in a shuffle.
@@ -109,3 +109,22 @@ def test_an_append_shuffles_only_the_dates_that_are_small_or_scattered(large):
     large.bronze.append(raw(large.spark, SALES).repartition(64))
     assert len(data_files(large, "bronze") - before) <= 32
     assert bag(large.bronze.raw_rows()) == bag(sales + SALES)
+
+
+def test_a_withdrawal_leaves_unaffected_rows_out_of_its_shuffles(large):
+    large.bronze.append(raw(large.spark, SALES + RIVALS))
+    rebuild_silver(large, large.bronze.raw_rows())
+    with measured(large.spark) as used:
+        withdraw_batches(large, ["b2"])
+    assert used["shuffled"] < 0.25 * ID_BYTES
+    assert_silver_is_built_from(large, [*SALES, Sale(None)])
+
+
+def test_a_withdrawal_too_large_to_broadcast_stores_no_other_id_twice(strained_spark, tmp_path):
+    warehouse = Warehouse(strained_spark, str(tmp_path))
+    kept = [Sale("restored"), Sale("same date"), Sale(None, sold=None)]
+    bad = [Sale("restored", batch="bad"), Sale("gone", batch="bad"), Sale(None, sold=None, batch="bad")]
+    warehouse.bronze.append(raw(strained_spark, kept + bad))
+    rebuild_silver(warehouse, warehouse.bronze.raw_rows())
+    withdraw_batches(warehouse, ["bad"])
+    assert_silver_is_built_from(warehouse, kept)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import fits_broadcast, lookup_join, sift_repeated
+from tillsift.common.skew import fits_bitmap, fits_broadcast, lookup_join, sift, sift_repeated
 from tillsift.functions.times import date_of
 from tillsift.operators.silver import as_delivered, judge
 from tillsift.operators.versions import dedup_latest, unpack, version
@@ -22,9 +22,9 @@ def places_holding(stored: DataFrame, named: DataFrame, place: str) -> DataFrame
 def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:
     """The `known` rows whose id is in `named`, and possibly others, found without shuffling whole rows.
 
-    Hashes of the named ids are broadcast if they are few. If not, hashes alone are shuffled to find the ids that are
-    known at all, usually a small share, and those are broadcast. If even they are too many, the event dates that
-    hold them are kept whole; the calendar bounds that broadcast.
+    Hashes of the named ids are broadcast if they are few, or else a bitmap of them. Beyond that, hashes alone are
+    shuffled to find the ids that are known at all, usually a small share, and those are broadcast. If even they are
+    too many, the event dates that hold them are kept whole; the calendar bounds that broadcast.
     """
 
     def matching(condition: Column, wanted: DataFrame) -> DataFrame:
@@ -34,6 +34,9 @@ def rows_to_revisit(known: DataFrame, named: DataFrame) -> DataFrame:
     hashes = named.select(id_hash.alias("_hash"))
     if fits_broadcast(hashes):
         return matching(id_hash == F.col("_hash"), hashes)
+    if fits_bitmap(hashes):
+        candidates, _ = sift(known, named, [KEY])
+        return candidates
     known_hashes = known.select(id_hash.alias("_hash"), day.alias("_day"))
     shared = checkpoint(lookup_join(known_hashes, hashes.distinct(), ["_hash"], "left_semi").distinct())
     if fits_broadcast(shared.select("_hash")):

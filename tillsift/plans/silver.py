@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import fits_broadcast, join_null_safe, sift_repeated
+from tillsift.common.skew import fits_broadcast, join_null_safe, sift, sift_repeated
 from tillsift.functions.times import date_of
 from tillsift.operators.changes import places_holding, replaced_versions, rows_to_revisit
 from tillsift.operators.silver import as_delivered, audit_stamp, judge
@@ -104,7 +104,8 @@ def withdraw_batches(warehouse: Warehouse, batches: Collection[str]) -> Dates:
         warehouse.folder(_WITHDRAWALS).write_note(f"{uuid4().hex}.json", sorted(new))
     affected = checkpoint(warehouse.silver.read().where(_is_withdrawn(warehouse)).select(KEY, "transaction_time"))
     remaining = rows_to_revisit(not_withdrawn(warehouse, warehouse.bronze.raw_rows()), affected)
-    return _apply(warehouse, _settled(_old_and_new(affected, remaining)))
+    # The rows to revisit may include other ids, whose stored row stays and must not be added again.
+    return _apply(warehouse, _settled(_old_and_new(affected, remaining)).where("old IS NOT NULL"))
 
 
 def withdrawn_batches(warehouse: Warehouse) -> set[str]:
@@ -151,12 +152,14 @@ def _apply(warehouse: Warehouse, changes: DataFrame) -> Dates:
 
     stored = silver.read_dates(rewritten).drop(silver.date_column)
     beaten_ids, winners = changes.where("old IS NOT NULL").select(KEY), unpack(changes.where("new IS NOT NULL"), "new")
+    # The surviving rows are clustered already and are copied without a shuffle.
     if fits_broadcast(beaten_ids):
-        # The surviving rows are clustered already and are copied without a shuffle.
         survivors = join_null_safe(stored, F.broadcast(beaten_ids), [KEY], "left_anti")
         rows = survivors.unionByName(judged(silver.cluster(winners)))
     else:
-        rows = silver.cluster(join_null_safe(stored, beaten_ids, [KEY], "left_anti").unionByName(judged(winners)))
+        in_doubt, survivors = sift(stored, beaten_ids, [KEY])
+        spared = join_null_safe(in_doubt, beaten_ids, [KEY], "left_anti")
+        rows = survivors.unionByName(silver.cluster(spared.unionByName(judged(winners))))
     # This clears the record if it was made under another policy than the one that judges these rows.
     record_absorbed(warehouse, absorbed_appends(warehouse))
     silver.replace_dates(rows, rewritten, update_revenue if warehouse.daily_revenue.exists() else None)

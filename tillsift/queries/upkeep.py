@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.common.scratch import checkpoint
-from tillsift.common.skew import lookup_join
+from tillsift.common.skew import sparse_join
 from tillsift.functions.draws import uniform
 from tillsift.functions.numbers import money
 from tillsift.plans import upkeep
@@ -70,7 +70,7 @@ def silver_withdraw_batches(spark: SparkSession, data_dir: str, batches: Collect
     affected = checkpoint(affected.selectExpr(KEY, "true AS restored"))
     withdraw_batches(warehouse, batches)
     silver = warehouse.silver.read().select(*UNSTAMPED_COLUMNS)
-    return lookup_join(silver, affected, [KEY], "left").fillna(False, ["restored"])
+    return sparse_join(silver, affected, [KEY], "left").fillna(False, ["restored"])
 
 
 SILVER_WITHDRAW_BATCHES_SQL = f"""
