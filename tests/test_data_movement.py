@@ -9,9 +9,10 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, raw
+from tests.support import Sale, after, assert_silver_is_built_from, bag, data_files, physical_plan, raw
 from tillsift import Warehouse
 from tillsift.common.skew import sift_repeated
+from tillsift.operators import replays
 from tillsift.plans.silver import merge_into_silver, rebuild_silver, withdraw_batches
 from tillsift.plans.upkeep import compact_tables
 
@@ -128,3 +129,13 @@ def test_a_withdrawal_too_large_to_broadcast_stores_no_other_id_twice(strained_s
     rebuild_silver(warehouse, warehouse.bronze.raw_rows())
     withdraw_batches(warehouse, ["bad"])
     assert_silver_is_built_from(warehouse, kept)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [replays.repeated_batches, replays.replay_batch_flows, replays.transaction_history, replays.reconcile_row_fates],
+)
+def test_replay_reports_hold_the_rows_of_a_task_in_one_sort_and_no_hash_table(spark, report):
+    plan = physical_plan(report(raw(spark, RIVALS)))
+    assert plan.count("Sort [transaction_id") == 1
+    assert "HashAggregate(keys=[transaction_id" not in plan

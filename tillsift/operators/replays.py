@@ -13,7 +13,7 @@ from tillsift.functions.numbers import reaches_percentage
 from tillsift.functions.text import is_missing
 from tillsift.functions.times import minutes_between
 from tillsift.operators.silver import judge
-from tillsift.operators.versions import count_copies, dedup_latest, version
+from tillsift.operators.versions import dedup_latest, distinct_versions, version
 from tillsift.policy import DEFAULT_POLICY, QualityPolicy
 from tillsift.schema import BRONZE_COLUMNS, KEY, PAYLOAD, VERSION_ORDER
 
@@ -28,8 +28,7 @@ def transaction_history(bronze: DataFrame) -> DataFrame:
     `copies` counts identical rows, and `replaced_at` is the ingestion time of the next version.
     """
     return (
-        Groups.of(_identified(bronze), KEY)
-        .map(count_copies)
+        distinct_versions(_identified(bronze))
         .with_scans(VERSION_ORDER, version_no=running_sum(F.lit(1)), successor=next_row("ingestion_time"))
         .selectExpr(
             *BRONZE_COLUMNS,
@@ -67,8 +66,7 @@ def _arrivals(bronze: DataFrame) -> DataFrame:
     rows = _identified(bronze).where("ingestion_time IS NOT NULL").select(KEY, "ingestion_time", "source_batch")
     arrival = F.struct("ingestion_time", "source_batch")
     return (
-        Groups.of(rows, KEY)
-        .map(count_copies)
+        distinct_versions(rows)
         .with_aggregates(original=F.min(arrival))
         .withColumn("originals", (arrival == F.col("original")).cast("int"))
         .withColumn("lag_minutes", minutes_between("original.ingestion_time", "ingestion_time"))
@@ -106,10 +104,9 @@ def repeated_batches(bronze: DataFrame, min_pct: float = 90, min_transactions: i
     """
     return (
         _arrivals(bronze)
-        .groupBy(KEY, "origin_batch", "replay_batch")
-        .agg(F.sum("originals").alias("originals"), F.expr("sum(replays) > 0 AS is_repeated"))
+        .withColumn("repeated_id", F.when(F.col("replays") > 0, F.col(KEY)))
         .groupBy("origin_batch", "replay_batch")
-        .agg(F.sum("originals").alias("originals"), F.count_if("is_repeated").alias("repeated_transactions"))
+        .agg(F.sum("originals").alias("originals"), F.count_distinct("repeated_id").alias("repeated_transactions"))
         .selectExpr(
             "origin_batch",
             "replay_batch",
@@ -129,8 +126,7 @@ def reconcile_row_fates(bronze: DataFrame, policy: QualityPolicy = DEFAULT_POLIC
     a winner with the same or with a changed payload.
     """
     versions = (
-        Groups.of(bronze.select(*BRONZE_COLUMNS), KEY)
-        .map(count_copies)
+        distinct_versions(bronze.select(*BRONZE_COLUMNS))
         .with_aggregates(winner=F.max(version()))
         .withColumns(
             {

@@ -4,9 +4,12 @@ A version is packed into a struct in `VERSION_ORDER`, so the winner is a plain `
 shuffle: an id on a third of all rows sends one row per task.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsift.common.skew import Groups
 from tillsift.schema import BRONZE_COLUMNS, KEY, VERSION_ORDER
 
 _VERSION = f"struct({', '.join(VERSION_ORDER)})"
@@ -40,3 +43,16 @@ def dedup_latest(bronze: DataFrame, *within: str, **aggregates: Column) -> DataF
 def count_copies(rows: DataFrame) -> DataFrame:
     """Collapse identical rows into one, with their number in `copies`."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def distinct_versions(rows: DataFrame) -> Groups:
+    """`count_copies` of `rows`, which have the id and any other raw columns, grouped by id.
+
+    The copies of ordinary ids are counted along the sort that their windows need anyway. Nearly all those rows differ,
+    so an aggregation would hold each of them in memory twice more. Hot ids are still combined before their shuffle.
+    """
+    groups = Groups.of(rows, KEY)
+    same = Window.partitionBy(*(name for name in (KEY, *VERSION_ORDER) if name in rows.columns)).orderBy(KEY)
+    copies = F.count("*").over(same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = groups.ordinary.withColumns({"copies": copies, "_copy": F.row_number().over(same)})
+    return replace(groups.map(count_copies), ordinary=numbered.where("_copy = 1").drop("_copy"))
