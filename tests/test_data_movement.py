@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from hashlib import sha256
-from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,18 +35,15 @@ def large(spark, tmp_path) -> Warehouse:
 @contextmanager
 def measured(spark):
     """After the block, the bytes that its jobs `shuffled`."""
-    context, tag, used = spark.sparkContext, uuid4().hex, Counter()
-    context.addJobTag(tag)
-    try:
-        yield used
-    finally:
-        context.removeJobTag(tag)
-    core = context._jsc.sc()
-    core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    assert stages
-    used["shuffled"] = sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    core, used = spark.sparkContext._jsc.sc(), {}
+
+    def shuffled() -> int:
+        core.listenerBus().waitUntilEmpty()
+        return core.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = shuffled()
+    yield used
+    used["shuffled"] = shuffled() - before
 
 
 def test_sifting_keeps_all_rows_of_a_repeated_key_together(large):
