@@ -67,6 +67,21 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(request, session, wid
     assert outcome(result) == bag(brute_force(rows, width))
 
 
+def test_periodic_text_under_a_crowded_anchor_is_removed_whole(any_spark):
+    lines = [f"{prose('refrain', 8)}\n", "語é", "z"]
+    texts = [f"{prose(seed, 9)}{line * (500 + seed)}{prose(-seed, 9)}" for line in lines for seed in range(1, 5)]
+    rows = list(enumerate([*texts, texts[0], lines[0] * 3000]))
+    result = remove_repeats(documents(any_spark, rows), fragments_per_anchor=2)
+    assert outcome(result) == bag(brute_force(rows, 400))
+
+
+def test_groups_cover_periodic_text_under_a_crowded_anchor(spark):
+    rows = [(number, f"{number}{'abcde' * 20}{number}") for number in range(3)]
+    groups = repeat_groups(documents(spark, rows), 14, fragments_per_anchor=1).collect()
+    covered = {(row.doc_id, at) for row in groups for at in range(row.start, row.start + row.length)}
+    assert covered == {(doc_id, at) for doc_id, text in rows for at in range(1, len(text) - 1)}
+
+
 def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
     common, rare = prose("common", 500), prose("rare", 100)
     rows = [(1, f"1{common}1"), (2, f"22{common}2{rare}"), (3, f"{rare}3{common}3"), (4, f"4{common}5{common}6")]
